@@ -86,7 +86,7 @@ def prepare_demographics(demographics: DataFrame, households: DataFrame) -> Data
 
 
 def encode_demographics(demographics: DataFrame, splits: DataFrame, min_households: int = 10) -> DataFrame:
-    """One row per household and modelled answer: its ``level``, merged if rare in training, and the level's ``code``."""
+    """One row per household and modelled answer: its ``level``, merged if rare in training, and a ``code`` for it."""
     levels = prepare_demographics(demographics, splits).unpivot(
         ["household_id", "split"], list(MODELLED_ANSWERS), "feature", "level"
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillworks.analytics.lines import with_attributes
 from tillworks.functions.numbers import percent, rounded_percent
 from tillworks.operators.distributions import describe, frequencies
-from tillworks.operators.joins import many_to_many_join
+from tillworks.operators.joins import lookup_side, many_to_many_join
 from tillworks.operators.ordering import global_rank, rank_within, top_k
+from tillworks.operators.sampling import number_copies
 from tillworks.operators.tabulation import fill_on_spine, level_table
 from tillworks.runtime import materialize
 from tillworks.sources.schemas import DEMOGRAPHIC_ANSWERS, PRODUCT_ATTRIBUTES
@@ -60,10 +61,8 @@ def coupon_overview(usage: DataFrame) -> DataFrame:
 
 def product_success(coupons: DataFrame, redemptions: DataFrame, min_coupons: int = 3) -> DataFrame:
     """For products with at least ``min_coupons``: the coupons and campaigns offered, and those ever redeemed."""
-    # Stored, because Spark splits a hot key of a join only if neither side is aggregated on the way into it.
-    redeemed = materialize(_redemptions_per_coupon(redemptions))
     return (
-        coupons.join(redeemed, "coupon_upc", "left")
+        coupons.join(lookup_side(_redemptions_per_coupon(redemptions)), "coupon_upc", "left")
         .selectExpr("product_id", "redemptions", "stack(2, true, coupon_upc, false, campaign_id) AS (is_coupon, id)")
         .groupBy("product_id", "is_coupon", "id")
         .agg(F.expr("count(redemptions) > 0 AS was_redeemed"))
@@ -134,14 +133,15 @@ def product_drilldown(coupons: DataFrame, redemptions: DataFrame) -> DataFrame:
     households, plus those of its other coupons that never redeemed the leading one. So the coupon that would
     multiply most rows is only ever counted, not joined.
     """
-    redeemers = materialize(redemptions.groupBy("coupon_upc", "household_id").agg(F.count("*").alias("redemptions")))
-    listings = materialize(coupons.groupBy("product_id", "coupon_upc").agg(F.count("*").alias("coupon_rows")))
-    usage = redeemers.groupBy("coupon_upc").agg(F.sum("redemptions").alias("redemptions"), F.count("*").alias("users"))
-    widths = listings.groupBy("coupon_upc").agg(F.count("*").alias("width"))
-    listed = listings.join(materialize(widths.join(usage, "coupon_upc", "left")), "coupon_upc")
+    usage = redemptions.groupBy("coupon_upc").agg(
+        F.count("*").alias("redemptions"), F.count_distinct("household_id").alias("users")
+    )
+    widths = coupons.groupBy("coupon_upc").agg(F.count_distinct("product_id").alias("width"))
+    per_coupon = materialize(widths.join(usage, "coupon_upc", "left"))
+    listings = coupons.join(per_coupon, "coupon_upc").groupBy("product_id", *per_coupon.columns).count()
     per_product = materialize(
-        listed.groupBy("product_id").agg(
-            F.sum("coupon_rows").alias("coupon_rows"),
+        listings.groupBy("product_id").agg(
+            F.sum("count").alias("coupon_rows"),
             F.count("*").alias("coupons"),
             F.max("width").alias("widest_coupon"),
             F.expr("coalesce(sum(redemptions), 0) AS redemptions"),
@@ -150,12 +150,13 @@ def product_drilldown(coupons: DataFrame, redemptions: DataFrame) -> DataFrame:
             F.max_by("coupon_upc", "users").alias("leading_upc"),
         )
     )
-    other_coupons = (
-        listings.join(per_product.where("redeemed_coupons > 1").select("product_id", "leading_upc"), "product_id")
+    other_coupons = materialize(
+        coupons.join(per_product.where("redeemed_coupons > 1"), "product_id")
         .where("coupon_upc != leading_upc")
-        .drop("coupon_rows")
+        .select("product_id", "coupon_upc", "leading_upc")
+        .distinct()
     )
-    users = redeemers.drop("redemptions")
+    users = lookup_side(redemptions.select("coupon_upc", "household_id").distinct())
     further_users = (
         many_to_many_join(other_coupons, users, "coupon_upc")
         .join(users.withColumnRenamed("coupon_upc", "leading_upc"), ["leading_upc", "household_id"], "left_anti")
@@ -173,10 +174,10 @@ def redemption_details(
     redemptions: DataFrame, coupons: DataFrame, products: DataFrame, demographics: DataFrame
 ) -> DataFrame:
     """Every redemption by a profiled household against every listed product that its coupon was good for."""
-    redeemed = redemptions.withColumnRenamed("campaign_id", "redemption_campaign_id").join(demographics, "household_id")
-    covered = coupons.withColumnRenamed("campaign_id", "coupon_campaign_id")
+    redeemed = number_copies(redemptions, "redemption_copy").withColumnRenamed("campaign_id", "redemption_campaign_id")
+    covered = number_copies(coupons, "coupon_copy").withColumnRenamed("campaign_id", "coupon_campaign_id")
     return (
-        many_to_many_join(redeemed, covered, "coupon_upc")
+        many_to_many_join(redeemed.join(demographics, "household_id"), covered, "coupon_upc")
         .join(products, "product_id")
         .select(
             "household_id",

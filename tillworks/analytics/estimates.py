@@ -46,17 +46,18 @@ def _estimates() -> dict[str, Column]:
 
 def value_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000) -> DataFrame:
     """Quantiles of line and basket value per store and for 'ALL', each within 1/``accuracy`` of its true rank."""
-    values = stack_labelled(
-        "measure",
-        {
-            "line_value": lines.select("store_id", cents("sales_value").alias("cents")),
-            "basket_value": lines.groupBy("store_id", "basket_id").agg(sales_cents()).drop("basket_id"),
-        },
-    )
     shares = [percentile / 100 for percentile in percentiles]
+    summary = [F.count("*").alias("units"), F.percentile_approx("cents", shares, accuracy).alias("estimates")]
+
+    def per_store_and_chain(values: DataFrame) -> DataFrame:
+        return stack(values.groupBy("store_id").agg(*summary), values.agg(*summary))
+
+    measures = {
+        "line_value": per_store_and_chain(lines.select("store_id", cents("sales_value").alias("cents"))),
+        "basket_value": per_store_and_chain(lines.groupBy("store_id", "basket_id").agg(sales_cents())),
+    }
     return (
-        values.groupingSets([["measure", "store_id"], ["measure"]], "measure", "store_id")
-        .agg(F.count("*").alias("units"), F.percentile_approx("cents", shares, accuracy).alias("estimates"))
+        stack_labelled("measure", measures)
         .select("*", F.posexplode("estimates").alias("position", "estimate"))
         .select(
             "measure",

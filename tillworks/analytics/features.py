@@ -87,25 +87,16 @@ def household_trends(lines: DataFrame, weeks: int = 4, unit: str = "line", missi
 
 def product_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``private_label_share`` of spend, ``n_departments``, ``n_categories`` and the ``dominant_category`` by lines."""
-    attributes = ["department", "product_category"]
+    private_cents = F.sum(F.when(F.col("brand") == PRIVATE_LABEL, cents("sales_value")))
     return (
-        with_attributes(lines, impute_hierarchy(products), "brand", *attributes)
-        .groupBy("household_id", *attributes)
-        .agg(
-            F.count("*").alias("lines"),
-            sales_cents(),
-            F.sum(F.when(F.col("brand") == PRIVATE_LABEL, cents("sales_value"))).alias("private_cents"),
-            last_purchase(),
-        )
-        .repartition("household_id")
-        .withColumn("category_lines", F.sum("lines").over(Window.partitionBy("household_id", "product_category")))
+        with_attributes(lines, impute_hierarchy(products), "brand", "department", "product_category")
         .groupBy("household_id")
         .agg(
-            F.expr("coalesce(try_divide(sum(private_cents), sum(cents)), 0) AS private_label_share"),
+            F.zeroifnull(F.try_divide(private_cents, F.sum(cents("sales_value")))).alias("private_label_share"),
             F.expr("bigint(size(collect_set(department))) AS n_departments"),
             F.expr("bigint(size(collect_set(product_category))) AS n_categories"),
-            _leading_category("category_lines")["product_category"].alias("dominant_category"),
-            F.max("last_purchase").alias("last_purchase"),
+            F.mode("product_category", deterministic=True).alias("dominant_category"),
+            last_purchase(),
         )
     )
 

@@ -8,12 +8,15 @@ from tillworks.analytics.features import last_purchase
 from tillworks.analytics.products import best_sellers
 from tillworks.functions.labels import NONE_CODE
 from tillworks.functions.numbers import cents, percent
-from tillworks.operators.joins import key_counts
+from tillworks.operators.joins import lookup_side
 from tillworks.operators.ordering import extremes, global_rank
 from tillworks.operators.tabulation import row_count, stack
 from tillworks.runtime import materialize
 
-PLACEMENT_KEY = ("product_id", "store_id", "week")
+
+def _week_sets(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """The weeks in which each key occurs, one bit each. A year is then a single row, which multiplies no line."""
+    return rows.where("week BETWEEN 1 AND 53").groupBy(*keys).agg(F.expr(f"bit_or(shiftleft(1L, int(week))) AS {name}"))
 
 
 def promotion_activity(promotions: DataFrame) -> DataFrame:
@@ -27,7 +30,10 @@ def promotion_activity(promotions: DataFrame) -> DataFrame:
         'channel', IF(display_location <=> '{NONE_CODE}', NULL, 'display'),
         'channel', IF(mailer_location <=> '{NONE_CODE}', NULL, 'mailer')
     ) AS (dimension, level)"""
-    by_number = "stack(2, 'week', string(week), week, 'store', string(store_id), store_id) AS (dimension, level, number)"
+    by_number = """stack(2,
+        'week', string(week), week,
+        'store', string(store_id), store_id
+    ) AS (dimension, level, number)"""
     counts = (
         stack(
             promotions.groupBy("display_location", "mailer_location").count().selectExpr("count", by_location),
@@ -70,13 +76,7 @@ def top_sellers_promoted(lines: DataFrame, promotions: DataFrame, k: int = 100)
 
 def promotion_reliance(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Each shopper's share of lines bought on promotion, its churn label, and the correlation of the two."""
-    # One bit per week of the year makes a product's placements in a store a single row that multiplies no line. It is
-    # stored, because Spark splits a hot key of a join only if neither side is aggregated on the way into it.
-    placements = materialize(
-        promotions.where("week BETWEEN 1 AND 53")
-        .groupBy("product_id", "store_id")
-        .agg(F.expr("bit_or(shiftleft(1L, int(week))) AS promoted_weeks"))
-    )
+    placements = lookup_side(_week_sets(promotions, "promoted_weeks", "product_id", "store_id"))
     households = materialize(
         lines.join(placements, ["product_id", "store_id"], "left")
         .groupBy("household_id")
@@ -99,26 +99,29 @@ def sales_lift(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     Only the store-weeks that occur in both tables are cells: where a store reported no placements, nothing is known.
     Cells without a sale of the product count too, but are never listed: they are what remains of all cells.
     """
-    cell = ["store_id", "week"]
     cells = materialize(
-        key_counts({"sold": lines, "placed": promotions}, cell).where("sold > 0 AND placed > 0").select(*cell)
+        _week_sets(lines, "sold", "store_id")
+        .join(_week_sets(promotions, "reported", "store_id"), "store_id")
+        .selectExpr("store_id", "sold & reported AS cell_weeks")
     )
-    events = stack(
-        lines.select(*PLACEMENT_KEY, cents("sales_value").alias("cents"), F.lit(False).alias("placed")),
-        promotions.selectExpr(*PLACEMENT_KEY, "0L AS cents", "true AS placed"),
+    placements = lookup_side(_week_sets(promotions, "promoted_weeks", "product_id", "store_id"))
+    placed = placements.join(cells, "store_id").selectExpr("product_id", "bit_count(promoted_weeks & cell_weeks) AS n")
+    sold = (
+        lines.join(cells, "store_id")
+        .where("getbit(cell_weeks, int(week)) = 1")
+        .join(placements, ["product_id", "store_id"], "left")
+        .select("product_id", cents("sales_value").alias("cents"), F.expr("getbit(promoted_weeks, int(week)) AS bit"))
     )
     return (
-        events.groupBy(*PLACEMENT_KEY)
-        .agg(F.sum("cents").alias("cents"), F.max("placed").alias("placed"))
-        .join(cells, cell)
+        stack(placed, sold)
         .groupBy("product_id")
         .agg(
-            F.count_if("placed").alias("promoted_cells"),
-            F.expr("sum(IF(placed, cents, 0)) / 100 AS promoted_sales"),
-            F.expr("sum(IF(placed, 0, cents)) / 100 AS other_sales"),
+            F.sum("n").alias("promoted_cells"),
+            F.expr("sum(IF(bit = 1, cents, 0)) / 100 AS promoted_sales"),
+            F.expr("coalesce(sum(IF(bit = 1, 0, cents)), 0) / 100 AS other_sales"),
         )
         .where("promoted_cells > 0")
-        .withColumn("other_cells", row_count(cells) - F.col("promoted_cells"))
+        .withColumn("other_cells", cells.selectExpr("sum(bit_count(cell_weeks))").scalar() - F.col("promoted_cells"))
         .selectExpr(
             "product_id",
             "promoted_cells",

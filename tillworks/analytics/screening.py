@@ -1,4 +1,7 @@
-"""How churn differs between kinds of households. ``labelled`` is any household table with a ``churn`` column."""
+"""How churn differs between kinds of households.
+
+``labelled`` is any household table with a ``churn`` column. Most analyses read it more than once, so store it first.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -84,9 +87,8 @@ def trend_information(labelled: DataFrame) -> DataFrame:
 
 def feature_histograms(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's histogram, with bins chosen from the data, split by class and as a density."""
-    counts = materialize(frequencies(long_values(labelled, ["churn"], features), ["feature"], churned=F.col("churn")))
-    layout = materialize(automatic_bins(counts, ["feature"]))
-    return histogram(counts, ["feature"], layout, ["churned"]).selectExpr(
+    counts = frequencies(long_values(labelled, ["churn"], features), ["feature"], churned=F.col("churn"))
+    return histogram(counts, ["feature"], automatic_bins(counts, ["feature"]), ["churned"]).selectExpr(
         "feature",
         "bin",
         "lower_edge",
@@ -106,7 +108,7 @@ def feature_densities(labelled: DataFrame, features: Sequence[str], points: int
 def feature_boxes(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's box plot per class."""
     groups = ["feature", "churn"]
-    counts = materialize(frequencies(long_values(labelled, ["churn"], features), groups))
+    counts = frequencies(long_values(labelled, ["churn"], features), groups)
     return box_stats(counts, groups).withColumnRenamed("units", "households")
 
 

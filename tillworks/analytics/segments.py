@@ -15,7 +15,7 @@ from tillworks.functions.numbers import dollars, exact_product, percent
 from tillworks.operators.distributions import describe_columns
 from tillworks.operators.ordering import rank_within, top_k
 from tillworks.operators.tabulation import level_counts, pivot_table, row_count, share_of_group, stack_labelled
-from tillworks.runtime import materialize
+from tillworks.runtime import is_small, materialize
 
 DIMENSIONS = ("income", "age", "kids")
 PROFILED_ANSWERS = ("age", "income", "household_size", "kids_count", "home_ownership")
@@ -70,6 +70,9 @@ def purchases(lines: DataFrame, products: DataFrame, demographics: DataFrame, *a
 
     The analyses below take this table at any grain that includes the attribute they need.
     """
+    if is_small(demographics):
+        # While the profiles can be broadcast, dropping the other households first costs no shuffle and halves the work.
+        lines = lines.join(demographics, "household_id", "left_semi")
     return (
         merchandise(lines, products, *attributes)
         .groupBy("household_id", *attributes)
@@ -193,6 +196,8 @@ def popular_items(lines: DataFrame, products: DataFrame, demographics: DataFrame
     """The ``k`` fully classified products with most sales and the ``k`` categories with most households."""
     attributes = ["product_category", "department", "brand"]
     profiled = lines.join(demographics, "household_id", "left_semi")
+    if not is_small(demographics):
+        profiled = materialize(profiled.select("household_id", "product_id", "quantity", "sales_value"))
     sums = [F.sum("quantity").alias("quantity"), sales_cents()]
     buyers = F.count_distinct("household_id").alias("households")
 

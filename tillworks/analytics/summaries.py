@@ -107,17 +107,18 @@ def _unit() -> Column:
 
 
 def headline(tables: Tables, counts: DataFrame) -> DataFrame:
-    """One row of figures on all eight tables. ``counts`` are ``activity_frequencies`` that include 'line_value'."""
+    """One row of figures on all eight tables. ``counts`` are the stored ``activity_frequencies`` of all measures."""
+
+    def units_of(measure: str, name: str) -> Column:
+        return units_where(f"measure = '{measure}'").alias(name)
+
     lines = tables["transaction_lines"]
     line_values = describe(counts.where("measure = 'line_value'"), [], {"median": 0.5})
     return side_by_side(
-        lines.selectExpr(
-            "count(*) AS lines",
-            "count(DISTINCT household_id) AS households",
-            "count(DISTINCT product_id) AS products_sold",
-            "count(DISTINCT store_id) AS stores",
-            "count(DISTINCT basket_id) AS baskets",
-        ),
+        counts.select(units_of("line_value", "lines"), units_of("household_spend", "households")),
+        lines.selectExpr("count(DISTINCT product_id) AS products_sold"),
+        lines.selectExpr("count(DISTINCT store_id) AS stores"),
+        counts.select(units_of("basket_value", "baskets")),
         lines.withColumn("cents", cents("sales_value")).selectExpr(
             "to_date(min(transaction_timestamp)) AS first_date",
             "to_date(max(transaction_timestamp)) AS last_date",

@@ -21,13 +21,14 @@ DECISION_THRESHOLD = 0.23
 
 INTERCEPT = "intercept"
 
-# Tells MLlib that there are two classes even if the training rows show only one.
+# Makes a forest report the probability of both classes even if its training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str = "churn", ridge: float = 0.0) -> PipelineModel:
     """The maximum-likelihood logistic model with an intercept, unpenalised unless ``ridge`` is given."""
-    return _fit(LogisticRegression(family="binomial", regParam=ridge, tol=1e-12, maxIter=300), train, features, label)
+    logistic = LogisticRegression(family="binomial", regParam=ridge, tol=1e-12, maxIter=300)
+    return _fit(logistic, _examples(train, features, label), features)
 
 
 def fit_forest(
@@ -41,20 +42,23 @@ def fit_forest(
         minInstancesPerNode=max(1, math.isqrt(rows) // 2),
         seed=seed,
     )
-    examples = in_fixed_order(train.select("household_id", label, *features), "household_id", rows)
-    return _fit(forest, examples, features, label)
+    ordered = in_fixed_order(train.select("household_id", label, *features), "household_id", rows)
+    return _fit(forest, _examples(ordered, features, label).withMetadata("label", _TWO_CLASSES), features)
 
 
 def in_fixed_order(df: DataFrame, key: str, rows: int, rows_per_task: int = 200_000) -> DataFrame:
     """Lay rows out by their unique key alone. MLlib seeds its draws per partition, so a seed needs this to repeat."""
-    return materialize(df.repartition(rows // rows_per_task + 1, key).sortWithinPartitions(key))
+    return df.repartition(rows // rows_per_task + 1, key).sortWithinPartitions(key)
 
 
-def _fit(classifier: Estimator, train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+def _examples(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     if train.isEmpty():
-        # With nothing to learn from, one featureless example of each class gives every household even odds.
+        # With nothing to learn from, one featureless example of each class favours neither.
         train = train.sparkSession.range(2).selectExpr(f"id AS `{label}`", *(f"0D AS `{name}`" for name in features))
-    examples = train.select(F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES), *features)
+    return train.select(F.col(label).cast("double").alias("label"), *features)
+
+
+def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), classifier]).fit(examples)
 
 

@@ -47,7 +47,8 @@ def cluster_households(households: DataFrame, features: Sequence[str], k: int =
 def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Run k-means, starting again from other centres in the rare case that it leaves a cluster empty."""
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, tol=5e-3, maxIter=200).fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, tol=0.01, maxIter=200, solver="row").fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == k or filled == points.select("features").distinct().limit(k).count():
             break

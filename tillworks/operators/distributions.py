@@ -7,11 +7,10 @@ group's values as Spark's ``percentile`` does.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import running_totals
-from tillworks.operators.tabulation import fill_on_spine
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -75,10 +74,7 @@ def units_where(condition: str) -> Column:
 
 
 def box_stats(counts: DataFrame, by: Sequence[str], reach: float = 1.5) -> DataFrame:
-    """``describe``, with whiskers at the furthest values within ``reach`` × IQR of the box and the outliers beyond.
-
-    The frequency table is read twice, so pass a stored one.
-    """
+    """``describe``, with whiskers at the furthest values within ``reach`` × IQR of the box and the outliers beyond."""
     boxes = describe(counts, by)
     inside = f"value BETWEEN q1 - {reach}D * (q3 - q1) AND q3 + {reach}D * (q3 - q1)"
     return (
@@ -122,18 +118,22 @@ def histogram(
         "IF(minimum = maximum, minimum - unit / 2, minimum) AS start",
         "IF(minimum = maximum, unit, maximum - minimum) AS span",
     )
-    filled = (
+    in_order = Window.partitionBy(*by).orderBy("filled")
+    return (
         counts.join(layout, list(by))
-        .groupBy(*by, F.expr("CAST(least(floor((value - start) * bins / span) + 1, bins) AS int) AS bin"))
+        .groupBy(*layout.columns, F.expr("int(least(floor((value - start) * bins / span) + 1, bins)) AS filled"))
         .agg(F.sum("n").alias("units"), *(F.sum(weight).alias(weight) for weight in weights))
+        # Each filled bin also stands for the empty ones before it, and the last one for those after it.
+        .withColumns({"previous": F.lag("filled", 1, 0).over(in_order), "next": F.lead("filled").over(in_order)})
+        .withColumn("bin", F.expr("explode(sequence(previous + 1, IF(next IS NULL, bins, filled)))"))
+        .selectExpr(
+            *by,
+            "bin",
+            "(start + span * (bin - 1) / bins) / unit AS lower_edge",
+            "(start + span * bin / bins) / unit AS upper_edge",
+            *(f"IF(bin = filled, {total}, 0) AS {total}" for total in ("units", *weights)),
+        )
     )
-    edges = layout.withColumn("bin", F.expr("explode(sequence(1, bins))")).selectExpr(
-        *by,
-        "bin",
-        "(start + span * (bin - 1) / bins) / unit AS lower_edge",
-        "(start + span * bin / bins) / unit AS upper_edge",
-    )
-    return fill_on_spine(edges, filled, [*by, "bin"], ["units", *weights])
 
 
 def column_histograms(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:

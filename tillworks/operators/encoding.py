@@ -1,4 +1,4 @@
-"""Preparing categorical features for models. The input is long: one row per unit and ``feature``, with its ``level``."""
+"""Preparing categorical features for models, from one row per unit and ``feature`` with its ``level``."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -24,6 +24,7 @@ from tillworks.runtime import materialize, spread
 # Up to this many items, all their pairs are counted in every task and the baskets stay where they are.
 SHORT_LIST = 256
 
+_PAIR_COLUMNS = ("item_1", "item_2", "baskets", "baskets_1", "baskets_2")
 _CANDIDATES_PER_STEP = 4096
 _CELLS_PER_STEP = 2_000_000
 
@@ -123,7 +124,7 @@ def co_occurrences(baskets: DataFrame, items: DataFrame, min_count: int = 1, sho
         .selectExpr("items[0] AS item_1", "items[1] AS item_2", "baskets")
         .join(F.broadcast(sizes.toDF("item_1", "baskets_1")), "item_1")
         .join(F.broadcast(sizes.toDF("item_2", "baskets_2")), "item_2")
-        .select("item_1", "item_2", "baskets", "baskets_1", "baskets_2")
+        .select(*_PAIR_COLUMNS)
     )
 
 
@@ -190,7 +191,6 @@ def pair_counts(
         .join(side(1), "code_1")
         .join(side(2), "code_2")
         .selectExpr("baskets", "least(side_1, side_2) AS one", "greatest(side_1, side_2) AS two")
-        .selectExpr(
-            "one.item AS item_1", "two.item AS item_2", "baskets", "one.baskets AS baskets_1", "two.baskets AS baskets_2"
-        )
+        .select("one.item", "two.item", "baskets", "one.baskets", "two.baskets")
+        .toDF(*_PAIR_COLUMNS)
     )

@@ -1,13 +1,12 @@
-"""Joins that multiply rows, and questions about keys that need no join at all."""
+"""Joins with hot keys, and questions about keys that need no join at all."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.sampling import number_copies
 from tillworks.operators.tabulation import stack
-from tillworks.runtime import materialize, spread
+from tillworks.runtime import is_small, materialize, spread
 
 
 def key_counts(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -34,31 +33,35 @@ def join_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def lookup_side(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregated table for a join with rows that may have a hot key.
+
+    A small table is broadcast. For a larger one, adaptive execution splits the hot key over many tasks, but only if no
+    aggregation stands between the shuffle and the join. So it is stored first.
+    """
+    return aggregated if is_small(aggregated) else materialize(aggregated)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 500) -> DataFrame:
     """An inner join whose output stays evenly spread when a key has many rows on both sides.
 
     Adaptive skew handling looks at a task's input and misses a key whose *output* is huge. Here the matches of a key
     are cut into tiles of about ``tile_side`` × ``tile_side``: a row is salted into one band of its own side and sent
     to every band of the other, so each pair of rows meets in exactly one tile. An ordinary key is a single tile.
+
+    The salt is a hash of the row. Where a row can have very many copies, tell them apart with ``number_copies``.
     """
     bands = (
         key_counts({"_left": left, "_right": right}, [key])
         .where("_left > 0 AND _right > 0")
         .selectExpr(key, f"ceil(_left / {tile_side}) AS _left_bands", f"ceil(_right / {tile_side}) AS _right_bands")
-        .transform(materialize)
+        .transform(lookup_side)
     )
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            number_copies(side, "_copy")
-            .join(bands, key)
-            .select(
-                *side.columns,
-                F.pmod(F.xxhash64(*side.columns, "_copy"), f"{own}_bands").alias(own),
-                F.expr(f"explode(sequence(0, {other}_bands - 1))").alias(other),
-            )
-            .transform(spread, key, "_left", "_right")
-        )
+        own_band = F.pmod(F.xxhash64(*side.columns), f"{own}_bands").alias(own)
+        other_bands = F.expr(f"explode(sequence(0, {other}_bands - 1))").alias(other)
+        return spread(side.join(bands, key).select(*side.columns, own_band, other_bands), key, "_left", "_right")
 
     joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), [key, "_left", "_right"])
     return joined.drop("_left", "_right")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.labels import lookup
 from tillworks.functions.numbers import ColumnOrName
-from tillworks.runtime import materialize
+from tillworks.runtime import is_small, materialize
 
 
 def rank_within(by: Sequence[str], *order: ColumnOrName) -> Column:
@@ -42,31 +42,37 @@ def running_totals(
 ) -> DataFrame:
     """For each weight ``w``, add ``w_running`` (up to and including the row) and ``w_total`` within each group.
 
-    Rows are range-partitioned into even slices, so a large group spans many tasks. A slice sums its own rows and adds
-    the totals of the slices before it. Range bounds come from a sample, so the slices are stored once: both readers
-    must see the same ones, also after an executor is lost. ``order`` has to tell a group's rows apart.
+    Unless the table is known to be small, rows are range-partitioned into even slices, so a large group spans many
+    tasks. A slice sums its own rows and adds the totals of the slices before it. Range bounds come from a sample, so
+    the slices are stored: both readers must see the same ones, also after an executor is lost. ``order`` has to tell
+    a group's rows apart.
     """
-    sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = [*by, "_slice"]
-    group = Window.partitionBy(*by).orderBy("_slice")
-    before = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*piece)
-        .agg(*(F.sum(w).alias(w) for w in weights))
+    columns = df.columns
+
+    def sums(suffix: str, partition: Sequence[str], sort: Sequence[ColumnOrName], last_row: int) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, last_row)
+        return {f"{weight}_{suffix}": F.sum(weight).over(frame) for weight in weights}
+
+    small = is_small(df)
+    if not small:
+        df = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    if small or is_small(df):
+        totals = sums("running", by, order, 0) | sums("total", by, order, Window.unboundedFollowing)
+        return df.drop("_slice").withColumns(totals)
+
+    piece = F.struct(*by, "_slice").alias("_piece")
+    offsets = sums("before", by, ["_slice"], -1) | sums("total", by, ["_slice"], Window.unboundedFollowing)
+    pieces = df.groupBy(*by, "_slice").agg(*(F.sum(w).alias(w) for w in weights)).withColumns(offsets)
+    return (
+        df.select(*columns, piece)
+        .join(pieces.select(*offsets, piece), "_piece")
+        .withColumns(sums("within", ["_piece"], order, 0))
         .select(
-            F.struct(*piece).alias("_piece"),
-            *(F.zeroifnull(F.sum(w).over(before)).alias(f"{w}_running") for w in weights),
-            *(F.sum(w).over(whole).alias(f"{w}_total") for w in weights),
+            *columns,
+            *((F.zeroifnull(f"{w}_before") + F.col(f"{w}_within")).alias(f"{w}_running") for w in weights),
+            *(f"{w}_total" for w in weights),
         )
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("_piece", F.struct(*piece))
-        .join(offsets, "_piece")
-        .withColumns({f"{w}_running": F.col(f"{w}_running") + F.sum(w).over(so_far) for w in weights})
-        .drop("_piece", "_slice")
-    )
 
 
 def global_rank(

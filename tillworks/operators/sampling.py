@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.ordering import global_rank
 from tillworks.operators.tabulation import row_count
-from tillworks.runtime import spread
+from tillworks.runtime import materialize, spread
 
 SPLITS = ("train", "valid", "test")
 
@@ -107,19 +108,13 @@ def number_copies(df: DataFrame, name: str = "copy", copies_per_task: int = 100_
 def sample_rows(df: DataFrame, size: int = 200_000, seed: int = 42) -> DataFrame:
     """A uniform sample of exactly min(size, rows) rows, without replacement; each copy of a row is drawn on its own.
 
-    The sample is the rows with the smallest draws. Only those under a threshold enter the final selection, so that it
-    sees about ``size`` rows instead of ``size`` from every task. The threshold leaves a margin of ten deviations: the
-    chance of falling short is below 1e-20.
+    The sample is the rows with the smallest draws. Only those under a threshold are ranked, a few more than
+    ``size``. The threshold leaves a margin of ten deviations: the chance of falling short is below 1e-20.
     """
     # The hash skips nulls, so without the null flags ('a', null) and (null, 'a') would be drawn together.
     identity = [*df.columns, *(F.isnull(column) for column in df.columns), "_copy"]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(2**53)
     threshold = F.try_divide(F.lit(size + 10 * math.sqrt(size) + 100), row_count(df))
-    return (
-        number_copies(df, "_copy")
-        .withColumn("_draw", draw)
-        .where(F.col("_draw") <= threshold)
-        .orderBy("_draw", *df.columns)
-        .limit(size)
-        .select(*df.columns)
-    )
+    candidates = number_copies(df, "_copy").withColumn("_draw", draw).where(F.col("_draw") <= threshold)
+    ranked = global_rank(materialize(candidates), [], ["_draw", *df.columns, "_copy"], "_place")
+    return ranked.where(F.col("_place") <= size).select(*df.columns)

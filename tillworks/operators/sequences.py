@@ -51,7 +51,8 @@ def frequent_sequences(
             break
         levels.append(local_table(events.sparkSession, frequent, level.schema))
         vocabulary = vocabulary or [row["items"][0] for row in frequent]
-        level = _count_extensions(histories, vocabulary, [row["items"] for row in frequent]).where(f"owners >= {needed}")
+        extended = _count_extensions(histories, vocabulary, [row["items"] for row in frequent])
+        level = extended.where(f"owners >= {needed}")
     return stack(*levels, level).withColumn("support", F.try_divide("owners", F.lit(total)))
 
 

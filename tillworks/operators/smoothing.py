@@ -4,17 +4,22 @@ Every distinct value adds to each of a fixed number of grid points. Those contri
 that makes them, so only one row per task and grid point is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.labels import lookup
 from tillworks.functions.numbers import zero_below
 from tillworks.operators.distributions import describe, long_values
 from tillworks.operators.ordering import global_rank
+from tillworks.operators.tabulation import local_table
 from tillworks.runtime import materialize, spread
 
+# The fit at every grid point, by feature.
+Curves = dict[str, list[float | None]]
+
 
 def with_grid(df: DataFrame, points: int, low: str = "low", high: str = "high") -> DataFrame:
     """Repeat each row for every ``point`` from 1, with ``x`` running evenly from ``low`` to ``high``, ends included."""
@@ -38,13 +43,12 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, marg
         )
         .where("minimum < maximum")
         .selectExpr("*", f"minimum - {margin}D * bandwidth AS low", f"maximum + {margin}D * bandwidth AS high")
-        .transform(materialize)
     )
     heights = (
         values.groupBy(*by, "value")
         .count()
         .join(curves, list(by))
-        .transform(spread, "value")
+        .transform(spread, *by, "value")
         .transform(with_grid, points)
         .groupBy(*by, "point")
         .agg(F.expr("sum(count * exp(-pow((x - value) / bandwidth, 2) / 2)) AS height"))
@@ -71,40 +75,42 @@ def lowess(
     At each grid point a line is fitted to the nearest ``span`` of the units under tricube weights: the ``plain_fit``.
     Each refit then discounts units by the bisquare of their residual from the previous curve, until the median
     residual vanishes or a fit is undefined. ``robust_fit`` is the last curve. ``key`` must be unique.
+
+    Only the grid and the curves, ``points`` rows per feature, leave the cluster between passes.
     """
+    spark = df.sparkSession
     units = long_values(df, [key, target], features).dropna().withColumnRenamed(target, "y")
-    grid = materialize(_grid_with_radii(units, key, points, span))
-    observations = materialize(spread(units.groupBy("feature", "value", "y").agg(F.count("*").alias("n")), "value"))
+    grid = _grid_with_radii(units, key, points, span)
+    grid = local_table(spark, grid.collect(), grid.schema)
+    observations = materialize(units.groupBy("feature", "value", "y").agg(F.count("*").alias("n")))
 
-    plain = _local_lines(observations.withColumn("weight", F.col("n")), grid)
-    curves = materialize(grid.join(plain, ["feature", "point"], "left").withColumn("plain_fit", F.col("fit")))
+    def fit(weighted: DataFrame, names: Iterable[str]) -> Curves:
+        fitted = {(row.feature, row.point): row.fit for row in _local_lines(weighted, grid).collect()}
+        return {name: [fitted.get((name, point + 1)) for point in range(points)] for name in names}
+
+    plain = robust = unsettled = fit(observations.withColumn("weight", F.col("n")), features)
     for _ in range(refits):
-        residuals = _residuals(observations, curves, points)
+        residuals = _residuals(observations, grid, {name: fits for name, fits in unsettled.items() if None not in fits})
         counts = residuals.groupBy("feature", F.col("residual").alias("value")).agg(F.sum("n").alias("n"))
-        cutoffs = materialize(
-            describe(counts, ["feature"], {"median": 0.5})
-            .where("median >= 1e-6")
-            .selectExpr("feature", "6 * median AS cutoff")
-        )
-        if cutoffs.isEmpty():
+        medians = describe(counts, ["feature"], {"median": 0.5}).select("feature", "median").collect()
+        cutoffs = {name: 6 * median for name, median in medians if median >= 1e-6}
+        if not cutoffs:
             break
         trusted = (
-            residuals.join(F.broadcast(cutoffs), "feature")
+            residuals.withColumn("cutoff", lookup("feature", cutoffs))
             .where("residual < cutoff")
             .withColumn("weight", F.expr("n * pow(1 - pow(residual / cutoff, 2), 2)"))
         )
-        curves = materialize(
-            curves.join(_local_lines(trusted, grid).withColumnRenamed("fit", "refit"), ["feature", "point"], "left")
-            .join(F.broadcast(cutoffs), "feature", "left")
-            .withColumn("fit", F.expr("IF(cutoff IS NULL, fit, refit)"))
-            .select(*curves.columns)
-        )
-    return curves.select(
+        unsettled = fit(trusted, cutoffs)
+        robust = robust | unsettled
+
+    both = [(name, plain[name], robust[name]) for name in features]
+    curves = local_table(spark, both, "feature string, plain array<double>, robust array<double>")
+    return grid.join(curves, "feature").select(
         "feature",
         "point",
         "x",
-        zero_below("plain_fit", 1e-9).alias("plain_fit"),
-        zero_below("fit", 1e-9).alias("robust_fit"),
+        *(zero_below(F.expr(f"{curve}[point - 1]"), 1e-9).alias(f"{curve}_fit") for curve in ("plain", "robust")),
     )
 
 
@@ -117,7 +123,7 @@ def _grid_with_radii(units: DataFrame, key: str, points: int, span: Fraction) ->
     ranked = global_rank(units, ["feature"], ["value", key], size="size").withColumn(
         "k", F.expr(f"size * {span.numerator} div {span.denominator}")
     )
-    radii = (
+    stretches = (
         ranked.withColumn("stretch", F.expr("explode(array(rank, rank - k + 1))"))
         .where("k > 0 AND stretch BETWEEN 1 AND size - k + 1")
         .groupBy("feature", "stretch")
@@ -125,7 +131,7 @@ def _grid_with_radii(units: DataFrame, key: str, points: int, span: Fraction) ->
     )
     grid = with_grid(units.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high")), points)
     radii = (
-        spread(radii, "stretch")
+        spread(stretches, "stretch", "first")
         .join(F.broadcast(grid), "feature")
         .groupBy("feature", "point")
         .agg(F.expr("min(greatest(x - first, last - x)) AS radius"))
@@ -136,7 +142,7 @@ def _grid_with_radii(units: DataFrame, key: str, points: int, span: Fraction) ->
 def _local_lines(observations: DataFrame, grid: DataFrame) -> DataFrame:
     """The ``fit`` at each grid point that has at least two distinct values within its radius."""
     return (
-        observations.select("feature", "value", "y", "weight")
+        spread(observations.select("feature", "value", "y", "weight"), "value")
         .join(F.broadcast(grid), "feature")
         .where("abs(value - x) < radius")
         .withColumn("u", F.expr("(value - x) / radius"))
@@ -156,17 +162,14 @@ def _local_lines(observations: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def _residuals(observations: DataFrame, curves: DataFrame, points: int) -> DataFrame:
-    """Each observation's absolute ``residual`` from its interpolated curve, for the features with a complete curve."""
-    complete = (
-        curves.groupBy("feature", "low", "high")
-        .agg(F.expr("sort_array(collect_list(struct(point, fit))).fit AS fits"), F.count("fit").alias("fitted"))
-        .where(f"fitted = {points}")
-    )
+def _residuals(observations: DataFrame, grid: DataFrame, curves: Curves) -> DataFrame:
+    """The observations of the given curves, each with its absolute ``residual`` from the interpolated curve."""
+    fits = local_table(grid.sparkSession, list(curves.items()), "feature string, fits array<double>")
     return (
-        observations.join(F.broadcast(complete), "feature")
-        .withColumn("position", F.expr(f"(value - low) / (high - low) * {points - 1}"))
-        .withColumn("i", F.expr(f"CAST(least(floor(position), {points - 2}) AS int)"))
+        observations.join(F.broadcast(fits), "feature")
+        .join(F.broadcast(grid.where("point = 1")), "feature")
+        .withColumn("position", F.expr("try_divide(value - low, high - low) * (size(fits) - 1)"))
+        .withColumn("i", F.expr("int(least(floor(position), size(fits) - 2))"))
         .withColumn("residual", F.expr("abs(y - fits[i] - (position - i) * (fits[i + 1] - fits[i]))"))
         .select(*observations.columns, "residual")
     )

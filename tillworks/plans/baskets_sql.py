@@ -38,7 +38,8 @@ rules AS (
     FROM held a JOIN held b ON a.item_level = b.item_level AND a.basket_id = b.basket_id AND a.item <> b.item
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY item_level ORDER BY support DESC, antecedent, consequent)::INT AS support_rank,
+SELECT *,
+       row_number() OVER (PARTITION BY item_level ORDER BY support DESC, antecedent, consequent)::INT AS support_rank,
        row_number() OVER (PARTITION BY item_level ORDER BY lift DESC, antecedent, consequent)::INT AS lift_rank
 FROM rules"""
 

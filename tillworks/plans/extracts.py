@@ -48,7 +48,7 @@ def discount_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     kept = lines.fully_discounted(read_table(spark, input_dir, "transaction_lines"))
     in_cents = kept.select(*(cents(amount).alias(amount) for amount in MONEY_COLUMNS))
     counts = materialize(frequencies(long_values(in_cents, [], MONEY_COLUMNS, "amount"), ["amount"]))
-    return histogram(counts, ["amount"], materialize(automatic_bins(counts, ["amount"])), unit=100)
+    return histogram(counts, ["amount"], automatic_bins(counts, ["amount"]), unit=100)
 
 
 def promotion_sample(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ FROM (
            IF(household_id IN (SELECT household_id FROM campaigns), 'Exposed', 'Not Exposed') AS cohort
     FROM train
     UNION ALL
-    SELECT churn, 'coupon', IF(household_id IN (SELECT household_id FROM coupon_redemptions), 'Redeemer', 'Non-redeemer')
+    SELECT churn, 'coupon',
+           IF(household_id IN (SELECT household_id FROM coupon_redemptions), 'Redeemer', 'Non-redeemer')
     FROM train
 ) GROUP BY ALL"""
 

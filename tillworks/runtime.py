@@ -1,4 +1,4 @@
-"""Keeping intermediate results, and running independent Spark jobs side by side."""
+"""Keeping intermediate results, checking sizes, and running independent Spark jobs side by side."""
 
 import tempfile
 import threading
@@ -10,10 +10,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources import files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Up to this size a table is sorted in one task. Set it to 0 to get the plans of a large cluster on any data.
+SMALL_TABLE_SETTING, SMALL_TABLE_BYTES = "spark.tillworks.smallTableBytes", 8 << 20
+
 _choosing_folder = threading.Lock()
 
 
@@ -38,10 +43,29 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def is_small(df: DataFrame, share: float = 1.0) -> bool:
+    """Whether the size that Spark estimates from the files behind ``df`` is within a share of the small-table limit."""
+    limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < share * limit
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a Parquet table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, the table has a known size, by which Spark chooses its joins, and later steps read only the
+    columns they need. It is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "table")
+    files.create_scratch_folder(spark, path)
+    df.write.mode("append").parquet(path)
+    return read_back(df, path)
+
+
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """Open a table that was just written. A tiny one is read as a single partition, which no later step shuffles."""
+    table = written.sparkSession.read.schema(written.schema).parquet(path)
+    return table.coalesce(1) if is_small(table, share=1 / 16) else table
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

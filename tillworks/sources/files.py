@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark is configured to reach."""
+"""Small text files and scratch folders on whichever file system Spark is configured to reach."""
 
 import uuid
 
@@ -39,3 +39,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, target):
         raise OSError(f"Could not publish {path}")
+
+
+def create_scratch_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that did not exist, to be removed again when the application ends."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        raise FileExistsError(folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

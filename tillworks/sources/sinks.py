@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.runtime import fresh_folder, in_parallel
+from tillworks.runtime import fresh_folder, in_parallel, read_back
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ class Output:
         path = f"{self.folder}/{name}"
         table.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
         log.info("Wrote %s", path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        return read_back(table, path)
 
     def write_all(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and write independent tables concurrently, each under its keyword."""
