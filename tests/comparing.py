@@ -1,10 +1,13 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillworks.sources.schemas import SCHEMAS
@@ -54,3 +57,15 @@ def _sort_key(row: tuple) -> tuple:
     exact = [(position, value) for position, value in enumerate(row) if not isinstance(value, float | None)]
     inexact = [(position, round(value, 6)) for position, value in enumerate(row) if isinstance(value, float)]
     return exact, inexact
+
+
+def sql_of(job: Callable) -> str | None:
+    """The DuckDB statement of a job's result, if it has one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+def query(folder: Path | str, sql: str) -> pd.DataFrame:
+    """Run DuckDB SQL over the tables of a folder."""
+    with connect(folder) as database:
+        return database.sql(sql).df()
