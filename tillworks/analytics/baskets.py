@@ -1,4 +1,4 @@
-"""Market baskets: what is bought together, and in which order. Only merchandise counts."""
+"""Market baskets: what is bought together, and in which order. Only merchandise counts as an item."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import merchandise
+from tillworks.analytics.lines import merchandise, sales_cents
 from tillworks.functions.numbers import exact_product, percent
 from tillworks.operators.itemsets import co_occurrences, frequent_itemsets, pair_counts
 from tillworks.operators.ordering import global_rank, rank_within
@@ -32,6 +32,13 @@ _PAIR_MEASURES = (
 _LIFT = "double(baskets) * all_baskets / (double(baskets_1) * baskets_2) AS lift"
 
 
+def basket_totals(lines: DataFrame) -> DataFrame:
+    """Each basket's ``cents``, ``quantity`` and distinct ``products``, over all its lines, merchandise or not."""
+    return lines.groupBy("basket_id").agg(
+        sales_cents(), F.sum("quantity").alias("quantity"), F.count_distinct("product_id").alias("products")
+    )
+
+
 def basket_items(lines: DataFrame, products: DataFrame, levels: Sequence[str] = tuple(ITEM_LEVELS)) -> DataFrame:
     """One row per ``basket_id`` and ``item_level`` with its distinct ``items``, which the hierarchy bounds."""
     return (
@@ -163,7 +170,8 @@ def top_product_pairs(lines: DataFrame, frequent: DataFrame, top: int = 50, min_
 
 def product_rules(lines: DataFrame, products: DataFrame, min_baskets: int = 100, min_count: int = 10) -> DataFrame:
     """Pairs among all frequent products, with lift and the chi-square statistic of their 2 × 2 table."""
-    contents = materialize(merchandise(lines, products).selectExpr("basket_id", "product_id AS item").distinct())
+    held = merchandise(lines.select("basket_id", "product_id").distinct(), products)
+    contents = materialize(held.selectExpr("basket_id", "product_id AS item"))
     frequent = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
     excess = exact_product("baskets", "all_baskets") - exact_product("baskets_1", "baskets_2")
     margins = "double(baskets_1) * baskets_2 * (all_baskets - baskets_1) * (all_baskets - baskets_2)"

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tillworks.analytics.lines import with_attributes
 from tillworks.functions.numbers import percent, rounded_percent
 from tillworks.operators.distributions import describe, frequencies
-from tillworks.operators.joins import lookup_side, many_to_many_join
+from tillworks.operators.joins import many_to_many_join
 from tillworks.operators.ordering import global_rank, rank_within, top_k
 from tillworks.operators.sampling import number_copies
 from tillworks.operators.tabulation import fill_on_spine, level_table
-from tillworks.runtime import materialize
+from tillworks.runtime import lookup_side, materialize
 from tillworks.sources.schemas import DEMOGRAPHIC_ANSWERS, PRODUCT_ATTRIBUTES
 
 # Tiers of the percent of a product's coupons that were redeemed, each with its lowest percent.
@@ -136,11 +136,12 @@ def product_drilldown(coupons: DataFrame, redemptions: DataFrame) -> DataFrame:
     usage = redemptions.groupBy("coupon_upc").agg(
         F.count("*").alias("redemptions"), F.count_distinct("household_id").alias("users")
     )
-    widths = coupons.groupBy("coupon_upc").agg(F.count_distinct("product_id").alias("width"))
-    per_coupon = materialize(widths.join(usage, "coupon_upc", "left"))
-    listings = coupons.join(per_coupon, "coupon_upc").groupBy("product_id", *per_coupon.columns).count()
+    listings = lookup_side(coupons.groupBy("product_id", "coupon_upc").count())
+    widths = listings.groupBy("coupon_upc").agg(F.count("*").alias("width"))
     per_product = materialize(
-        listings.groupBy("product_id").agg(
+        listings.join(lookup_side(widths.join(usage, "coupon_upc", "left")), "coupon_upc")
+        .groupBy("product_id")
+        .agg(
             F.sum("count").alias("coupon_rows"),
             F.count("*").alias("coupons"),
             F.max("width").alias("widest_coupon"),
@@ -151,10 +152,9 @@ def product_drilldown(coupons: DataFrame, redemptions: DataFrame) -> DataFrame:
         )
     )
     other_coupons = materialize(
-        coupons.join(per_product.where("redeemed_coupons > 1"), "product_id")
+        listings.join(per_product.where("redeemed_coupons > 1"), "product_id")
         .where("coupon_upc != leading_upc")
         .select("product_id", "coupon_upc", "leading_upc")
-        .distinct()
     )
     users = lookup_side(redemptions.select("coupon_upc", "household_id").distinct())
     further_users = (

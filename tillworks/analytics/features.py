@@ -12,6 +12,7 @@ from tillworks.analytics.products import impute_hierarchy
 from tillworks.functions.dates import days
 from tillworks.functions.numbers import cents, dollars, exact_product
 from tillworks.operators.tabulation import fill_on_spine
+from tillworks.runtime import lookup_side
 from tillworks.sources.schemas import DISCOUNT_COLUMNS
 
 PRIVATE_LABEL = "Private"
@@ -135,7 +136,7 @@ def marketing_features(
     )
     received = (
         campaigns.distinct()
-        .join(offers, "campaign_id")
+        .join(lookup_side(offers), "campaign_id")
         .groupBy("household_id")
         .agg(F.sum("offered").alias("coupons_received"))
     )

@@ -8,10 +8,9 @@ from tillworks.analytics.features import last_purchase
 from tillworks.analytics.products import best_sellers
 from tillworks.functions.labels import NONE_CODE
 from tillworks.functions.numbers import cents, percent
-from tillworks.operators.joins import lookup_side
 from tillworks.operators.ordering import extremes, global_rank
 from tillworks.operators.tabulation import row_count, stack
-from tillworks.runtime import materialize
+from tillworks.runtime import lookup_side, materialize
 
 
 def _week_sets(rows: DataFrame, name: str, *keys: str) -> DataFrame:

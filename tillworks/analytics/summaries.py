@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.analytics.baskets import basket_totals
 from tillworks.analytics.coupons import coupon_usage
 from tillworks.analytics.lines import sales_cents
 from tillworks.analytics.quality import Tables
@@ -50,11 +51,7 @@ def activity_frequencies(tables: Tables, measures: Iterable[str]) -> DataFrame:
 
     grains = [
         lines.select(cents("sales_value").alias("line_value")),
-        lines.groupBy("basket_id").agg(
-            sales_cents("basket_value"),
-            F.sum("quantity").alias("basket_quantity"),
-            F.count_distinct("product_id").alias("basket_products"),
-        ),
+        basket_totals(lines).toDF("basket_id", "basket_value", "basket_quantity", "basket_products"),
         lines.groupBy("household_id").agg(
             F.count_distinct("basket_id").alias("household_baskets"), sales_cents("household_spend")
         ),

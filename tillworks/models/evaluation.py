@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.models.classifiers import DECISION_THRESHOLD
 from tillworks.operators.ordering import running_totals
+from tillworks.runtime import lookup_side
 
 CONFUSION = ("tn", "fp", "fn", "tp")
 RATIOS = ("accuracy", "sensitivity", "specificity", "precision", "auc", "cross_entropy")
@@ -97,7 +98,7 @@ def roc_curves(scored: DataFrame, by: Sequence[str], label: str = "churn", weigh
     """Sensitivity and specificity at every distinct score of each curve, highest first, and the curve's exact area."""
     steps = score_steps(scored, by, label, weight)
     areas = steps.groupBy(*by).agg(_auc())
-    with_area = steps.join(areas, list(by)) if by else steps.withColumn("auc", areas.scalar())
+    with_area = steps.join(lookup_side(areas), list(by)) if by else steps.withColumn("auc", areas.scalar())
     return with_area.selectExpr(
         *by,
         "steps_running AS point",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import running_totals
+from tillworks.runtime import lookup_side
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -78,7 +79,7 @@ def box_stats(counts: DataFrame, by: Sequence[str], reach: float = 1.5) -> DataF
     boxes = describe(counts, by)
     inside = f"value BETWEEN q1 - {reach}D * (q3 - q1) AND q3 + {reach}D * (q3 - q1)"
     return (
-        counts.join(boxes, list(by))
+        counts.join(lookup_side(boxes), list(by))
         .groupBy(*boxes.columns)
         .agg(
             F.expr(f"min(IF({inside}, value, NULL)) AS low_whisker"),
@@ -120,7 +121,7 @@ def histogram(
     )
     in_order = Window.partitionBy(*by).orderBy("filled")
     return (
-        counts.join(layout, list(by))
+        counts.join(lookup_side(layout), list(by))
         .groupBy(*layout.columns, F.expr("int(least(floor((value - start) * bins / span) + 1, bins)) AS filled"))
         .agg(F.sum("n").alias("units"), *(F.sum(weight).alias(weight) for weight in weights))
         # Each filled bin also stands for the empty ones before it, and the last one for those after it.

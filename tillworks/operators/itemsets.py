@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import global_rank
 from tillworks.operators.tabulation import local_table, stack
-from tillworks.runtime import materialize, spread
+from tillworks.runtime import lookup_side, materialize, spread
 
 # Up to this many items, all their pairs are counted in every task and the baskets stay where they are.
 SHORT_LIST = 256
@@ -156,7 +156,7 @@ def pair_counts(
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .withColumn("stripe", F.expr(owners))
-        .join(shards, "stripe")
+        .join(lookup_side(shards), "stripe")
         .selectExpr("stripe", "shards", "pmod(xxhash64(basket_id), shards) AS shard", "codes")
     )
 

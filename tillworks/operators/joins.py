@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.tabulation import stack
-from tillworks.runtime import is_small, materialize, spread
+from tillworks.runtime import lookup_side, spread
 
 
 def key_counts(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -33,15 +33,6 @@ def join_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
-def lookup_side(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregated table for a join with rows that may have a hot key.
-
-    A small table is broadcast. For a larger one, adaptive execution splits the hot key over many tasks, but only if no
-    aggregation stands between the shuffle and the join. So it is stored first.
-    """
-    return aggregated if is_small(aggregated) else materialize(aggregated)
-
-
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 500) -> DataFrame:
     """An inner join whose output stays evenly spread when a key has many rows on both sides.
 

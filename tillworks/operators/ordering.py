@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.labels import lookup
 from tillworks.functions.numbers import ColumnOrName
-from tillworks.runtime import is_small, materialize
+from tillworks.runtime import is_small, materialize, shuffle_partitions
 
 
 def rank_within(by: Sequence[str], *order: ColumnOrName) -> Column:
@@ -64,9 +64,10 @@ def running_totals(
     offsets = sums("before", by, ["_slice"], -1) | sums("total", by, ["_slice"], Window.unboundedFollowing)
     pieces = df.groupBy(*by, "_slice").agg(*(F.sum(w).alias(w) for w in weights)).withColumns(offsets)
     return (
-        df.select(*columns, piece)
-        .join(pieces.select(*offsets, piece), "_piece")
-        .withColumns(sums("within", ["_piece"], order, 0))
+        df.repartitionById(shuffle_partitions(df), "_slice")
+        .withColumns(sums("within", ["_slice", *by], order, 0))
+        .select("*", piece)
+        .join(materialize(pieces.select(*offsets, piece)), "_piece")
         .select(
             *columns,
             *((F.zeroifnull(f"{w}_before") + F.col(f"{w}_within")).alias(f"{w}_running") for w in weights),

@@ -15,7 +15,7 @@ from tillworks.functions.numbers import zero_below
 from tillworks.operators.distributions import describe, long_values
 from tillworks.operators.ordering import global_rank
 from tillworks.operators.tabulation import local_table
-from tillworks.runtime import materialize, spread
+from tillworks.runtime import lookup_side, materialize, spread
 
 # The fit at every grid point, by feature.
 Curves = dict[str, list[float | None]]
@@ -33,7 +33,7 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, marg
     The bandwidth follows Scott's rule, and the grid reaches ``margin`` bandwidths beyond the data. A group with fewer
     than two distinct values has no curve. The input is read twice.
     """
-    curves = (
+    curves = lookup_side(
         values.groupBy(*by)
         .agg(
             F.count("value").alias("units"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import baskets
 from tillworks.runtime import in_parallel, materialize
-from tillworks.sources.catalog import read_tables
+from tillworks.sources.catalog import read_table, read_tables
 from tillworks.sources.sinks import Output
 
 
@@ -40,6 +40,12 @@ def basket_analysis_report(spark: SparkSession, input_dir: str, output_dir: str
     return in_parallel(spark, hierarchy_levels, single_products)[0]
 
 
+def basket_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every basket's value, quantity and number of different products."""
+    totals = baskets.basket_totals(read_table(spark, input_dir, "transaction_lines"))
+    return totals.selectExpr("basket_id", "cents / 100 AS value", "quantity", "products")
+
+
 def basket_breadth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how many different categories and departments baskets span."""
     return baskets.basket_breadth(baskets.basket_items(*_inputs(spark, input_dir)))

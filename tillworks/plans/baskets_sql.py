@@ -43,6 +43,11 @@ SELECT *,
        row_number() OVER (PARTITION BY item_level ORDER BY lift DESC, antecedent, consequent)::INT AS lift_rank
 FROM rules"""
 
+BASKET_SUMMARY = """
+SELECT basket_id, sum(sales_value::DECIMAL(18, 2))::DOUBLE AS value, sum(quantity)::BIGINT AS quantity,
+       count(DISTINCT product_id) AS products
+FROM transaction_lines GROUP BY basket_id"""
+
 BASKET_BREADTH = f"""
 WITH {_ITEMS},
 breadths AS (

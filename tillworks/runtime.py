@@ -29,12 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
     invisible to other machines and lost with its own.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{configured.rstrip('/')}/{context.applicationId}"
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] not in ("local", "local-cluster"):
+            if context.master.partition("[")[0] not in ("local", "local-cluster"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillworks-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
         return context.getCheckpointDir()
 
 
@@ -68,13 +69,28 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
     return table.coalesce(1) if is_small(table, share=1 / 16) else table
 
 
+def lookup_side(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregated table for a join with rows that have few or hot keys, by storing it unless it is small.
+
+    Spark estimates an aggregate from its input, and would shuffle those rows by key to meet even a handful of totals.
+    Once stored, the table is broadcast if its true size allows. If not, adaptive execution splits the hot keys, which
+    it does only where no aggregation stands between a shuffle and the join.
+    """
+    return aggregated if is_small(aggregated) else materialize(aggregated)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input bytes and would merge these small partitions; an explicit count
     keeps them apart.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df), *keys)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
