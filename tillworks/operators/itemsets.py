@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import global_rank
 from tillworks.operators.tabulation import local_table, stack
-from tillworks.runtime import lookup_side, materialize, spread
+from tillworks.runtime import lookup_side, materialize, shuffle_partitions, spread
 
 # Up to this many items, all their pairs are counted in every task and the baskets stay where they are.
 SHORT_LIST = 256
@@ -27,6 +27,7 @@ SHORT_LIST = 256
 _PAIR_COLUMNS = ("item_1", "item_2", "baskets", "baskets_1", "baskets_2")
 _CANDIDATES_PER_STEP = 4096
 _CELLS_PER_STEP = 2_000_000
+_FEWEST_BASKETS_PER_TASK = 5_000_000
 
 
 def minimum_count(share: float, total: int) -> int:
@@ -133,7 +134,7 @@ def pair_counts(
     items: DataFrame,
     min_count: int = 1,
     cells_per_task: int = 8_000_000,
-    baskets_per_task: int = 5_000_000,
+    baskets_per_task: int | None = None,
 ) -> DataFrame:
     """``co_occurrences`` for any number of items, from the distinct ``basket_id`` and ``item`` rows in ``contents``.
 
@@ -144,7 +145,8 @@ def pair_counts(
     """
     ranked = global_rank(items.select("item", "baskets"), [], [F.desc("baskets"), "item"], "code", "size")
     codes = materialize(ranked.withColumn("code", F.expr("CAST(code - 1 AS int)")))
-    size = max(1, codes.count())
+    size, load = codes.selectExpr("greatest(count(*), 1)", "coalesce(sum(baskets), 0)").first()
+    baskets_per_task = baskets_per_task or max(_FEWEST_BASKETS_PER_TASK, load // shuffle_partitions(codes))
     stripes = math.ceil(size / max(1, cells_per_task // size))
     shards = codes.groupBy(F.expr(f"code % {stripes} AS stripe")).agg(
         F.expr(f"ceil(sum(baskets) / {baskets_per_task}) AS shards")
