@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tillworks.operators import distributions, joins, ordering, profiling, sampling, tabulation
+from tillworks.operators import distributions, grouping, joins, ordering, profiling, sampling, tabulation
 from tillworks.operators.encoding import encode_levels
 from tillworks.operators.tabulation import local_table
 
@@ -122,6 +122,23 @@ def test_a_many_to_many_join_is_whole_and_spreads_a_hot_key(spark):
     assert_rows(joins.join_fanout(*tables, ["key"]), [(123, 10802, 1, 10802 / 123)])
 
 
+@pytest.mark.parametrize(
+    "limits, hot",
+    [({"min_rows": 5000}, []), ({"min_rows": 500}, [0]), ({"min_rows": 1, "most": 3}, None)],
+    ids=["no hot key", "salted", "too many to list"],
+)
+def test_distinct_counts_are_exact_by_every_route(at_scale, limits, hot):
+    rows = [(n % 3 and n % 200, n % 2, None if n % 11 == 0 else n % 700, n) for n in range(3000)]
+    table = local_table(at_scale, rows, "key long, part int, item long, amount long")
+    expected = pd.DataFrame(rows).groupby([0, 1]).agg({3: "sum", 2: "nunique"}).reset_index()
+
+    sampled = {"fraction": 0.5, **limits}
+    counted = grouping.sums_and_distinct(table, ["key", "part"], {"total": "amount"}, "item", "items", **sampled)
+
+    assert grouping.hot_values(table, "key", **sampled) == hot
+    assert_rows(counted, expected.itertuples(index=False))
+
+
 def test_only_training_rows_decide_which_levels_stay(spark):
     rows = [("train", "b"), ("train", "b"), ("train", "a"), ("train", None), ("train", None)] + [("valid", "a")] * 3
     levels = local_table(spark, rows, "split string, level string").withColumn("feature", F.lit("f"))

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import merchandise, sales_cents
-from tillworks.functions.numbers import exact_product, percent
+from tillworks.analytics.lines import merchandise
+from tillworks.functions.numbers import cents, exact_product, percent
+from tillworks.operators.grouping import sums_and_distinct
 from tillworks.operators.itemsets import co_occurrences, frequent_itemsets, pair_counts
 from tillworks.operators.ordering import global_rank, rank_within
 from tillworks.operators.sequences import frequent_sequences
@@ -32,11 +33,10 @@ _PAIR_MEASURES = (
 _LIFT = "double(baskets) * all_baskets / (double(baskets_1) * baskets_2) AS lift"
 
 
-def basket_totals(lines: DataFrame) -> DataFrame:
-    """Each basket's ``cents``, ``quantity`` and distinct ``products``, over all its lines, merchandise or not."""
-    return lines.groupBy("basket_id").agg(
-        sales_cents(), F.sum("quantity").alias("quantity"), F.count_distinct("product_id").alias("products")
-    )
+def basket_totals(lines: DataFrame, *within: str) -> DataFrame:
+    """``cents``, ``quantity`` and distinct ``products`` of all lines, per basket and any columns ``within`` it."""
+    sums = {"cents": cents("sales_value"), "quantity": "quantity"}
+    return sums_and_distinct(lines, ["basket_id", *within], sums, "product_id", "products")
 
 
 def basket_items(lines: DataFrame, products: DataFrame, levels: Sequence[str] = tuple(ITEM_LEVELS)) -> DataFrame:

@@ -6,24 +6,33 @@ Traffic counts a basket once in every hour in which it had a line, because it ke
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import sales_cents
+from tillworks.analytics.baskets import basket_totals
 from tillworks.analytics.trips import trip_date
 from tillworks.functions.dates import day_name, day_of_week, four_week_period, time_of_day, time_of_day_number
 from tillworks.operators.distributions import describe, frequencies, long_values
 from tillworks.operators.ordering import rank_within
 from tillworks.operators.tabulation import pivot_table, share_of_group
 
+_WITHIN_BASKET = ("household_id", "trip_date", "day_of_week", "hour_of_day", "week")
+
 # The measures of a trip, and what each is divided by for reporting.
 _TRIP_MEASURES = {"value": 100, "items": 1, "products": 1}
 
 
+def _with_slots(lines: DataFrame) -> DataFrame:
+    timed = lines.select("*", trip_date(), F.hour("transaction_timestamp").alias("hour_of_day"))
+    return timed.withColumn("day_of_week", day_of_week("trip_date"))
+
+
 def hourly_trips(lines: DataFrame) -> DataFrame:
-    """One row per basket, household, date, hour and week, with its ``value`` in cents, ``items`` and ``products``."""
-    hour = F.hour("transaction_timestamp").alias("hour_of_day")
-    return (
-        lines.groupBy("basket_id", "household_id", trip_date(), hour, "week")
-        .agg(sales_cents("value"), F.sum("quantity").alias("items"), F.count_distinct("product_id").alias("products"))
-        .withColumn("day_of_week", day_of_week("trip_date"))
+    """One row per basket, household, date, hour and week."""
+    return _with_slots(lines).select("basket_id", *_WITHIN_BASKET).distinct()
+
+
+def hourly_trip_totals(lines: DataFrame) -> DataFrame:
+    """The ``hourly_trips``, each with its ``value`` in cents, its ``items`` and its distinct ``products``."""
+    return basket_totals(_with_slots(lines), *_WITHIN_BASKET).selectExpr(
+        "week", "day_of_week", "hour_of_day", "cents AS value", "quantity AS items", "products"
     )
 
 
@@ -117,7 +126,7 @@ def weekly_trend(counts: DataFrame) -> DataFrame:
 
 
 def basket_profile(trips: DataFrame) -> DataFrame:
-    """Mean and median value, items and products of ``hourly_trips`` by weekday and time of day, and by each alone."""
+    """Means and medians of the ``hourly_trip_totals`` by weekday and time of day, and by each alone."""
     slot = ["day_name", "time_of_day"]
     timed = trips.withColumns({"day": day_name("day_of_week"), "part": time_of_day("hour_of_day")})
     counts = (

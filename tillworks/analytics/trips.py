@@ -7,7 +7,7 @@ baskets it has, so no window over a household grows with the data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import sales_cents
+from tillworks.analytics.baskets import basket_totals
 from tillworks.functions.dates import day_name, day_of_week
 from tillworks.functions.labels import frequency_band, lookup
 from tillworks.functions.numbers import percent
@@ -37,21 +37,19 @@ def _days_since_last_shopping_day() -> Column:
 
 def shopping_trips(lines: DataFrame) -> DataFrame:
     """Every trip's value, size and days since the last trip: 0 later on the same day, null for a household's first."""
-    trips = lines.groupBy("household_id", "basket_id", trip_date()).agg(
-        sales_cents(), F.sum("quantity").alias("total_items"), F.count_distinct("product_id").alias("unique_products")
-    )
+    trips = basket_totals(lines.select("*", trip_date()), "household_id", "trip_date")
     first_of_day = (
         lines.groupBy("household_id", trip_date())
         .agg(F.min("basket_id").alias("basket_id"))
         .select("*", _days_since_last_shopping_day().alias("gap"), F.lit(True).alias("opens_day"))
     )
-    return trips.join(first_of_day, ["household_id", "basket_id", "trip_date"], "left").selectExpr(
+    return trips.join(first_of_day, ["basket_id", "household_id", "trip_date"], "left").selectExpr(
         "household_id",
         "basket_id",
         "trip_date",
         "cents / 100 AS trip_value",
-        "total_items",
-        "unique_products",
+        "quantity AS total_items",
+        "products AS unique_products",
         "IF(opens_day, gap, 0) AS days_since_last_trip",
     )
 

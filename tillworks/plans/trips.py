@@ -12,8 +12,8 @@ def _shopping_days(spark: SparkSession, input_dir: str) -> DataFrame:
     return trips.shopping_days(read_table(spark, input_dir, "transaction_lines"))
 
 
-def _hourly_trips(spark: SparkSession, input_dir: str) -> DataFrame:
-    return traffic.hourly_trips(read_table(spark, input_dir, "transaction_lines"))
+def _traffic_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return traffic.traffic_counts(traffic.hourly_trips(read_table(spark, input_dir, "transaction_lines")))
 
 
 def shopping_frequency_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def traffic_patterns_report(spark: SparkSession, input_dir: str, output_dir: str
     Writes that grid, long and as a heat map, with the traffic shares, the weekly trend and the basket profile.
     """
     output = Output(spark, output_dir)
-    hourly = materialize(_hourly_trips(spark, input_dir).drop("basket_id", "household_id", "trip_date"))
+    hourly = materialize(traffic.hourly_trip_totals(read_table(spark, input_dir, "transaction_lines")))
 
     def counts_of_trips() -> DataFrame:
         counts = materialize(traffic.traffic_counts(hourly))
@@ -96,19 +96,19 @@ def traffic_patterns_report(spark: SparkSession, input_dir: str, output_dir: str
 
 def traffic_heatmap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the trips of each weekday with one column per hour."""
-    return traffic.traffic_heatmap(traffic.traffic_grid(traffic.traffic_counts(_hourly_trips(spark, input_dir))))
+    return traffic.traffic_heatmap(traffic.traffic_grid(_traffic_counts(spark, input_dir)))
 
 
 def traffic_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """Break traffic down by weekday, hour, time of day, weekend and four-week period."""
-    return traffic.traffic_shares(traffic.traffic_counts(_hourly_trips(spark, input_dir)))
+    return traffic.traffic_shares(_traffic_counts(spark, input_dir))
 
 
 def weekly_traffic_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the trips of each week with their straight-line trend, peak, low and variability."""
-    return traffic.weekly_trend(traffic.traffic_counts(_hourly_trips(spark, input_dir)))
+    return traffic.weekly_trend(_traffic_counts(spark, input_dir))
 
 
 def basket_profile_by_time(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the value and size of baskets across weekdays and times of day."""
-    return traffic.basket_profile(_hourly_trips(spark, input_dir))
+    return traffic.basket_profile(traffic.hourly_trip_totals(read_table(spark, input_dir, "transaction_lines")))
