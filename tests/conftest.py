@@ -1,6 +1,8 @@
 """Sessions and table folders that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,36 @@ from tests import made_up
 from tillworks import build_session
 from tillworks.runtime import SMALL_TABLE_SETTING
 
+# The folders that every job runs on, each with its session. The awkward tables get the plans of a large cluster.
+CASES = {"year_of_sales": "spark", "awkward_tables": "at_scale", "single_purchase": "spark", "empty_tables": "spark"}
+
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("background") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request):
+    """Start the tests marked ``background`` at once, in threads: one small Spark job alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    for item in request.session.items:
+        if item.get_closest_marker("background"):
+            fixtures = inspect.signature(item.function).parameters.keys() - item.callspec.params.keys()
+            arguments = item.callspec.params | {name: request.getfixturevalue(name) for name in fixtures}
+            item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """When the turn of a background test comes, report how it went instead of running it again."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,6 +50,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
         # Thousands of tiny stages finish before the JVM's optimising compiler would pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -67,3 +100,10 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def single_purchase(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("single"), **made_up.single_purchase())
+
+
+@pytest.fixture(scope="session")
+def cases(request) -> dict[str, tuple[SparkSession, str]]:
+    """The session and the folder of each of the ``CASES``."""
+    fixture = request.getfixturevalue
+    return {folder: (fixture(session), fixture(folder)) for folder, session in CASES.items()}

@@ -1,41 +1,22 @@
 """Every job on ordinary, awkward and degenerate tables: it matches its SQL, and its plan has no all-pairs join."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_of
+from tests.conftest import CASES
 from tillworks.plans import all_jobs
 
 JOBS = all_jobs()
 
-# The folder of each case and the session that it runs in. The awkward tables get the plans of a large cluster.
-SESSIONS = {"year_of_sales": "spark", "awkward_tables": "at_scale", "single_purchase": "spark", "empty_tables": "spark"}
 
+@pytest.mark.background
+@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("case", CASES)
+def test_job(cases, case, job):
+    session, folder = cases[case]
+    result, sql = JOBS[job](session, folder), sql_of(JOBS[job])
 
-def check(session, job, folder: str) -> int:
-    result = job(session, folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    sql = sql_of(job)
-    return assert_matches_sql(result, folder, sql) if sql else result.toArrow().num_rows
-
-
-@pytest.fixture(scope="module")
-def outcomes(request):
-    """The selected cases, run a few at a time: one small job alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.function is test_job]
-    fixture = request.getfixturevalue
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (tables, job): pool.submit(check, fixture(SESSIONS[tables]), JOBS[job], fixture(tables))
-        for tables, job in ((case["tables"], case["job"]) for case in cases)
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("job", JOBS)
-@pytest.mark.parametrize("tables", SESSIONS)
-def test_job(outcomes, tables, job):
-    rows = outcomes[tables, job].result()
-    assert rows > 0 or tables in ("single_purchase", "empty_tables")
+    rows = assert_matches_sql(result, folder, sql) if sql else result.toArrow().num_rows
+    assert rows > 0 or case in ("single_purchase", "empty_tables")

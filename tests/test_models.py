@@ -129,6 +129,16 @@ def test_the_comparison_covers_both_models_and_costs(spark, folder, optimum, tmp
     assert areas["forest"] == pytest.approx(metrics.auc["forest", 5])
 
 
+def test_the_chosen_thresholds_have_the_least_loss(spark, folder, optimum):
+    valid, expected = optimum[1].query("split == 'valid'"), []
+    thresholds = np.sort([0, *valid.probability])[::-1]
+    flagged, churned = valid.probability.to_numpy() > thresholds[:, None], valid.churn.to_numpy() == 1
+    for cost in range(1, 11):
+        losses = (cost * (churned & ~flagged) + (flagged & ~churned)).mean(axis=1)
+        expected.append((cost, thresholds[losses.argmin()], losses.min()))
+    assert_rows(modelling.decision_threshold_choice(spark, folder), expected, 1e-5)
+
+
 def test_hand_worked_metrics(either_session):
     scored = local_table(either_session, SCORED, "churn int, probability double, weight int")
     metrics = evaluation.with_decision_loss(evaluation.evaluate(scored), [5])

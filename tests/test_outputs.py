@@ -143,14 +143,16 @@ OUTPUTS = {
 }
 
 
+@pytest.mark.background
 @pytest.mark.parametrize("job", OUTPUTS)
-def test_a_job_writes_exactly_its_tables(spark, awkward_tables, job, tmp_path):
-    JOBS[job](spark, awkward_tables, tmp_path)
+def test_a_job_writes_exactly_its_tables(spark, awkward_tables, job, tmp_path_factory):
+    folder = tmp_path_factory.mktemp(job)
+    JOBS[job](spark, awkward_tables, folder)
 
-    assert sorted(os.listdir(tmp_path)) == sorted(OUTPUTS[job])
+    assert sorted(os.listdir(folder)) == sorted(OUTPUTS[job])
     with connect(awkward_tables) as database:
         for name, sql in OUTPUTS[job].items():
-            written = spark.read.parquet(str(tmp_path / name))
+            written = spark.read.parquet(str(folder / name))
             if sql:
                 assert_rows(written, database.sql(sql).fetchall())
             else:

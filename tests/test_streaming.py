@@ -34,13 +34,16 @@ def deliver(folder, name: str, rows: list[dict]):
     return path
 
 
-def fail_at_commit(patch, after_publishing: bool) -> None:
+def fail_at_commit(patch, folder, after_publishing: bool) -> None:
+    """Make the stores under a folder stop just before or just after they commit."""
     publish = files.publish_text
 
-    def stop(*arguments):
-        if after_publishing:
-            publish(*arguments)
-        raise OSError("stopped for the test")
+    def stop(spark, path: str, text: str) -> None:
+        is_stopped = path.startswith(str(folder))
+        if after_publishing or not is_stopped:
+            publish(spark, path, text)
+        if is_stopped:
+            raise OSError("stopped for the test")
 
     patch.setattr(files, "publish_text", stop)
 
@@ -60,7 +63,7 @@ def test_shuffled_files_and_stops_on_both_sides_of_a_commit_change_nothing(spark
     for part, after_publishing in ((1, False), (2, True)):
         deliver(inputs, name, rows[part::4])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            fail_at_commit(patch, after_publishing)
+            fail_at_commit(patch, tmp_path, after_publishing)
             run()
     os.utime(deliver(inputs, name, rows[3::4]), (1e9, 1e9))
     assert_matches_sql(run(), inputs, sql_of(job))
@@ -113,7 +116,7 @@ def test_deliveries_count_once_and_a_stop_leaves_the_previous_table(spark, awkwa
     previous = merge(2).collect()
     delivered[2].write_bytes(b"made unreadable for the test: an earlier delivery is never read again")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        fail_at_commit(patch, after_publishing=False)
+        fail_at_commit(patch, tmp_path, after_publishing=False)
         merge(0)
     assert_rows(summaries.stored_households(spark, folder), previous)
 

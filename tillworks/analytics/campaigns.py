@@ -1,9 +1,11 @@
 """The reach and the effect of marketing campaigns. A retailer runs a few dozen a year, whatever its size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import sales_cents
+from tillworks.analytics.churn import CHURN_DAYS
+from tillworks.analytics.lines import latest, sales_cents
+from tillworks.functions.dates import month_number
 from tillworks.functions.numbers import percent, rounded_percent
 from tillworks.operators.distributions import long_values
 from tillworks.operators.ordering import extremes, rank_within
@@ -137,5 +139,39 @@ def spend_uplift(lines: DataFrame, campaigns: DataFrame, descriptions: DataFrame
     )
 
 
+def win_back(
+    lines: DataFrame, campaigns: DataFrame, descriptions: DataFrame, lapse_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Per campaign, the households that had lapsed when it began and those of them that shopped again before it ended.
+
+    Lapsed means a last shopping day at least ``lapse_days`` before the start. Recipients are set against the other
+    lapsed households, since many come back unprompted. A campaign that begins after the data ends has no row.
+    """
+    next_day = F.lead("last_day").over(Window.partitionBy("household_id").orderBy("last_day"))
+    # A silence meets the campaigns that start in it through the months it spans, which keeps the join an equi-join.
+    silences = (
+        lines.select("household_id", F.to_date("transaction_timestamp").alias("last_day"))
+        .distinct()
+        .withColumns({"lapsed_from": F.date_add("last_day", lapse_days), "next_day": next_day})
+        .withColumn("lapsed_to", F.coalesce("next_day", F.to_date(latest(lines))))
+        .where("lapsed_from <= lapsed_to")
+        .withColumn("month", F.explode(F.sequence(month_number("lapsed_from"), month_number("lapsed_to"))))
+    )
+    periods = descriptions.where("start_date <= end_date").withColumn("month", month_number("start_date"))
+    return (
+        silences.join(periods, "month")
+        .where("start_date BETWEEN lapsed_from AND lapsed_to")
+        .join(campaigns.distinct().withColumn("sent", F.lit(True)), ["campaign_id", "household_id"], "left")
+        .groupBy("campaign_id")
+        .agg(
+            F.expr("count(sent) AS targeted_lapsed"),
+            F.expr("count_if(sent AND next_day <= end_date) AS targeted_returned"),
+            F.expr("count_if(sent IS NULL) AS others_lapsed"),
+            F.expr("count_if(sent IS NULL AND next_day <= end_date) AS others_returned"),
+        )
+        .withColumns({f"{g}_return_pct": percent(f"{g}_returned", f"{g}_lapsed") for g in ("targeted", "others")})
+    )
+
+
 def _coupons_per_campaign(coupons: DataFrame) -> DataFrame:
     return coupons.groupBy("campaign_id").agg(F.count_distinct("coupon_upc").alias("coupons"))

@@ -29,6 +29,11 @@ def _redemptions_per_coupon(redemptions: DataFrame) -> DataFrame:
     return redemptions.groupBy("coupon_upc").agg(F.count("*").alias("redemptions"))
 
 
+def coupon_offers(campaigns: DataFrame, coupons: DataFrame) -> DataFrame:
+    """The exposures to campaigns that have coupons."""
+    return campaigns.join(lookup_side(coupons.select("campaign_id").distinct()), "campaign_id")
+
+
 def coupon_usage(coupons: DataFrame, redemptions: DataFrame) -> DataFrame:
     """Per coupon: ``products_covered``, its first ``campaign_id`` and its ``redemptions``, 0 if none."""
     coverage = coupons.groupBy("coupon_upc").agg(

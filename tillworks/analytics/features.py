@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tillworks.analytics.lines import latest, sales_cents, with_attributes
 from tillworks.analytics.products import impute_hierarchy
 from tillworks.functions.dates import days
+from tillworks.functions.labels import PRIVATE_LABEL
 from tillworks.functions.numbers import cents, dollars, exact_product
 from tillworks.operators.tabulation import fill_on_spine
 from tillworks.runtime import lookup_side
 from tillworks.sources.schemas import DISCOUNT_COLUMNS
 
-PRIVATE_LABEL = "Private"
-
 # A campaign of this type gives each household a selection of its coupons; the other types give all of them.
 SELECTIVE_CAMPAIGN_TYPE, COUPONS_PER_SELECTION = "Type A", 16
 

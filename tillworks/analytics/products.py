@@ -1,12 +1,13 @@
 """The catalog and how its products sell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import sales_cents, with_attributes
-from tillworks.functions.labels import UNKNOWN, shortened
+from tillworks.analytics.lines import merchandise, sales_cents, with_attributes
+from tillworks.functions.dates import month_number
+from tillworks.functions.labels import NATIONAL_BRAND, PRIVATE_LABEL, UNKNOWN, shortened
 from tillworks.functions.numbers import dollars, exact_product, percent, zero_below
-from tillworks.operators.ordering import rank_within, top_k
+from tillworks.operators.ordering import rank_within, top_k, top_k_per_group
 from tillworks.operators.tabulation import level_counts, over_known, row_count, share_of_group, stack_labelled
 
 
@@ -83,6 +84,15 @@ def top_product_departments(top: DataFrame) -> DataFrame:
     return top.where("department IS NOT NULL").selectExpr("department", *totals).distinct()
 
 
+def monthly_best_sellers(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Each calendar month's ``k`` best sellers, with their rank of the month before if they were among them then."""
+    month = F.trunc(F.to_date("transaction_timestamp"), "month").alias("month")
+    sales = lines.groupBy(month, "product_id").agg(sales_cents()).withColumn("sales", dollars("cents")).drop("cents")
+    month_before = Window.partitionBy("product_id").orderBy(month_number("month")).rangeBetween(-1, -1)
+    leading = top_k_per_group(sales, k, ["month"], [F.desc("sales"), "product_id"], "sales_rank")
+    return leading.withColumn("previous_rank", F.max("sales_rank").over(month_before))
+
+
 def product_type_sales(lines: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` product types with most sales, with their distinct products sold and households reached.
 
@@ -127,6 +137,31 @@ def department_brand_spend(lines: DataFrame, products: DataFrame, departments: i
     )
 
 
+def brand_switching(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: how often a household's next purchase there moves from national to private brands, and back.
+
+    A purchase is a household's day in a merchandise category. It is private if most of its branded lines are.
+    """
+    history = Window.partitionBy("household_id", "product_category").orderBy("day")
+    return (
+        merchandise(lines, products, "brand")
+        .where(F.col("brand").isin(NATIONAL_BRAND, PRIVATE_LABEL) & F.isnotnull("product_category"))
+        .groupBy("household_id", "product_category", F.to_date("transaction_timestamp").alias("day"))
+        .agg((2 * F.count_if(F.col("brand") == PRIVATE_LABEL) > F.count("*")).alias("is_private"))
+        .withColumn("was_private", F.lag("is_private").over(history))
+        .where("was_private IS NOT NULL")
+        .groupBy("product_category")
+        .agg(
+            F.expr("count_if(NOT was_private) AS after_national"),
+            F.expr("count_if(NOT was_private AND is_private) AS to_private"),
+            F.expr("count_if(was_private) AS after_private"),
+            F.expr("count_if(was_private AND NOT is_private) AS to_national"),
+        )
+        .withColumn("to_private_pct", percent("to_private", "after_national"))
+        .withColumn("to_national_pct", percent("to_national", "after_private"))
+    )
+
+
 def price_elasticity(lines: DataFrame, min_weeks: int = 10, min_spread_pct: int = 1) -> DataFrame:
     """Per product, the least-squares slope of ln(weekly volume) on ln(weekly price).
 

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillworks.analytics.coupons import coupon_offers
 from tillworks.functions.numbers import percent
 from tillworks.operators.joins import join_fanout, key_counts
 from tillworks.operators.profiling import column_profile, distinct_values, nulls_and_repeats
 from tillworks.operators.tabulation import stack_labelled
-from tillworks.runtime import lookup_side
 from tillworks.sources.schemas import DEMOGRAPHIC_ANSWERS, MONEY_COLUMNS
 
 Tables = Mapping[str, DataFrame]
@@ -82,12 +82,11 @@ def demographic_coverage(lines: DataFrame, demographics: DataFrame) -> DataFrame
 
 def household_presence(tables: Tables) -> DataFrame:
     """Every household of any table, with its rows in each. ``offers`` are its exposures to campaigns with coupons."""
-    with_coupons = lookup_side(tables["coupons"].select("campaign_id").distinct())
     roles = {
         "lines": tables["transaction_lines"],
         "profiles": tables["demographics"],
         "exposures": tables["campaigns"],
-        "offers": tables["campaigns"].join(with_coupons, "campaign_id"),
+        "offers": coupon_offers(tables["campaigns"], tables["coupons"]),
         "redemptions": tables["coupon_redemptions"],
     }
     return key_counts(roles, ["household_id"])

@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.analytics.coupons import coupon_offers
 from tillworks.analytics.lines import merchandise, sales_cents
 from tillworks.functions.labels import NO_KIDS, UNKNOWN, WITH_KIDS, age_segment, income_segment, kids_segment
 from tillworks.functions.numbers import dollars, exact_product, percent
 from tillworks.operators.distributions import describe_columns
+from tillworks.operators.joins import key_counts
 from tillworks.operators.ordering import rank_within, top_k
 from tillworks.operators.tabulation import level_counts, pivot_table, row_count, share_of_group, stack_labelled
 from tillworks.runtime import is_small, materialize
@@ -192,6 +194,24 @@ def brand_share(bought: DataFrame, dimensions: Sequence[str] = ("income", "kids"
     )
 
 
+def coupon_response(
+    demographics: DataFrame, campaigns: DataFrame, coupons: DataFrame, redemptions: DataFrame
+) -> DataFrame:
+    """Per segment, of the households that were sent coupons: how many redeemed any, and how often per offer."""
+    contacts = key_counts({"offers": coupon_offers(campaigns, coupons), "redemptions": redemptions}, ["household_id"])
+    recipients = contacts.where("offers > 0").join(household_segments(demographics), "household_id")
+    return (
+        _by_segment(recipients, DIMENSIONS, "offers", "redemptions")
+        .groupBy(*_SEGMENT)
+        .agg(
+            F.count("*").alias("recipients"),
+            F.expr("count_if(redemptions > 0) AS redeemers"),
+            F.expr("avg(IF(redemptions > 0, 100, 0)) AS response_pct"),
+            F.expr("sum(redemptions) / sum(offers) AS redemptions_per_offer"),
+        )
+    )
+
+
 def popular_items(lines: DataFrame, products: DataFrame, demographics: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` fully classified products with most sales and the ``k`` categories with most households."""
     attributes = ["product_category", "department", "brand"]

@@ -10,7 +10,7 @@ from tillworks.analytics.baskets import basket_totals
 from tillworks.analytics.trips import trip_date
 from tillworks.functions.dates import day_name, day_of_week, four_week_period, time_of_day, time_of_day_number
 from tillworks.operators.distributions import describe, frequencies, long_values
-from tillworks.operators.ordering import rank_within
+from tillworks.operators.ordering import rank_within, top_k_per_group
 from tillworks.operators.tabulation import pivot_table, share_of_group
 
 _WITHIN_BASKET = ("household_id", "trip_date", "day_of_week", "hour_of_day", "week")
@@ -99,6 +99,19 @@ def traffic_shares(counts: DataFrame) -> DataFrame:
     )
 
 
+def store_peaks(lines: DataFrame, k: int = 5) -> DataFrame:
+    """Each store's ``k`` busiest hours of the week, with their percent of its trips."""
+    slots = (
+        _with_slots(lines)
+        .select("store_id", "basket_id", *_WITHIN_BASKET)
+        .distinct()
+        .groupBy("store_id", "day_of_week", "hour_of_day")
+        .agg(F.count("*").alias("trips"))
+        .withColumn("pct", share_of_group("trips", "store_id"))
+    )
+    return top_k_per_group(slots, k, ["store_id"], [F.desc("trips"), "day_of_week", "hour_of_day"], "busy_rank")
+
+
 def weekly_trend(counts: DataFrame) -> DataFrame:
     """Trips per week with their least-squares line, mean, coefficient of variation, peak and low."""
     return (

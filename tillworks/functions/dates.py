@@ -45,3 +45,8 @@ def time_of_day(hour: ColumnOrName) -> Column:
 def four_week_period(week: ColumnOrName) -> Column:
     """The four-week period of a week number, from 1; week 53 is period 14."""
     return F.floor((as_column(week) - 1) / 4) + 1
+
+
+def month_number(date: ColumnOrName) -> Column:
+    """A running count of calendar months, so that consecutive months differ by 1 also across years."""
+    return F.year(date) * 12 + F.month(date)

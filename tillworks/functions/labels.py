@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import ColumnOrName, as_column
 
 UNKNOWN = "Unknown"
+NATIONAL_BRAND, PRIVATE_LABEL = "National", "Private"
 
 # The code for "no children" in kids_count, and for "no display" and "no mailer" in promotions.
 NONE_CODE = "0"

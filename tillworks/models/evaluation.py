@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.models.classifiers import DECISION_THRESHOLD
 from tillworks.operators.ordering import running_totals
+from tillworks.operators.tabulation import stack
 from tillworks.runtime import lookup_side
 
 CONFUSION = ("tn", "fp", "fn", "tp")
@@ -94,6 +95,27 @@ def with_decision_loss(metrics: DataFrame, miss_costs: Sequence[float] = (1,), a
     )
 
 
+def best_thresholds(
+    scored: DataFrame, miss_costs: Sequence[float] = (1,), alarm_cost: float = 1, label: str = "churn"
+) -> DataFrame:
+    """For each cost of a false negative, the ``threshold`` with the least ``decision_loss``; ties go to the higher one.
+
+    Every score is tried, and so is 0.
+    """
+    lowest = scored.sparkSession.range(1).selectExpr("0D AS probability")
+    misses, alarms = "(positives_total - positives_running + positives)", "(negatives_running - negatives)"
+    cost = f"{misses} * double(loss_fn) + {alarms} * {float(alarm_cost)}D"
+    return (
+        score_steps(stack(scored.select(label, "probability"), lowest), label=label)
+        .withColumn("loss_fn", F.explode(F.lit(list(miss_costs))))
+        .withColumn("loss", F.expr(f"try_divide({cost}, positives_total + negatives_total)"))
+        .groupBy("loss_fn")
+        .agg(
+            F.expr("min_by(probability, struct(loss, -probability)) AS threshold"), F.min("loss").alias("decision_loss")
+        )
+    )
+
+
 def roc_curves(scored: DataFrame, by: Sequence[str], label: str = "churn", weight: str | None = None) -> DataFrame:
     """Sensitivity and specificity at every distinct score of each curve, highest first, and the curve's exact area."""
     steps = score_steps(scored, by, label, weight)

@@ -102,6 +102,11 @@ def campaign_spend_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
     return campaigns.spend_uplift(*tables)
 
 
+def campaign_win_back(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show for each campaign how many lapsed recipients came back, against the lapsed households not sent it."""
+    return campaigns.win_back(*read_tables(spark, input_dir, "transaction_lines", "campaigns", "campaign_descriptions"))
+
+
 def promotion_activity(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count all placements by location, channel, week and store. Writes the mean, peak and low of the last two."""
     activity = materialize(promotions.promotion_activity(read_table(spark, input_dir, "promotions")))

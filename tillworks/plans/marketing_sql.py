@@ -140,6 +140,20 @@ SELECT campaign_id, targeted, shoppers - targeted AS others, sent_before / nulli
        coalesce(lead_in >= (SELECT min(day) FROM lines) AND end_date <= (SELECT max(day) FROM lines), false) AS complete
 FROM sums"""
 
+CAMPAIGN_WIN_BACK = f"""
+WITH {LINES},
+lapsed AS (
+    SELECT campaign_id, household_id, bool_or(day >= start_date) AS returned
+    FROM campaign_descriptions JOIN lines ON day <= end_date AND start_date <= least(end_date, data_end::DATE)
+    GROUP BY campaign_id, household_id HAVING min(start_date - day) FILTER (day < start_date) >= 21
+)
+SELECT campaign_id, count(sent) AS targeted_lapsed, count(sent) FILTER (returned) AS targeted_returned,
+       count(*) - targeted_lapsed AS others_lapsed, count(*) FILTER (returned) - targeted_returned AS others_returned,
+       100 * targeted_returned / nullif(targeted_lapsed, 0) AS targeted_return_pct,
+       100 * others_returned / nullif(others_lapsed, 0) AS others_return_pct
+FROM lapsed LEFT JOIN (SELECT DISTINCT *, true AS sent FROM campaigns) USING (campaign_id, household_id)
+GROUP BY campaign_id"""
+
 PROMOTION_ACTIVITY = """
 WITH levels (dimension, level, number) AS (
     SELECT 'week', week::VARCHAR, week FROM promotions

@@ -107,6 +107,13 @@ def churn_model_comparison(spark: SparkSession, input_dir: str, output_dir: str
     )["metrics"]
 
 
+def decision_threshold_choice(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the logistic model's best threshold on validation households, for a miss that costs 1 to 10 offers."""
+    examples = _examples(spark, input_dir)
+    model = classifiers.fit_logistic(examples.where("split = 'train'"), MODEL_FEATURES)
+    return evaluation.best_thresholds(classifiers.score(model, examples.where("split = 'valid'")), range(1, 11))
+
+
 def retention_offer_targets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict from past behaviour who will not shop in the next three weeks.
 

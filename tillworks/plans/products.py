@@ -49,3 +49,13 @@ def product_missingness(spark: SparkSession, input_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate for each product how its weekly volume responds to its price."""
     return products.price_elasticity(read_table(spark, input_dir, "transaction_lines"))
+
+
+def seasonal_top_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each month's ten best sellers with their rank of the month before, to tell staples from seasonal hits."""
+    return products.monthly_best_sellers(read_table(spark, input_dir, "transaction_lines"))
+
+
+def brand_switching(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show in which categories households move between national and private brands from one purchase to the next."""
+    return products.brand_switching(*read_tables(spark, input_dir, "transaction_lines", "products"))

@@ -1,6 +1,6 @@
 """The results of the product jobs in DuckDB SQL."""
 
-from tillworks.plans.common_sql import LINES, SHOPPERS
+from tillworks.plans.common_sql import LINES, MERCHANDISE, SHOPPERS
 
 TOP_PRODUCTS_REPORT = f"""
 WITH {LINES},
@@ -76,3 +76,29 @@ slopes AS (
     FROM weekly SEMI JOIN moving USING (product_id) GROUP BY product_id HAVING count(*) >= 10
 )
 SELECT product_id, weeks, mean_price, IF(abs(slope) < 1e-9, 0, slope) AS elasticity FROM slopes"""
+
+SEASONAL_TOP_PRODUCTS = f"""
+WITH {LINES},
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY sales DESC, product_id)::INT AS sales_rank
+    FROM (
+        SELECT date_trunc('month', day)::DATE AS month, product_id, sum(sales)::DOUBLE AS sales FROM lines GROUP BY ALL
+    ) QUALIFY sales_rank <= 10
+)
+SELECT best.*, earlier.sales_rank AS previous_rank
+FROM best LEFT JOIN best earlier
+     ON earlier.product_id = best.product_id AND earlier.month + INTERVAL 1 MONTH = best.month"""
+
+BRAND_SWITCHING = f"""
+WITH {MERCHANDISE},
+purchases AS (
+    SELECT household_id, product_category, day, avg((brand = 'Private')::INT) > 0.5 AS own FROM merchandise
+    WHERE brand IN ('National', 'Private') GROUP BY ALL
+)
+SELECT a.product_category, count(*) FILTER (NOT a.own) AS after_national,
+       count(*) FILTER (a.own < b.own) AS to_private, count(*) FILTER (a.own) AS after_private,
+       count(*) FILTER (a.own > b.own) AS to_national, 100 * to_private / nullif(after_national, 0) AS to_private_pct,
+       100 * to_national / nullif(after_private, 0) AS to_national_pct
+FROM purchases a ASOF JOIN purchases b
+     ON a.household_id = b.household_id AND a.product_category = b.product_category AND a.day < b.day
+GROUP BY a.product_category"""

@@ -99,3 +99,9 @@ def department_by_segment(spark: SparkSession, input_dir: str, output_dir: str |
 def brand_share_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the market share of national and private brands within each income and family segment."""
     return segments.brand_share(segments.purchases(*_inputs(spark, input_dir), "brand"))
+
+
+def coupon_response_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show which segments redeem the coupons that they are sent, to choose whom the next campaign goes to."""
+    tables = read_tables(spark, input_dir, "demographics", "campaigns", "coupons", "coupon_redemptions")
+    return segments.coupon_response(*tables)

@@ -114,3 +114,14 @@ WITH {_BOUGHT}
 SELECT dimension, segment, brand, sum(sales)::DOUBLE AS sales, count(DISTINCT household_id) AS households,
        100 * sum(sales) / nullif(sum(sum(sales)) OVER (PARTITION BY dimension, segment), 0) AS share_pct
 FROM bought WHERE brand IS NOT NULL AND dimension <> 'age' GROUP BY dimension, segment, brand"""
+
+COUPON_RESPONSE_BY_SEGMENT = f"""
+WITH {_SEGMENTS},
+sent AS (
+    SELECT household_id, count(*) AS offers,
+           (SELECT count(*) FROM coupon_redemptions r WHERE r.household_id = c.household_id) AS redemptions
+    FROM campaigns c SEMI JOIN coupons USING (campaign_id) GROUP BY household_id
+)
+SELECT dimension, segment, count(*) AS recipients, count(*) FILTER (redemptions > 0) AS redeemers,
+       100 * redeemers / recipients AS response_pct, sum(redemptions) / sum(offers) AS redemptions_per_offer
+FROM sent JOIN memberships USING (household_id) WHERE segment IS NOT NULL GROUP BY dimension, segment"""

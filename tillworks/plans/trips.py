@@ -112,3 +112,8 @@ def weekly_traffic_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 def basket_profile_by_time(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the value and size of baskets across weekdays and times of day."""
     return traffic.basket_profile(traffic.hourly_trip_totals(read_table(spark, input_dir, "transaction_lines")))
+
+
+def store_traffic_peaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each store's five busiest hours of the week, since shifts are planned store by store."""
+    return traffic.store_peaks(read_table(spark, input_dir, "transaction_lines"))

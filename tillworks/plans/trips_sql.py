@@ -116,3 +116,14 @@ SELECT coalesce(day_name, 'All') AS day_name, coalesce(time_of_day, 'All') AS ti
        avg(value) AS mean_value, median(value) AS median_value, avg(items) AS mean_items, median(items) AS median_items,
        avg(products) AS mean_products, median(products) AS median_products
 FROM hourly GROUP BY GROUPING SETS ((hourly.day_name, hourly.time_of_day), (hourly.day_name), (hourly.time_of_day))"""
+
+STORE_TRAFFIC_PEAKS = f"""
+WITH {LINES},
+slots AS (
+    SELECT store_id, isodow(day)::INT AS day_of_week, hour(ts)::INT AS hour_of_day,
+           count(DISTINCT (basket_id, household_id, day, week)) AS trips
+    FROM lines GROUP BY ALL
+)
+SELECT *, 100 * trips / sum(trips) OVER (PARTITION BY store_id) AS pct,
+       row_number() OVER (PARTITION BY store_id ORDER BY trips DESC, day_of_week, hour_of_day)::INT AS busy_rank
+FROM slots QUALIFY busy_rank <= 5"""
