@@ -106,19 +106,19 @@ def test_a_stream_can_start_before_the_first_file(spark, tmp_path):
     assert_rows(sales, [(1, END.date(), 1, 1, 2.0, 0.0, 0.0)])
 
 
-def test_deliveries_count_once_and_a_stop_leaves_the_previous_table(spark, awkward_tables, tmp_path, monkeypatch):
+def test_deliveries_count_once_and_a_stop_leaves_the_last_table(either_session, awkward_tables, tmp_path, monkeypatch):
     rows, folder = made_up.awkward_tables()["transaction_lines"], str(tmp_path / "households")
     delivered = [deliver(tmp_path / str(part), "transaction_lines", rows[part::3]) for part in range(3)]
 
     def merge(part: int):
-        return streams.merge_household_delivery(spark, str(tmp_path / str(part)), folder)
+        return streams.merge_household_delivery(either_session, str(tmp_path / str(part)), folder)
 
     previous = merge(2).collect()
     delivered[2].write_bytes(b"made unreadable for the test: an earlier delivery is never read again")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_at_commit(patch, tmp_path, after_publishing=False)
         merge(0)
-    assert_rows(summaries.stored_households(spark, folder), previous)
+    assert_rows(summaries.stored_households(either_session, folder), previous)
 
     merge(0)
     merge(1)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import cents, dollars
 from tillworks.operators.tabulation import stack
 from tillworks.runtime import in_parallel, materialize
+from tillworks.streaming.pruning import of_baskets_in, within_range_of
 from tillworks.streaming.store import TableStore
-from tillworks.streaming.summaries import within_range_of
 
 ACCEPTED, QUARANTINE, DAILY_COUNTS = "accepted_lines", "quarantine", "daily_intake"
 REPEAT, UNLISTED = "repeat", "unlisted"
@@ -27,8 +27,8 @@ def take_in(store: TableStore, lines: DataFrame, products: DataFrame) -> None:
     if ACCEPTED in store:
         # Equal lines have equal timestamps, so only the batch's own span of time needs to be searched.
         originals = stack(store.read(ACCEPTED), store.read(QUARANTINE).where(F.col("reason") == UNLISTED))
-        known = originals.where(within_range_of(lines, _TIME)).selectExpr(*columns, "0 AS originals")
-        copies = copies.join(known, columns, "left").fillna(1, ["originals"])
+        known = of_baskets_in(originals.where(within_range_of(lines, _TIME)), lines)
+        copies = copies.join(known.selectExpr(*columns, "0 AS originals"), columns, "left").fillna(1, ["originals"])
     else:
         copies = copies.withColumn("originals", F.lit(1))
     sorted_out = materialize(

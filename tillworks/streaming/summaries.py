@@ -9,23 +9,19 @@ from pyspark.sql import functions as F
 from tillworks.analytics.churn import with_churn
 from tillworks.functions.numbers import cents, dollars
 from tillworks.operators.tabulation import stack
+from tillworks.streaming.pruning import of_baskets_in, within_range_of
 from tillworks.streaming.store import TableStore
 
 _MERGES = {"sum": F.sum, "min": F.min, "max": F.max, "money": lambda amount: dollars(F.sum(cents(amount)))}
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the span of ``column`` in ``rows``. Its bounds are literals, so that Parquet scans skip by them."""
-    bounds = rows.selectExpr(f"string(min(`{column}`))", f"string(max(`{column}`))").first()
-    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds))
-
-
 @dataclass(frozen=True)
 class RunningSummary:
     """A stored table with one row per ``keys``: some ``measures`` and the number of distinct values of ``member``.
 
     A measure is merged by 'sum', 'min', 'max' or, for dollars, 'money'. None of them depends on the order of batches.
     The members seen so far are kept in a second table, of which a batch reads only its own span of ``cluster_by``.
+    ``basket_id`` must be the member or one of the keys.
     """
 
     table: str
@@ -43,14 +39,15 @@ class RunningSummary:
         previous = None
         if self.table in store:
             span = within_range_of(rows, self.cluster_by)
-            known = store.read(members_table).where(span & F.col("is_new")).selectExpr(*identity, "true AS is_known")
+            history = of_baskets_in(store.read(members_table).where(span & F.col("is_new")), rows)
+            known = history.selectExpr(*identity, "true AS is_known")
             members = members.join(known, identity, "left").withColumn("is_new", F.isnull("is_known")).drop("is_known")
             previous = store.read(self.table).where(span if is_clustered else F.lit(True))
 
         members = store.append(members_table, members, self.cluster_by)
         parts = members.selectExpr(*self.keys, *self.measures, f"bigint(is_new) AS {self.member_count}")
         if previous is not None:
-            parts = stack(parts, previous.join(members.select(*self.keys).distinct(), list(self.keys)))
+            parts = stack(parts, previous.join(members.select(*self.keys).distinct(), list(self.keys), "left_semi"))
         changed = parts.groupBy(*self.keys).agg(*self._merges(), F.sum(self.member_count).alias(self.member_count))
         store.upsert(self.table, changed, self.keys, self.cluster_by if is_clustered else self.keys[0])
 
