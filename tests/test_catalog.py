@@ -53,6 +53,12 @@ def test_a_missing_table_is_an_error_but_an_empty_folder_is_an_empty_table(spark
     assert read_table(spark, str(tmp_path), "coupons").isEmpty()
 
 
+def test_lines_may_be_stored_as_transactions_unless_their_own_name_exists(spark, tmp_path):
+    pq.write_table(made_up.arrow_table("transaction_lines", [made_up.line()] * 2), tmp_path / "transactions.parquet")
+    assert read_table(spark, str(tmp_path), "transaction_lines").count() == 2
+    assert read_table(spark, store(tmp_path, "transaction_lines", [made_up.line()]), "transaction_lines").count() == 1
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     pq.write_table(pa.table({"campaign_id": [1]}), tmp_path / "campaigns.parquet")
     with pytest.raises(SchemaError, match="household_id"):

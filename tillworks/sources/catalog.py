@@ -11,8 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.runtime import in_parallel
+from tillworks.sources import files
 from tillworks.sources.schemas import SCHEMAS
 
+# The name under which a table is looked for if there is none under its own.
+_OTHER_FILE_NAMES = {"transaction_lines": "transactions.parquet"}
+
 _NANOS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 _NANOSECONDS = "nanosecond timestamp"
 _TIMESTAMPS = {"timestamp_ntz", "timestamp", _NANOSECONDS}
@@ -44,20 +48,22 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table with exactly its declared columns. Raises ``FileNotFoundError`` or ``SchemaError``."""
-    scan_schema, columns = _scan(spark, folder, name)
-    return spark.read.schema(scan_schema).parquet(f"{folder}/{name}.parquet").selectExpr(*columns)
+    file_name = _file_name(spark, folder, name)
+    scan_schema, columns = _scan(spark, f"{folder}/{file_name}", name)
+    return spark.read.schema(scan_schema).parquet(f"{folder}/{file_name}").selectExpr(*columns)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table as a stream of its arriving files."""
-    scan_schema, columns = _scan(spark, folder, name)
+    file_name = _file_name(spark, folder, name)
+    scan_schema, columns = _scan(spark, f"{folder}/{file_name}", name)
     reader = spark.readStream.schema(scan_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A late upload may keep an old modification time, and must not be ignored for it.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream refuses a plain file as its path, but takes a pattern that matches a file or a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}").selectExpr(*columns)
+    return reader.parquet(f"{folder}/{{{file_name}}}").selectExpr(*columns)
 
 
 def _require_known(*names: str) -> None:
@@ -66,11 +72,18 @@ def _require_known(*names: str) -> None:
         raise KeyError(f"Unknown table {', '.join(unknown)}; the tables are {', '.join(SCHEMAS)}")
 
 
-def _scan(spark: SparkSession, folder: str, name: str) -> tuple[str, list[str]]:
-    """Check a stored table. Return the schema to scan it with and the expressions that give the declared columns."""
+def _file_name(spark: SparkSession, folder: str, name: str) -> str:
     _require_known(name)
+    own, other = f"{name}.parquet", _OTHER_FILE_NAMES.get(name)
+    if other and not files.last_match(spark, f"{folder}/{own}") and files.last_match(spark, f"{folder}/{other}"):
+        return other
+    return own
+
+
+def _scan(spark: SparkSession, path: str, name: str) -> tuple[str, list[str]]:
+    """Check a stored table. Return the schema to scan it with and the expressions that give the declared columns."""
     declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
-    stored = _stored_types(spark, f"{folder}/{name}.parquet", declared)
+    stored = _stored_types(spark, path, declared)
     fields, columns = [], []
     for column, wanted in declared.items():
         found = stored.get(column)
