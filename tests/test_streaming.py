@@ -36,16 +36,16 @@ def deliver(folder, name: str, rows: list[dict]):
 
 def fail_at_commit(patch, folder, after_publishing: bool) -> None:
     """Make the stores under a folder stop just before or just after they commit."""
-    publish = files.publish_text
+    publish = files.publish
 
-    def stop(spark, path: str, text: str) -> None:
+    def stop(spark, path: str, content: bytes) -> None:
         is_stopped = path.startswith(str(folder))
         if after_publishing or not is_stopped:
-            publish(spark, path, text)
+            publish(spark, path, content)
         if is_stopped:
             raise OSError("stopped for the test")
 
-    patch.setattr(files, "publish_text", stop)
+    patch.setattr(files, "publish", stop)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)

@@ -3,9 +3,12 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_SETTING, SMALL_TABLE_BYTES = "spark.tillworks.smallTableBytes", 8 << 20
 
 _choosing_folder = threading.Lock()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,29 +49,50 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def is_small(df: DataFrame, share: float = 1.0) -> bool:
-    """Whether the size that Spark estimates from the files behind ``df`` is within a share of the small-table limit."""
+def is_small(df: DataFrame) -> bool:
+    """Whether the size that Spark estimates from the files behind ``df`` is within the small-table limit."""
     limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < share * limit
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < limit
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the table has a known size, by which Spark chooses its joins, and later steps read only the
-    columns they need. It is removed when the application ends.
+    columns they need. It is removed by ``release``, at the end of a ``scratch_scope`` or when the application ends.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "table")
     files.create_scratch_folder(spark, path)
+    _folders_in_scope.get([]).append(path)
     df.write.mode("append").parquet(path)
-    return read_back(df, path)
+    table = read_back(df, path)
+    _folder_of[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        files.remove_scratch_folder(table.sparkSession, _folder_of.pop(table))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove every table that was materialized inside it."""
+    folders: list[str] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            files.remove_scratch_folder(spark, folder)
 
 
 def read_back(written: DataFrame, path: str) -> DataFrame:
-    """Open a table that was just written. A tiny one is read as a single partition, which no later step shuffles."""
-    table = written.sparkSession.read.schema(written.schema).parquet(path)
-    return table.coalesce(1) if is_small(table, share=1 / 16) else table
+    """Open a table that was just written, without reading its footers for a schema."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
 def lookup_side(aggregated: DataFrame) -> DataFrame:
@@ -98,5 +124,5 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

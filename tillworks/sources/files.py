@@ -1,4 +1,4 @@
-"""Small text files and scratch folders on whichever file system Spark is configured to reach."""
+"""Small files and scratch folders on whichever file system Spark is configured to reach."""
 
 import uuid
 
@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full URI of a path, however it was spelled."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -28,13 +34,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see either whole or not at all."""
     system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, target):
@@ -48,3 +54,10 @@ def create_scratch_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early if this application created it as scratch. Any other path is left alone."""
+    system, location = _locate(spark, folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)

@@ -57,7 +57,7 @@ class TableStore:
         try:
             change(self)
             commit = json.dumps({"version": self.version + 1, "tables": self._tables})
-            files.publish_text(self.spark, f"{self.folder}/commits/{self.version + 1:012d}{suffix}", commit)
+            files.publish(self.spark, f"{self.folder}/commits/{self.version + 1:012d}{suffix}", commit.encode())
         finally:
             self._load()
         return True
