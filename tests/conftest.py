@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import made_up
+from tests import made_up, plans
 from tillworks import build_session
 from tillworks.runtime import SMALL_TABLE_SETTING
 
@@ -23,13 +23,25 @@ def pytest_collection_modifyitems(items):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def background_tests(request):
+def watched_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        plans.watch_writes(patch)
+        yield
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, tmp_path_factory, watched_writes):
     """Start the tests marked ``background`` at once, in threads: one small Spark job alone leaves most cores idle."""
-    pool = ThreadPoolExecutor(5)
+
+    def fixture(name: str):
+        return tmp_path_factory.mktemp("background") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
     for item in request.session.items:
         if item.get_closest_marker("background"):
-            fixtures = inspect.signature(item.function).parameters.keys() - item.callspec.params.keys()
-            arguments = item.callspec.params | {name: request.getfixturevalue(name) for name in fixtures}
+            given = item.callspec.params if hasattr(item, "callspec") else {}
+            fixtures = inspect.signature(item.function).parameters.keys() - given.keys()
+            arguments = given | {name: fixture(name) for name in fixtures}
             item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
     yield
     pool.shutdown(cancel_futures=True)
