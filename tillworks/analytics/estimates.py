@@ -25,19 +25,23 @@ def weekly_category_sketches(lines: DataFrame, products: DataFrame, precision: i
     )
 
 
-def reach_between(sketches: DataFrame, first_week: int = 1, last_week: int = 53) -> DataFrame:
-    """Each category's lines and estimated households and baskets over a span of weeks, from the sketches alone."""
+def combined_reach(sketches: DataFrame) -> DataFrame:
+    """Each category's lines and estimated households and baskets over all the given weeks, from the sketches alone."""
     return (
-        sketches.where(F.col("week").between(first_week, last_week))
-        .groupBy("product_category")
+        sketches.groupBy("product_category")
         .agg(F.sum("lines").alias("lines"), *(F.hll_union_agg(name).alias(name) for name in _SKETCHED))
         .withColumns(_estimates())
     )
 
 
+def reach_between(sketches: DataFrame, first_week: int, last_week: int) -> DataFrame:
+    """The ``combined_reach`` of a span of weeks."""
+    return combined_reach(sketches.where(F.col("week").between(first_week, last_week)))
+
+
 def category_reach(sketches: DataFrame) -> DataFrame:
     """Each category's reach in every week, and in all weeks together under the week number ``ALL_WEEKS``."""
-    return stack(sketches.withColumns(_estimates()), reach_between(sketches).withColumn("week", F.lit(ALL_WEEKS)))
+    return stack(sketches.withColumns(_estimates()), combined_reach(sketches).withColumn("week", F.lit(ALL_WEEKS)))
 
 
 def _estimates() -> dict[str, Column]:

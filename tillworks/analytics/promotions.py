@@ -12,10 +12,25 @@ from tillworks.operators.ordering import extremes, global_rank
 from tillworks.operators.tabulation import row_count, stack
 from tillworks.runtime import lookup_side, materialize
 
+_CELLS = ["store_id", "week_block"]
+_PLACEMENTS = ["product_id", *_CELLS]
 
-def _week_sets(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-    """The weeks in which each key occurs, one bit each. A year is then a single row, which multiplies no line."""
-    return rows.where("week BETWEEN 1 AND 53").groupBy(*keys).agg(F.expr(f"bit_or(shiftleft(1L, int(week))) AS {name}"))
+
+def _with_week_bit(rows: DataFrame) -> DataFrame:
+    """Place any week number as a ``week_bit`` in a ``week_block`` of 64."""
+    return rows.withColumns({"week_block": F.shiftright("week", 6), "week_bit": F.expr("int(week & 63)")})
+
+
+def _week_sets(rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """The weeks in which each key occurs, one bit each. A block is then a single row, which multiplies no line."""
+    return _with_week_bit(rows).groupBy(*keys).agg(F.expr(f"bit_or(shiftleft(1L, week_bit)) AS {name}"))
+
+
+def with_promoted(lines: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Add ``promoted``: whether the line's product had a placement in its store and week."""
+    placements = lookup_side(_week_sets(promotions, "promoted_weeks", _PLACEMENTS))
+    matched = _with_week_bit(lines).join(placements, _PLACEMENTS, "left")
+    return matched.select(*lines.columns, F.expr("getbit(promoted_weeks, week_bit) <=> 1 AS promoted"))
 
 
 def promotion_activity(promotions: DataFrame) -> DataFrame:
@@ -75,13 +90,12 @@ def top_sellers_promoted(lines: DataFrame, promotions: DataFrame, k: int = 100)
 
 def promotion_reliance(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Each shopper's share of lines bought on promotion, its churn label, and the correlation of the two."""
-    placements = lookup_side(_week_sets(promotions, "promoted_weeks", "product_id", "store_id"))
     households = materialize(
-        lines.join(placements, ["product_id", "store_id"], "left")
+        with_promoted(lines, promotions)
         .groupBy("household_id")
         .agg(
             F.count("*").alias("lines"),
-            F.expr("count_if(getbit(promoted_weeks, int(week)) = 1) AS promoted_lines"),
+            F.count_if("promoted").alias("promoted_lines"),
             last_purchase(),
         )
         .withColumn("reliance", F.expr("promoted_lines / lines"))
@@ -99,17 +113,18 @@ def sales_lift(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     Cells without a sale of the product count too, but are never listed: they are what remains of all cells.
     """
     cells = materialize(
-        _week_sets(lines, "sold", "store_id")
-        .join(_week_sets(promotions, "reported", "store_id"), "store_id")
-        .selectExpr("store_id", "sold & reported AS cell_weeks")
+        _week_sets(lines, "sold", _CELLS)
+        .join(_week_sets(promotions, "reported", _CELLS), _CELLS)
+        .selectExpr(*_CELLS, "sold & reported AS cell_weeks")
     )
-    placements = lookup_side(_week_sets(promotions, "promoted_weeks", "product_id", "store_id"))
-    placed = placements.join(cells, "store_id").selectExpr("product_id", "bit_count(promoted_weeks & cell_weeks) AS n")
+    placements = lookup_side(_week_sets(promotions, "promoted_weeks", _PLACEMENTS))
+    placed = placements.join(cells, _CELLS).selectExpr("product_id", "bit_count(promoted_weeks & cell_weeks) AS n")
     sold = (
-        lines.join(cells, "store_id")
-        .where("getbit(cell_weeks, int(week)) = 1")
-        .join(placements, ["product_id", "store_id"], "left")
-        .select("product_id", cents("sales_value").alias("cents"), F.expr("getbit(promoted_weeks, int(week)) AS bit"))
+        _with_week_bit(lines)
+        .join(cells, _CELLS)
+        .where("getbit(cell_weeks, week_bit) = 1")
+        .join(placements, _PLACEMENTS, "left")
+        .select("product_id", cents("sales_value").alias("cents"), F.expr("getbit(promoted_weeks, week_bit) AS bit"))
     )
     return (
         stack(placed, sold)
