@@ -7,14 +7,17 @@ group's values as Spark's ``percentile`` does.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.ordering import running_totals
-from tillworks.runtime import lookup_side
+from tillworks.runtime import lookup_side, spread
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_STURGES_BINS = "IF(units = 1, 0, length(bin(units - 1))) + 1"
+_BINS_PER_RUN = 50_000
+
 
 def frequencies(df: DataFrame, by: Sequence[str], value: str = "value", **weights: Column) -> DataFrame:
     """The frequency table of a column's non-null values. Each keyword adds a further sum, such as a class count."""
@@ -95,11 +98,18 @@ def fixed_bins(counts: DataFrame, by: Sequence[str], bins: Column | int) -> Data
     return ranges.withColumn("bins", F.lit(bins))
 
 
+def sturges_bins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A histogram layout with one more bin for each doubling of the units, however far outliers stretch the range."""
+    ranges = counts.groupBy(*by).agg(
+        F.min("value").alias("minimum"), F.max("value").alias("maximum"), F.sum("n").alias("units")
+    )
+    return ranges.selectExpr(*by, "minimum", "maximum", f"IF(minimum = maximum, 1, {_STURGES_BINS}) AS bins")
+
+
 def automatic_bins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """A histogram layout with the finer of Sturges' and Freedman–Diaconis' bins; a constant group gets one bin."""
-    sturges = "IF(units = 1, 0, length(bin(units - 1))) + 1"
     freedman_diaconis = "ceil(try_divide((maximum - minimum) * cbrt(units), 2 * (q3 - q1)))"
-    bins = f"CAST(IF(minimum = maximum, 1, greatest({sturges}, {freedman_diaconis})) AS int) AS bins"
+    bins = f"CAST(IF(minimum = maximum, 1, greatest({_STURGES_BINS}, {freedman_diaconis})) AS int) AS bins"
     return describe(counts, by).selectExpr(*by, "minimum", "maximum", bins)
 
 
@@ -112,27 +122,30 @@ def histogram(
     ``weights`` are further columns to sum per bin. Edges are divided by ``unit``: binning whole cents and reporting
     dollars keeps a value that lies on an edge from slipping below it.
     """
-    layout = layout.withColumn("unit", F.lit(unit)).selectExpr(
+    layout = lookup_side(layout).withColumn("unit", F.lit(unit)).selectExpr(
         *by,
         "bins",
         "unit",
         "IF(minimum = maximum, minimum - unit / 2, minimum) AS start",
         "IF(minimum = maximum, unit, maximum - minimum) AS span",
     )
-    in_order = Window.partitionBy(*by).orderBy("filled")
-    return (
-        counts.join(lookup_side(layout), list(by))
-        .groupBy(*layout.columns, F.expr("int(least(floor((value - start) * bins / span) + 1, bins)) AS filled"))
+    filled = (
+        counts.join(layout, list(by))
+        .groupBy(*by, F.expr("int(least(floor((value - start) * bins / span) + 1, bins)) AS bin"))
         .agg(F.sum("n").alias("units"), *(F.sum(weight).alias(weight) for weight in weights))
-        # Each filled bin also stands for the empty ones before it, and the last one for those after it.
-        .withColumns({"previous": F.lag("filled", 1, 0).over(in_order), "next": F.lead("filled").over(in_order)})
-        .withColumn("bin", F.expr("explode(sequence(previous + 1, IF(next IS NULL, bins, filled)))"))
+    )
+    # Bins are listed in runs that are dealt out to tasks, so no task has to list them all.
+    return (
+        layout.withColumn("run", F.expr(f"explode(sequence(1, bins, {_BINS_PER_RUN}))"))
+        .transform(spread, *by, "run")
+        .withColumn("bin", F.expr(f"explode(sequence(run, run + least(bins - run, {_BINS_PER_RUN - 1})))"))
+        .join(filled, [*by, "bin"], "left")
         .selectExpr(
             *by,
             "bin",
             "(start + span * (bin - 1) / bins) / unit AS lower_edge",
             "(start + span * bin / bins) / unit AS upper_edge",
-            *(f"IF(bin = filled, {total}, 0) AS {total}" for total in ("units", *weights)),
+            *(f"zeroifnull({total}) AS {total}" for total in ("units", *weights)),
         )
     )
 

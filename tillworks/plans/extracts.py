@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import campaigns, coupons, lines
 from tillworks.functions.numbers import cents
-from tillworks.operators.distributions import automatic_bins, frequencies, histogram, long_values
+from tillworks.operators.distributions import frequencies, histogram, long_values, sturges_bins
 from tillworks.operators.sampling import sample_rows
 from tillworks.runtime import materialize
 from tillworks.sources.catalog import read_table, read_tables
@@ -44,11 +44,11 @@ def fully_discounted_lines(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def discount_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give a histogram of each amount on the fully discounted lines, with bins chosen from the data."""
+    """Give a histogram of each amount on the fully discounted lines, with more bins for more lines."""
     kept = lines.fully_discounted(read_table(spark, input_dir, "transaction_lines"))
     in_cents = kept.select(*(cents(amount).alias(amount) for amount in MONEY_COLUMNS))
     counts = materialize(frequencies(long_values(in_cents, [], MONEY_COLUMNS, "amount"), ["amount"]))
-    return histogram(counts, ["amount"], automatic_bins(counts, ["amount"]), unit=100)
+    return histogram(counts, ["amount"], sturges_bins(counts, ["amount"]), unit=100)
 
 
 def promotion_sample(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -31,10 +31,7 @@ WITH amounts AS (
     FROM ({FULLY_DISCOUNTED_LINES})
 ),
 bin_counts AS (
-    SELECT measure, quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr, max(value) - min(value) AS span,
-           IF(span = 0, 1, greatest(ceil(log2(count(*))) + 1, ceil(span * cbrt(count(*)) / nullif(2 * iqr, 0))))::INT
-               AS bins
-    FROM amounts GROUP BY measure
+    SELECT measure, IF(min(value) = max(value), 1, ceil(log2(count(*))) + 1)::INT AS bins FROM amounts GROUP BY measure
 ),
 measured AS (SELECT measure, value, bins, 100 AS unit FROM amounts JOIN bin_counts USING (measure)), {HISTOGRAMS}
 SELECT measure AS amount, bin, lower_edge, upper_edge, units FROM histograms"""
