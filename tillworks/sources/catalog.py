@@ -1,17 +1,21 @@
 """Opening tables by name, under their declared schemas.
 
-A table is ``<folder>/<name>.parquet``: one file, or a folder of files that may be partitioned by any column.
+A table is ``<folder>/<name>.parquet``: one file, or a folder of files that may be partitioned by any column. Every
+file is checked, because Spark would read a column that one of them lacks as null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.runtime import in_parallel
 from tillworks.sources import files
+from tillworks.sources.footers import one_file_per_schema
 from tillworks.sources.schemas import SCHEMAS
 
 # The name under which a table is looked for if there is none under its own.
@@ -29,6 +33,14 @@ class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it under another type."""
 
 
+@dataclass(frozen=True)
+class TableStream:
+    """The arriving ``rows`` of a table, and ``checked``, which verifies a batch's files and gives its columns."""
+
+    rows: DataFrame
+    checked: Callable[[DataFrame], DataFrame]
+
+
 def load_tables(spark: SparkSession, folder: str, which: str | Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Open all eight tables, the one that is named, or each of a sequence of names.
 
@@ -48,22 +60,52 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table with exactly its declared columns. Raises ``FileNotFoundError`` or ``SchemaError``."""
-    file_name = _file_name(spark, folder, name)
-    scan_schema, columns = _scan(spark, f"{folder}/{file_name}", name)
-    return spark.read.schema(scan_schema).parquet(f"{folder}/{file_name}").selectExpr(*columns)
+    path = f"{folder}/{_file_name(spark, folder, name)}"
+    scan_schema, columns = scan = _scan(spark, path, name)
+    table = spark.read.schema(scan_schema).parquet(path)
+    if files.is_folder(spark, path) and len(uris := table.inputFiles()) > 1:
+        _check_files(spark.createDataFrame(pa.table({"uri": uris})), path, name, scan)
+    return table.selectExpr(*columns)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> TableStream:
     """One table as a stream of its arriving files."""
     file_name = _file_name(spark, folder, name)
-    scan_schema, columns = _scan(spark, f"{folder}/{file_name}", name)
+    path = f"{folder}/{file_name}"
+    scan_schema, columns = scan = _scan(spark, path, name)
     reader = spark.readStream.schema(scan_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A late upload may keep an old modification time, and must not be ignored for it.
     reader = reader.option("maxFileAge", "36500d")
-    # A file stream refuses a plain file as its path, but takes a pattern that matches a file or a folder.
-    return reader.parquet(f"{folder}/{{{file_name}}}").selectExpr(*columns)
+    if not files.is_folder(spark, path):
+        # A file stream refuses a plain file as its path, but takes a pattern that matches it.
+        return TableStream(reader.parquet(f"{folder}/{{{file_name}}}").selectExpr(*columns), lambda batch: batch)
+
+    def checked(batch: DataFrame) -> DataFrame:
+        _check_files(batch.select("file").distinct(), path, name, scan)
+        return batch.drop("file")
+
+    return TableStream(reader.parquet(path).selectExpr(*columns, "_metadata.file_path AS file"), checked)
+
+
+def list_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The full ``path``, the ``length`` and the time ``modified`` of each of a table's files. None of them is read."""
+    path = files.qualified_path(spark, f"{folder}/{_file_name(spark, folder, name)}")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def _check_files(uris: DataFrame, table_path: str, name: str, scan: tuple[str, list[str]]) -> None:
+    """Require that each of the files can be read in the way that ``_scan`` chose for the table."""
+    for path in one_file_per_schema(uris):
+        try:
+            _, columns = _scan(uris.sparkSession, path, name, table_path)
+        except SchemaError as error:
+            raise SchemaError(f"{error}, in {path}") from None
+        for column, here, elsewhere in zip(SCHEMAS[name].names, columns, scan[1]):
+            if here != elsewhere:
+                raise SchemaError(f"Column {column} of table {name} has another type in {path} than in its other files")
 
 
 def _require_known(*names: str) -> None:
@@ -80,10 +122,13 @@ def _file_name(spark: SparkSession, folder: str, name: str) -> str:
     return own
 
 
-def _scan(spark: SparkSession, path: str, name: str) -> tuple[str, list[str]]:
-    """Check a stored table. Return the schema to scan it with and the expressions that give the declared columns."""
+def _scan(spark: SparkSession, path: str, name: str, root: str | None = None) -> tuple[str, list[str]]:
+    """Check a stored table, or one file of the table at ``root``.
+
+    Return the schema to scan it with and the expressions that give the declared columns.
+    """
     declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
-    stored = _stored_types(spark, path, declared)
+    stored = _stored_types(spark, path, root, declared)
     fields, columns = [], []
     for column, wanted in declared.items():
         found = stored.get(column)
@@ -101,29 +146,29 @@ def _scan(spark: SparkSession, path: str, name: str) -> tuple[str, list[str]]:
     return ", ".join(fields), columns
 
 
-def _stored_types(spark: SparkSession, path: str, declared: dict[str, str]) -> dict[str, str]:
+def _stored_types(spark: SparkSession, path: str, root: str | None, declared: dict[str, str]) -> dict[str, str]:
     """Column types on storage, with nanosecond timestamps told apart from plain integers.
 
     Spark reads a nanosecond timestamp only as an integer, and only under a session setting. So a time column that
     comes back as an integer holds nanoseconds exactly if the table cannot be opened without that setting.
     """
-    types = _footer_types(spark, path, declared)
+    types = _footer_types(spark, path, root, declared)
     if types is None:
         spark.conf.set(_NANOS_SETTING, "true")
-        types = dict(spark.read.parquet(path).dtypes)
+        types = _inferred_types(spark, path, root)
     times = [c for c, wanted in declared.items() if wanted in ("timestamp_ntz", "date") and types.get(c) == "bigint"]
     if times:
         strict = spark.newSession()
         strict.conf.set(_NANOS_SETTING, "false")
-        if _footer_types(strict, path, declared) is None:
+        if _footer_types(strict, path, root, declared) is None:
             types |= dict.fromkeys(times, _NANOSECONDS)
     return types
 
 
-def _footer_types(spark: SparkSession, path: str, declared: dict[str, str]) -> dict[str, str] | None:
+def _footer_types(spark: SparkSession, path: str, root: str | None, declared: dict[str, str]) -> dict[str, str] | None:
     """The types that Spark infers: the declared ones for a folder without files, None if it rejects one of them."""
     try:
-        return dict(spark.read.parquet(path).dtypes)
+        return _inferred_types(spark, path, root)
     except (PySparkException, Py4JJavaError) as error:
         message = str(error)
         if "PATH_NOT_FOUND" in message:
@@ -133,3 +178,8 @@ def _footer_types(spark: SparkSession, path: str, declared: dict[str, str]) -> d
         if "PARQUET_TYPE_ILLEGAL" in message:
             return None
         raise
+
+
+def _inferred_types(spark: SparkSession, path: str, root: str | None) -> dict[str, str]:
+    reader = spark.read.option("basePath", root) if root else spark.read
+    return dict(reader.parquet(path).dtypes)

@@ -1,6 +1,7 @@
 """Small files and scratch folders on whichever file system Spark is configured to reach."""
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +18,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``qualified`` without percent-encoding, as Spark's readers take it."""
+    return unquote(qualified(spark, path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder rather than a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     system, location = _locate(spark, pattern)

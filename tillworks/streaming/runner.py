@@ -10,29 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.tabulation import local_table
+from tillworks.sources.catalog import TableStream
 from tillworks.streaming.store import TableStore
 
 Update = Callable[[TableStore, DataFrame], None]
 
 
-def start(stream: DataFrame, folder: str, update: Update, **trigger) -> StreamingQuery:
+def start(stream: TableStream, folder: str, update: Update, **trigger) -> StreamingQuery:
     """Apply every micro-batch to the store in ``folder`` exactly once. ``trigger`` is as in ``DataStreamWriter``.
 
     After a stop, Spark offers the last batch again under the same number, and the store skips it if it was committed.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        TableStore(batch.sparkSession, folder).apply_once(f"batch-{number}", lambda store: update(store, batch))
+        store = TableStore(batch.sparkSession, folder)
+        store.apply_once(f"batch-{number}", lambda _: update(store, stream.checked(batch)))
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def catch_up(stream: DataFrame, folder: str, update: Update) -> TableStore:
+def catch_up(stream: TableStream, folder: str, update: Update) -> TableStore:
     """Process whatever has arrived since the last run, stop, and return the store."""
     start(stream, folder, update, availableNow=True).awaitTermination()
-    store = TableStore(stream.sparkSession, folder)
+    store = TableStore(stream.rows.sparkSession, folder)
     if not store.version:
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
-        store.apply_once("empty", lambda _: update(store, local_table(store.spark, [], stream.schema)))
+        store.apply_once("empty", lambda _: update(store, stream.checked(local_table(store.spark, [], stream.rows.schema))))
     return store
