@@ -1,8 +1,11 @@
 """Transaction lines: filters, lookups and tables with one row per line."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import days, local_time
 from tillworks.functions.labels import is_merchandise
 from tillworks.functions.numbers import cents, dollars
 from tillworks.operators.tabulation import side_by_side
@@ -14,6 +17,26 @@ def latest(df: DataFrame, column: str = "transaction_timestamp") -> Column:
     return df.agg(F.max(column)).scalar()
 
 
+def data_end(df: DataFrame, column: str = "transaction_timestamp") -> datetime | None:
+    """``latest`` as a value, for bounds that have to be literals to reach a scan."""
+    return df.agg(F.max(column)).first()[0]
+
+
+def last_days(lines: DataFrame, count: int, week_ends: DataFrame | None = None) -> tuple[DataFrame, Column]:
+    """The lines that are at most ``count`` × 24 hours older than the latest one, and that latest time as a literal.
+
+    The filter also names the weeks that hold such lines, by which partitions and row groups are skipped. They are
+    found from each ``week`` and its ``last_purchase``; pass those as ``week_ends`` if they are at hand.
+    """
+    if week_ends is None:
+        week_ends = lines.groupBy("week").agg(F.max("transaction_timestamp").alias("last_purchase"))
+    ends = dict(week_ends.select("week", "last_purchase").dropna().collect())
+    end = max(ends.values(), default=None)
+    weeks = [week for week, last in ends.items() if end - last <= timedelta(days=count)]
+    is_recent = F.col("week").isin(weeks) & (F.col("transaction_timestamp") >= local_time(end) - days(count))
+    return lines.where(is_recent), local_time(end)
+
+
 def sales_cents(name: str = "cents") -> Column:
     """Aggregate: the lines' sales in cents."""
     return F.sum(cents("sales_value")).alias(name)

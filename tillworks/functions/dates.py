@@ -1,5 +1,7 @@
 """Calendar parts and spans of local timestamps. None of them depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 TIMES_OF_DAY = ("Morning (6-12)", "Afternoon (12-17)", "Evening (17-21)", "Night/Early (21-6)")
 
 
+def local_time(moment: datetime | None) -> Column:
+    """A local time as a literal that no time zone shifts."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def days(count: int) -> Column:
     """A span of ``count`` × 24 hours."""
     return F.expr(f"INTERVAL {count:d} DAYS")
@@ -42,6 +49,21 @@ def time_of_day(hour: ColumnOrName) -> Column:
     return F.element_at(F.lit(list(TIMES_OF_DAY)), time_of_day_number(hour))
 
 
+def iso_year(date: ColumnOrName) -> Column:
+    """The year that a date's ISO 8601 week belongs to: 2022 for 1 January 2023."""
+    return F.extract(F.lit("YEAROFWEEK"), as_column(date))
+
+
+def iso_week(date: ColumnOrName) -> Column:
+    """The number of a date's ISO 8601 week, which starts on Monday."""
+    return F.weekofyear(date)
+
+
+def month_abbreviation(date: ColumnOrName) -> Column:
+    """'Jan' to 'Dec'."""
+    return F.monthname(date)
+
+
 def four_week_period(week: ColumnOrName) -> Column:
     """The four-week period of a week number, from 1; week 53 is period 14."""
     return F.floor((as_column(week) - 1) / 4) + 1

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.catalog import read_table, read_tables, stream_table
+from tillworks.sources.catalog import list_files, read_table, read_tables, stream_table
 from tillworks.sources.sinks import Output
 from tillworks.streaming import episodes, intake, redemptions, summaries
 from tillworks.streaming.runner import Update, catch_up
@@ -54,7 +54,7 @@ def stream_churn_episodes(
 ) -> DataFrame:
     """Record every silence of three weeks or more: when the household lapsed and when, if ever, it came back."""
     store = _catch_up(spark, input_dir, "transaction_lines", episodes.update_episodes, output_dir, files_per_batch)
-    return store.read(episodes.EPISODES)
+    return episodes.stored_episodes(store)
 
 
 def stream_campaign_redemptions(
@@ -72,9 +72,11 @@ def merge_household_delivery(
 ) -> DataFrame:
     """Merge one delivery of lines into the stored household features, without reading earlier deliveries again.
 
-    ``delivery`` names it and defaults to its folder. A name that was merged before is skipped.
+    A delivery is known by the full paths, sizes and times of its files, and by the name ``delivery`` if one is given.
+    One that was merged before is skipped with a warning. A known name with other files is an error, and so are new
+    files that come together with merged ones.
     """
     folder = Output(spark, output_dir).folder
-    name = delivery or str(input_dir).rstrip("/")
-    summaries.merge_delivery(read_table(spark, input_dir, "transaction_lines"), name, folder)
+    lines = read_table(spark, input_dir, "transaction_lines")
+    summaries.merge_delivery(lines, delivery, folder, list_files(spark, input_dir, "transaction_lines"))
     return summaries.stored_households(spark, folder)

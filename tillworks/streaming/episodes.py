@@ -2,36 +2,64 @@
 
 The state is a household's *active spells*, the stretches of its purchases without a long silence inside. A year has
 room for at most 18, however many lines there are, and a late line can only lengthen, join or add spells. The episodes
-are the gaps between them.
+are the gaps between them. A closed episode is rewritten only when its household sends a line. Open ones grow with the
+passing of time, so they alone are published again with every batch.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.analytics.churn import CHURN_DAYS
-from tillworks.analytics.lines import latest
-from tillworks.functions.dates import days, elapsed_days
+from tillworks.analytics.lines import data_end
+from tillworks.functions.dates import days, elapsed_days, local_time
 from tillworks.operators.tabulation import stack
-from tillworks.runtime import materialize
+from tillworks.runtime import in_parallel, materialize
 from tillworks.streaming.store import TableStore
 
-SPELLS, EPISODES = "active_spells", "episodes"
+SPELLS, CLOSED_EPISODES, OPEN_EPISODES, CLOCK = "active_spells", "closed_episodes", "open_episodes", "clock"
 
 
 def update_episodes(store: TableStore, lines: DataFrame, threshold_days: int = CHURN_DAYS) -> None:
-    """Merge lines into the spells of their households, then publish the episodes of all households."""
+    """Merge lines into the spells of their households, and bring the episodes up to date."""
     stretches = (
         lines.groupBy("household_id", F.to_date("transaction_timestamp"))
         .agg(F.min("transaction_timestamp").alias("first"), F.max("transaction_timestamp").alias("last"))
         .select("household_id", "first", "last")
     )
+    then = data_end(store.read(CLOCK), "last_purchase") if CLOCK in store else None
     if SPELLS in store:
         stretches = materialize(stretches)
-        touched = store.read(SPELLS).join(stretches, "household_id", "left_semi")
-        stretches = stack(stretches, touched.select("household_id", F.inline("spells")))
-    store.upsert(SPELLS, _merge_into_spells(stretches, threshold_days), ["household_id"], "household_id")
-    # The passing of time opens and lengthens episodes of households that sent nothing, so all are published again.
-    store.replace(EPISODES, _episodes(store.read(SPELLS), threshold_days))
+        stretches = stack(stretches, store.read(SPELLS, stretches).select("household_id", F.inline("spells")))
+    merged = _merge_into_spells(stretches, threshold_days).selectExpr(
+        "*", "element_at(spells, -1).last AS last_purchase", "to_date(last_purchase) AS last_day"
+    )
+    touched = store.upsert(SPELLS, merged, ["household_id"], "last_day")
+    now = local_time(max(filter(None, (then, data_end(touched, "last_purchase"))), default=None))
+
+    silent = touched.select("household_id", "last_purchase")
+    if then:
+        # Besides the touched households, only those that passed the threshold since the last batch can change sides.
+        passing = F.col("last_day").between(*(F.to_date(at - days(threshold_days)) for at in (local_time(then), now)))
+        changing = materialize(store.read(SPELLS, stack(touched, store.versions(SPELLS).where(passing))))
+        unchanged = store.read(OPEN_EPISODES).join(changing, "household_id", "left_anti")
+        silent = stack(changing, unchanged).select(*silent.columns)
+    still_open = silent.select("household_id", *_episode(F.col("last_purchase"), local_time(None), now, threshold_days))
+
+    def ended_by(spell: Column, position: Column) -> Column:
+        return F.struct(*_episode(F.col("spells")[position]["last"], spell["first"], now, threshold_days))
+
+    closed = F.transform(F.expr("slice(spells, 2, size(spells))"), ended_by).alias("episodes")
+    in_parallel(
+        store.spark,
+        lambda: store.upsert(CLOSED_EPISODES, touched.select("household_id", closed), ["household_id"], "household_id"),
+        lambda: store.replace(OPEN_EPISODES, still_open.where(F.col("silent_days") >= threshold_days)),
+        lambda: store.replace(CLOCK, store.spark.range(1, numPartitions=1).select(now.alias("last_purchase"))),
+    )
+
+
+def stored_episodes(store: TableStore) -> DataFrame:
+    """The closed and the open episodes, one row each."""
+    return stack(store.read(CLOSED_EPISODES).select("household_id", F.inline("episodes")), store.read(OPEN_EPISODES))
 
 
 def _merge_into_spells(stretches: DataFrame, threshold_days: int) -> DataFrame:
@@ -48,15 +76,10 @@ def _merge_into_spells(stretches: DataFrame, threshold_days: int) -> DataFrame:
     )
 
 
-def _episodes(spells: DataFrame, threshold_days: int) -> DataFrame:
-    silences = spells.select("*", F.posexplode("spells").alias("position", "spell")).selectExpr(
-        "household_id", "spell.last AS last_purchase", "get(spells, position + 1).first AS returned_at"
-    )
-    silent_until = F.coalesce("returned_at", latest(silences, "last_purchase"))
-    return silences.select(
-        "household_id",
-        "last_purchase",
-        (F.col("last_purchase") + days(threshold_days)).alias("churned_at"),
-        "returned_at",
-        elapsed_days("last_purchase", silent_until).alias("silent_days"),
-    ).where(F.col("silent_days") >= threshold_days)
+def _episode(last_purchase: Column, returned_at: Column, now: Column, threshold_days: int) -> list[Column]:
+    return [
+        last_purchase.alias("last_purchase"),
+        (last_purchase + days(threshold_days)).alias("churned_at"),
+        returned_at.alias("returned_at"),
+        elapsed_days(last_purchase, F.coalesce(returned_at, now)).alias("silent_days"),
+    ]

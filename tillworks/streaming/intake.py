@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import cents, dollars
 from tillworks.operators.tabulation import stack
 from tillworks.runtime import in_parallel, materialize
-from tillworks.streaming.pruning import of_baskets_in, within_range_of
+from tillworks.streaming.pruning import in_periods_of, of_baskets_in
 from tillworks.streaming.store import TableStore
 
 ACCEPTED, QUARANTINE, DAILY_COUNTS = "accepted_lines", "quarantine", "daily_intake"
@@ -25,9 +25,10 @@ def take_in(store: TableStore, lines: DataFrame, products: DataFrame) -> None:
     columns = lines.columns
     copies = lines.groupBy(*columns).agg(F.count("*").alias("received"))
     if ACCEPTED in store:
-        # Equal lines have equal timestamps, so only the batch's own span of time needs to be searched.
+        # Equal lines have equal weeks and dates, so only the batch's own need to be searched.
+        touched = in_periods_of(lines, F.col("week")) & in_periods_of(lines, F.to_date(_TIME))
         originals = stack(store.read(ACCEPTED), store.read(QUARANTINE).where(F.col("reason") == UNLISTED))
-        known = of_baskets_in(originals.where(within_range_of(lines, _TIME)), lines)
+        known = of_baskets_in(originals.where(touched), lines)
         copies = copies.join(known.selectExpr(*columns, "0 AS originals"), columns, "left").fillna(1, ["originals"])
     else:
         copies = copies.withColumn("originals", F.lit(1))

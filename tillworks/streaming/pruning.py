@@ -3,16 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.runtime import is_small
+from tillworks.runtime import lookup_side
 
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """A filter for the batch's span of ``column``. Its bounds are literals, so that Parquet scans skip by them."""
-    bounds = batch.selectExpr(f"string(min(`{column}`))", f"string(max(`{column}`))").first()
-    return F.col(column).between(*(F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds))
+def in_periods_of(batch: DataFrame, period: Column) -> Column:
+    """A filter for the dates or weeks that the batch touches, so that one late row adds one period to the search.
+
+    The calendar bounds their number. They are literals, so that Parquet scans skip by them.
+    """
+    return period.isin([touched for (touched,) in batch.select(period).distinct().collect()])
+
+
+def near_values_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the batch's own values of a date column, or for its span of any other."""
+    if dict(batch.dtypes)[column] == "date":
+        return in_periods_of(batch, F.col(column))
+    return F.col(column).between(*map(F.lit, batch.agg(F.min(column), F.max(column)).first()))
 
 
 def of_baskets_in(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The history of the batch's own baskets if those are few enough to broadcast, and otherwise all of it."""
-    baskets = batch.select("basket_id")
-    return history.join(F.broadcast(baskets.distinct()), "basket_id", "left_semi") if is_small(baskets) else history
+    """The history of the batch's own baskets."""
+    return history.join(lookup_side(batch.select("basket_id").distinct()), "basket_id", "left_semi")

@@ -23,7 +23,7 @@ def update_campaign_days(
     dated = redemptions.where("redemption_date IS NOT NULL")
     firsts = dated.groupBy(*_REDEEMER).agg(F.min("redemption_date").alias("first_date"))
     if FIRST_REDEMPTIONS in store:
-        known = store.read(FIRST_REDEMPTIONS).selectExpr(*_REDEEMER, "first_date AS former_date")
+        known = store.read(FIRST_REDEMPTIONS, dated).selectExpr(*_REDEEMER, "first_date AS former_date")
         firsts = firsts.join(known, _REDEEMER, "left").where("former_date IS NULL OR first_date < former_date")
     else:
         firsts = firsts.withColumn("former_date", F.lit(None).cast("date"))

@@ -6,6 +6,7 @@ recognised by its name. Nothing is ever overwritten or deleted. A store has one
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
@@ -16,8 +17,15 @@ from pyspark.sql.types import StructType
 
 from tillworks.operators.ordering import top_k_per_group
 from tillworks.operators.tabulation import stack
+from tillworks.runtime import lookup_side, scratch_scope
 from tillworks.sources import files
 
+log = logging.getLogger(__name__)
+
+
+class ConflictError(ValueError):
+    """A batch is neither new nor the same as one that was committed."""
+
 
 class TableStore:
     """The tables in ``folder`` as of its newest commit.
@@ -41,22 +49,35 @@ class TableStore:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._current_rows(table, self._tables[table]["parts"])
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table. Given rows to match, only the versions of their keys are ranked and returned."""
+        keys = None if matching is None else lookup_side(matching.select(*self._tables[table]["keys"]).distinct())
+        return self._current_rows(table, self._tables[table]["parts"], keys)
+
+    def versions(self, table: str) -> DataFrame:
+        """The stored rows of a table, some of them superseded. Unlike with ``read``, any filter reaches the files."""
+        return self._open(table, self._tables[table]["parts"])
 
     def live_folders(self) -> list[str]:
         """The data folders in force. Any other is superseded or unfinished, and housekeeping may remove it."""
         return [f"{self.folder}/{part['path']}" for table in self._tables.values() for part in table["parts"]]
 
-    def apply_once(self, batch: str, change: Callable[["TableStore"], None]) -> bool:
-        """Run ``change`` and commit all that it wrote, unless a batch of that name is in already. Say if it ran."""
+    def apply_once(self, batch: str, change: Callable[["TableStore"], None], content: str | None = None) -> bool:
+        """Run ``change`` and commit all that it wrote, unless a batch of that name is in already. Say if it ran.
+
+        ``content`` is a digest of the batch's input: a known name with another digest is a ``ConflictError``. Scratch
+        tables that ``change`` makes are removed afterwards.
+        """
         suffix = f"-{quote(batch, safe='')}.json"
-        if files.last_match(self.spark, f"{self.folder}/commits/{'?' * 12}{suffix}"):
+        if earlier := files.last_match(self.spark, f"{self.folder}/commits/{'?' * 12}{suffix}"):
+            if content and json.loads(files.read_text(self.spark, earlier)).get("content") not in (None, content):
+                raise ConflictError(f"{batch} was committed to {self.folder} with other content")
+            log.warning("Skipped %s: it is in %s already", batch, self.folder)
             return False
         try:
-            change(self)
-            commit = json.dumps({"version": self.version + 1, "tables": self._tables})
+            with scratch_scope(self.spark):
+                change(self)
+            commit = json.dumps({"version": self.version + 1, "tables": self._tables, "content": content})
             files.publish(self.spark, f"{self.folder}/commits/{self.version + 1:012d}{suffix}", commit.encode())
         finally:
             self._load()
@@ -86,10 +107,17 @@ class TableStore:
         rows.write.parquet(f"{self.folder}/{path}")
         return {"path": path, "batches": batches}
 
-    def _current_rows(self, table: str, parts: list[dict]) -> DataFrame:
-        schema, keys = StructType.fromJson(self._tables[table]["schema"]), self._tables[table]["keys"]
-        reader, paths = self.spark.read.schema(schema), [f"{self.folder}/{part['path']}" for part in parts]
-        if not keys or len(paths) == 1:
-            return reader.parquet(*paths)
-        versions = (reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths))
-        return top_k_per_group(stack(*versions), 1, keys, [F.desc("_part")], "_rank").select(*schema.names)
+    def _open(self, table: str, parts: list[dict]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
+        return reader.parquet(*(f"{self.folder}/{part['path']}" for part in parts))
+
+    def _current_rows(self, table: str, parts: list[dict], wanted: DataFrame | None = None) -> DataFrame:
+        keys = self._tables[table]["keys"]
+        if not keys:
+            return self._open(table, parts)
+        rows = stack(*(self._open(table, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts)))
+        if wanted is not None:
+            rows = rows.join(wanted, keys, "left_semi").select(*rows.columns)
+        if len(parts) > 1:
+            rows = top_k_per_group(rows, 1, keys, [F.desc("_part")], "_rank")
+        return rows.drop("_part", "_rank")

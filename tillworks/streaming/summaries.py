@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tillworks.analytics.churn import with_churn
 from tillworks.functions.numbers import cents, dollars
 from tillworks.operators.tabulation import stack
-from tillworks.streaming.pruning import of_baskets_in, within_range_of
-from tillworks.streaming.store import TableStore
+from tillworks.streaming.pruning import near_values_of, of_baskets_in
+from tillworks.streaming.store import ConflictError, TableStore
+
+DELIVERED_FILES = "delivered_files"
 
 _MERGES = {"sum": F.sum, "min": F.min, "max": F.max, "money": lambda amount: dollars(F.sum(cents(amount)))}
 
@@ -38,7 +40,7 @@ class RunningSummary:
         members = rows.groupBy(*identity).agg(*self._merges()).withColumn("is_new", F.lit(True))
         previous = None
         if self.table in store:
-            span = within_range_of(rows, self.cluster_by)
+            span = near_values_of(rows, self.cluster_by)
             history = of_baskets_in(store.read(members_table).where(span & F.col("is_new")), rows)
             known = history.selectExpr(*identity, "true AS is_known")
             members = members.join(known, identity, "left").withColumn("is_new", F.isnull("is_known")).drop("is_known")
@@ -113,8 +115,14 @@ def update_trips(store: TableStore, lines: DataFrame) -> None:
     TRIPS.update(store, rows)
 
 
-def merge_delivery(lines: DataFrame, delivery: str, folder: str) -> bool:
-    """Merge a named delivery of lines into the household table in ``folder``; False if that name is in already."""
+def merge_delivery(lines: DataFrame, delivery: str | None, folder: str, listing: DataFrame | None = None) -> bool:
+    """Merge a delivery of lines into the household table in ``folder``; False if it is in already.
+
+    A delivery is known by its name, by the ``listing`` of its files, or by both. Raises ``ConflictError`` if a known
+    name brings other files, or if a new delivery holds a file that was merged before.
+    """
+    if delivery is None and listing is None:
+        raise ValueError("A delivery needs a name or a listing of its files")
     rows = lines.selectExpr(
         "household_id",
         "basket_id",
@@ -122,7 +130,21 @@ def merge_delivery(lines: DataFrame, delivery: str, folder: str) -> bool:
         "1L AS transaction_frequency",
         "transaction_timestamp AS last_purchase",
     )
-    return TableStore(lines.sparkSession, folder).apply_once(delivery, lambda store: HOUSEHOLDS.update(store, rows))
+
+    def merge(store: TableStore) -> None:
+        if listing is not None:
+            _record_files(store, listing)
+        HOUSEHOLDS.update(store, rows)
+
+    digest = "format_string('%d-files-%016x', count(*), zeroifnull(bit_xor(xxhash64(*))))"
+    content = None if listing is None else listing.selectExpr(digest).first()[0]
+    return TableStore(lines.sparkSession, folder).apply_once(delivery or content, merge, content)
+
+
+def _record_files(store: TableStore, listing: DataFrame) -> None:
+    if DELIVERED_FILES in store and (merged := listing.intersect(store.read(DELIVERED_FILES)).first()):
+        raise ConflictError(f"{merged.path} was merged with an earlier delivery; offer only the new files")
+    store.append(DELIVERED_FILES, listing, "path")
 
 
 def stored_households(spark: SparkSession, folder: str) -> DataFrame:
