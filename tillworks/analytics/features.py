@@ -7,13 +7,13 @@ through partial aggregates, and whatever is kept per household is bounded by the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import latest, sales_cents, with_attributes
+from tillworks.analytics.lines import last_days, latest, sales_cents, with_attributes
 from tillworks.analytics.products import impute_hierarchy
 from tillworks.functions.dates import days
 from tillworks.functions.labels import PRIVATE_LABEL
 from tillworks.functions.numbers import cents, dollars, exact_product
 from tillworks.operators.tabulation import fill_on_spine
-from tillworks.runtime import lookup_side
+from tillworks.runtime import lookup_side, materialize
 from tillworks.sources.schemas import DISCOUNT_COLUMNS
 
 # A campaign of this type gives each household a selection of its coupons; the other types give all of them.
@@ -30,6 +30,14 @@ def shoppers(lines: DataFrame) -> DataFrame:
     return lines.groupBy("household_id").agg(last_purchase())
 
 
+def last_purchases(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``shoppers`` and the ``last_purchase`` of each ``week``, both stored from one pass over the lines."""
+    keys = ("household_id", "week")
+    ends = materialize(lines.groupingSets([[key] for key in keys], *keys).agg(last_purchase()))
+    by_household, by_week = (ends.where(F.isnotnull(key)).select(key, "last_purchase") for key in keys)
+    return by_household, by_week
+
+
 def household_totals(lines: DataFrame) -> DataFrame:
     """``total_spend``, ``transaction_frequency`` (lines, not baskets), ``avg_basket_size`` in dollars, and more."""
     return (
@@ -44,12 +52,19 @@ def household_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def household_trends(lines: DataFrame, weeks: int = 4, unit: str = "line", missing_as_zero: bool = False) -> DataFrame:
+def household_trends(
+    lines: DataFrame,
+    weeks: int = 4,
+    unit: str = "line",
+    missing_as_zero: bool = False,
+    week_ends: DataFrame | None = None,
+) -> DataFrame:
     """The relative change of spend and visits between two windows, for households with a line in either.
 
     The windows are ``weeks`` long and end ``weeks`` before the data does, clear of the days that decide the churn
     label. Visits are lines, or distinct baskets with ``unit='basket'``. A trend is 0 if a window is empty or the past
-    is 0; with ``missing_as_zero`` a household that stopped shopping gets −1 instead.
+    is 0; with ``missing_as_zero`` a household that stopped shopping gets −1 instead. ``week_ends`` is as in
+    ``last_days``.
     """
     if unit not in ("line", "basket"):
         raise ValueError(f"unit must be 'line' or 'basket', got {unit!r}")
@@ -66,11 +81,10 @@ def household_trends(lines: DataFrame, weeks: int = 4, unit: str = "line", missi
         recent = f"coalesce(recent_{measure}, 0)" if missing_as_zero else f"recent_{measure}"
         return f"coalesce(try_divide({recent} - past_{measure}, past_{measure}), 0)"
 
-    age = F.col("age")
+    (recent_lines, end), time = last_days(lines, 21 * weeks, week_ends), F.col("transaction_timestamp")
     return (
-        lines.withColumn("age", latest(lines) - F.col("transaction_timestamp"))
-        .where((age > days(7 * weeks)) & (age <= days(21 * weeks)))
-        .withColumns({"is_recent": age <= days(14 * weeks), "cents": cents("sales_value")})
+        recent_lines.where(time < end - days(7 * weeks))
+        .withColumns({"is_recent": time >= end - days(14 * weeks), "cents": cents("sales_value")})
         .groupBy("household_id")
         .agg(*window("recent", "is_recent"), *window("past", "NOT is_recent"))
         .selectExpr(
@@ -176,7 +190,7 @@ def rfm_profile(lines: DataFrame, weeks: int = 4) -> DataFrame:
         )
     )
     return (
-        _visits_by_window(_with_windows(lines, weeks))
+        visits_by_window(with_windows(lines, latest(lines), weeks))
         .join(calendar, "household_id")
         .selectExpr(
             "household_id",
@@ -203,7 +217,8 @@ def churn_signals(lines: DataFrame, weeks: int = 4) -> DataFrame:
         .when(fewer_visits & F.expr("recent_cents < past_cents"), "strong")
         .otherwise("none")
     )
-    return _visits_by_window(_with_windows(lines, weeks).where("is_recent OR is_past")).select(
+    recent_lines, end = last_days(lines, 14 * weeks)
+    return visits_by_window(with_windows(recent_lines, end, weeks).where("is_recent OR is_past")).select(
         "household_id",
         "recent_visits",
         "past_visits",
@@ -217,7 +232,7 @@ def churn_signals(lines: DataFrame, weeks: int = 4) -> DataFrame:
 def category_dependency(lines: DataFrame, products: DataFrame, weeks: int = 4) -> DataFrame:
     """The category with most spend, its share of all spend, and how far that spend dropped in the last ``weeks``."""
     return (
-        with_attributes(_with_windows(lines, weeks), impute_hierarchy(products), "product_category")
+        with_attributes(with_windows(lines, latest(lines), weeks), impute_hierarchy(products), "product_category")
         .groupBy("household_id", "product_category")
         .agg(*_window_sums())
         .groupBy("household_id")
@@ -258,10 +273,10 @@ def moving_average_spend(lines: DataFrame, weeks: int = 4) -> DataFrame:
     )
 
 
-def _with_windows(lines: DataFrame, weeks: int) -> DataFrame:
-    """Mark the lines of the last ``weeks`` and of the ``weeks`` before, and split their cents likewise."""
+def with_windows(lines: DataFrame, end: Column, weeks: int) -> DataFrame:
+    """Mark the lines of the ``weeks`` up to ``end`` and of the ``weeks`` before, and split their cents likewise."""
     return (
-        lines.withColumns({"age": latest(lines) - F.col("transaction_timestamp"), "cents": cents("sales_value")})
+        lines.withColumns({"age": end - F.col("transaction_timestamp"), "cents": cents("sales_value")})
         .withColumn("is_recent", F.col("age") < days(7 * weeks))
         .withColumn("is_past", ~F.col("is_recent") & (F.col("age") < days(14 * weeks)))
         .selectExpr("*", "IF(is_recent, cents, 0) AS recent_cents", "IF(is_past, cents, 0) AS past_cents")
@@ -272,7 +287,7 @@ def _window_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("cents", "recent_cents", "past_cents")]
 
 
-def _visits_by_window(marked: DataFrame) -> DataFrame:
+def visits_by_window(marked: DataFrame) -> DataFrame:
     """Distinct baskets and cents, overall and per window. A basket with lines in both windows counts in both."""
     return (
         marked.groupBy("household_id", "basket_id")

@@ -17,7 +17,7 @@ from tillworks.operators.distributions import describe_columns
 from tillworks.operators.joins import key_counts
 from tillworks.operators.ordering import rank_within, top_k
 from tillworks.operators.tabulation import level_counts, pivot_table, row_count, share_of_group, stack_labelled
-from tillworks.runtime import is_small, materialize
+from tillworks.runtime import materialize
 
 DIMENSIONS = ("income", "age", "kids")
 PROFILED_ANSWERS = ("age", "income", "household_size", "kids_count", "home_ownership")
@@ -72,9 +72,6 @@ def purchases(lines: DataFrame, products: DataFrame, demographics: DataFrame, *a
 
     The analyses below take this table at any grain that includes the attribute they need.
     """
-    if is_small(demographics):
-        # While the profiles can be broadcast, dropping the other households first costs no shuffle and halves the work.
-        lines = lines.join(demographics, "household_id", "left_semi")
     return (
         merchandise(lines, products, *attributes)
         .groupBy("household_id", *attributes)
@@ -212,25 +209,23 @@ def coupon_response(
     )
 
 
-def popular_items(lines: DataFrame, products: DataFrame, demographics: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` fully classified products with most sales and the ``k`` categories with most households."""
+def popular_items(
+    lines: DataFrame, products: DataFrame, demographics: DataFrame, bought: DataFrame, k: int = 10
+) -> DataFrame:
+    """The ``k`` fully classified products with most sales, and the ``k`` categories of ``bought`` with most buyers."""
     attributes = ["product_category", "department", "brand"]
-    profiled = lines.join(demographics, "household_id", "left_semi")
-    if not is_small(demographics):
-        profiled = materialize(profiled.select("household_id", "product_id", "quantity", "sales_value"))
-    sums = [F.sum("quantity").alias("quantity"), sales_cents()]
-    buyers = F.count_distinct("household_id").alias("households")
-
-    sales = merchandise(profiled.groupBy("product_id").agg(*sums), products, *attributes).dropna()
-    leading = top_k(sales, k, [F.desc("cents"), "product_id"], "place")
-    best_products = (
-        profiled.select("product_id", "household_id")
-        .join(F.broadcast(leading), "product_id")
-        .groupBy(*leading.columns)
-        .agg(buyers)
+    buyers = F.count("*").alias("households")
+    sales = (
+        lines.groupBy("household_id", "product_id")
+        .agg(sales_cents(), F.sum("quantity").alias("quantity"))
+        .join(demographics, "household_id", "left_semi")
+        .groupBy("product_id")
+        .agg(*_sums(), buyers)
     )
-    categorised = merchandise(profiled, products).where("product_category IS NOT NULL")
-    reach = categorised.groupBy("product_category").agg(*sums, buyers)
+    classified = merchandise(sales, products, *attributes).dropna()
+    best_products = top_k(classified, k, [F.desc("cents"), "product_id"], "place")
+    categorised = _per_household(bought.where("product_category IS NOT NULL"), "product_category")
+    reach = categorised.groupBy("product_category").agg(*_sums(), buyers)
     widest_categories = top_k(reach, k, [F.desc("households"), "product_category"], "place")
     return stack_labelled("ranking", {"product": best_products, "category": widest_categories}).selectExpr(
         "ranking", "place", "product_id", *attributes, "quantity", "cents / 100 AS sales", "households"

@@ -1,6 +1,8 @@
 """Headline figures, time series and distributions across all tables."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tillworks.functions.labels import lookup
 from tillworks.functions.numbers import cents, dollars, percent
 from tillworks.operators.distributions import describe, fixed_bins, frequencies, histogram, long_values, units_where
 from tillworks.operators.tabulation import fill_on_spine, level_table, row_count, side_by_side, stack
+from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.schemas import DEMOGRAPHIC_ANSWERS
 
 DESCRIBED_MEASURES = (
@@ -42,19 +45,49 @@ HISTOGRAM_BINS = {
 _MEASURES_IN_CENTS = ("line_value", "basket_value", "household_spend")
 
 
-def activity_frequencies(tables: Tables, measures: Iterable[str]) -> DataFrame:
+@dataclass(frozen=True)
+class LineTotals:
+    """The lines summed at the four grains from which every summary of them follows."""
+
+    by_basket: DataFrame
+    by_household: DataFrame
+    by_product_and_value: DataFrame
+    by_store_day: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "LineTotals":
+        """The totals as plans, of which only those that are used get computed."""
+        rows = F.count("*").alias("lines")
+        discounts = (F.sum(cents(f"{kind}_disc")).alias(f"{kind}_cents") for kind in ("retail", "coupon"))
+        sale_date = F.to_date("transaction_timestamp").alias("sale_date")
+        return cls(
+            basket_totals(lines),
+            lines.groupBy("household_id").agg(F.count_distinct("basket_id").alias("baskets"), sales_cents()),
+            lines.groupBy("product_id", cents("sales_value").alias("value")).agg(rows, sales_cents()),
+            lines.groupBy("store_id", sale_date, "week").agg(rows, sales_cents(), *discounts),
+        )
+
+    def stored(self) -> "LineTotals":
+        """The same totals, with the three that a report reads several times computed once."""
+        shared = (self.by_household, self.by_product_and_value, self.by_store_day)
+        steps = (partial(materialize, table) for table in shared)
+        return LineTotals(self.by_basket, *in_parallel(self.by_basket.sparkSession, *steps))
+
+
+def as_lines(totals: DataFrame) -> DataFrame:
+    """One of the ``LineTotals`` in place of the lines, for an analysis that only sums ``sales_value`` by its key."""
+    return totals.withColumn("sales_value", dollars("cents"))
+
+
+def activity_frequencies(tables: Tables, totals: LineTotals, measures: Iterable[str]) -> DataFrame:
     """The frequency table of each named ``measure``, money in cents. Measures of one grain share an aggregation."""
-    lines = tables["transaction_lines"]
 
     def rows_per(table: str, key: str, measure: str) -> DataFrame:
         return tables[table].groupBy(key).agg(F.count("*").alias(measure))
 
     grains = [
-        lines.select(cents("sales_value").alias("line_value")),
-        basket_totals(lines).toDF("basket_id", "basket_value", "basket_quantity", "basket_products"),
-        lines.groupBy("household_id").agg(
-            F.count_distinct("basket_id").alias("household_baskets"), sales_cents("household_spend")
-        ),
+        totals.by_basket.toDF("basket_id", "basket_value", "basket_quantity", "basket_products"),
+        totals.by_household.selectExpr("baskets AS household_baskets", "cents AS household_spend"),
         coupon_usage(tables["coupons"], tables["coupon_redemptions"]).selectExpr(
             "products_covered AS coupon_products", "nullif(redemptions, 0) AS coupon_redemptions"
         ),
@@ -70,7 +103,11 @@ def activity_frequencies(tables: Tables, measures: Iterable[str]) -> DataFrame:
         for grain in grains
         if (columns := [column for column in grain.columns if column in wanted])
     ]
-    return frequencies(stack(*values), ["measure"])
+    counts = frequencies(stack(*values), ["measure"])
+    if "line_value" not in wanted:
+        return counts
+    line_values = totals.by_product_and_value.groupBy("value").agg(F.sum("lines").alias("n"))
+    return stack(counts, line_values.withColumn("measure", F.lit("line_value")))
 
 
 def activity_distributions(counts: DataFrame) -> DataFrame:
@@ -103,32 +140,31 @@ def _unit() -> Column:
     return F.when(F.col("measure").isin(*_MEASURES_IN_CENTS), 100).otherwise(1)
 
 
-def headline(tables: Tables, counts: DataFrame) -> DataFrame:
+def headline(tables: Tables, totals: LineTotals, counts: DataFrame) -> DataFrame:
     """One row of figures on all eight tables. ``counts`` are the stored ``activity_frequencies`` of all measures."""
 
     def units_of(measure: str, name: str) -> Column:
         return units_where(f"measure = '{measure}'").alias(name)
 
-    lines = tables["transaction_lines"]
     line_values = describe(counts.where("measure = 'line_value'"), [], {"median": 0.5})
     return side_by_side(
         counts.select(units_of("line_value", "lines"), units_of("household_spend", "households")),
-        lines.selectExpr("count(DISTINCT product_id) AS products_sold"),
-        lines.selectExpr("count(DISTINCT store_id) AS stores"),
+        totals.by_product_and_value.selectExpr("count(DISTINCT product_id) AS products_sold"),
+        totals.by_store_day.selectExpr("count(DISTINCT store_id) AS stores"),
         counts.select(units_of("basket_value", "baskets")),
-        lines.withColumn("cents", cents("sales_value")).selectExpr(
-            "to_date(min(transaction_timestamp)) AS first_date",
-            "to_date(max(transaction_timestamp)) AS last_date",
+        totals.by_store_day.selectExpr(
+            "min(sale_date) AS first_date",
+            "max(sale_date) AS last_date",
             "datediff(last_date, first_date) + 1 AS days",
             "min(week) AS first_week",
             "max(week) AS last_week",
             "sum(cents) / 100 AS total_sales",
-            "total_sales / count(*) AS mean_sales",
+            "total_sales / sum(lines) AS mean_sales",
         ),
         line_values.selectExpr("median / 100 AS median_sales", "maximum / 100 AS max_sales"),
-        lines.select(
-            dollars(F.sum(cents("retail_disc"))).alias("retail_discounts"),
-            dollars(F.sum(cents("coupon_disc"))).alias("coupon_discounts"),
+        totals.by_store_day.select(
+            dollars(F.sum("retail_cents")).alias("retail_discounts"),
+            dollars(F.sum("coupon_cents")).alias("coupon_discounts"),
         ),
         tables["demographics"].selectExpr(
             "count(*) AS profiles", f"count({', '.join(DEMOGRAPHIC_ANSWERS)}) AS complete_profiles"
@@ -164,18 +200,14 @@ def headline(tables: Tables, counts: DataFrame) -> DataFrame:
     )
 
 
-def sales_series(lines: DataFrame, redemptions: DataFrame) -> DataFrame:
+def sales_series(totals: LineTotals, redemptions: DataFrame) -> DataFrame:
     """Lines and sales per day, retail week and month of the year, with redemptions beside the months."""
     periods = """stack(3,
         'day', string(sale_date),
         'week', format_string('%02d', week),
         'month', format_string('%02d', month(sale_date))
     ) AS (grain, period)"""
-    sold = (
-        lines.groupBy(F.to_date("transaction_timestamp").alias("sale_date"), "week")
-        .agg(F.count("*").alias("lines"), sales_cents())
-        .selectExpr(periods, "lines", "cents")
-    )
+    sold = totals.by_store_day.selectExpr(periods, "lines", "cents")
     redeemed = (
         redemptions.where("redemption_date IS NOT NULL")
         .groupBy(F.month("redemption_date").alias("month"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import campaigns, estimates, products, promotions, quality, segments, summaries
+from tillworks.analytics.summaries import LineTotals, as_lines
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.catalog import load_tables, read_table, read_tables
 from tillworks.sources.sinks import Output
@@ -52,46 +53,53 @@ def household_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def sales_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give lines and sales per day, week and month, with the redemptions of each month."""
-    return summaries.sales_series(*read_tables(spark, input_dir, "transaction_lines", "coupon_redemptions"))
+    lines, redemptions = read_tables(spark, input_dir, "transaction_lines", "coupon_redemptions")
+    return summaries.sales_series(LineTotals.of(lines), redemptions)
 
 
 def activity_distributions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe with exact quantiles how activity spreads over baskets, households, coupons and promoted products."""
     tables = load_tables(spark, input_dir, _ACTIVITY_TABLES)
-    return summaries.activity_distributions(summaries.activity_frequencies(tables, summaries.DESCRIBED_MEASURES))
+    totals = LineTotals.of(tables["transaction_lines"])
+    counts = summaries.activity_frequencies(tables, totals, summaries.DESCRIBED_MEASURES)
+    return summaries.activity_distributions(counts)
 
 
 def summary_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give histograms of line and basket values and of campaign, coupon and promotion activity."""
     tables = load_tables(spark, input_dir, [*_ACTIVITY_TABLES, "campaign_descriptions"])
-    return summaries.activity_histograms(materialize(summaries.activity_frequencies(tables, summaries.HISTOGRAM_BINS)))
+    totals = LineTotals.of(tables["transaction_lines"])
+    counts = summaries.activity_frequencies(tables, totals, summaries.HISTOGRAM_BINS)
+    return summaries.activity_histograms(materialize(counts))
 
 
 def dataset_summary_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum up all tables in one headline row, and write the detail tables behind it."""
     tables, output = load_tables(spark, input_dir), Output(spark, output_dir)
-    lines, placements = tables["transaction_lines"], tables["promotions"]
+    totals, placements = LineTotals.of(tables["transaction_lines"]).stored(), tables["promotions"]
+    by_household, by_product = as_lines(totals.by_household), as_lines(totals.by_product_and_value)
+    presence = quality.household_presence(tables | {"transaction_lines": by_household})
 
     def distributions() -> dict[str, DataFrame]:
         measures = [*summaries.DESCRIBED_MEASURES, *summaries.HISTOGRAM_BINS]
-        counts = materialize(summaries.activity_frequencies(tables, measures))
+        counts = materialize(summaries.activity_frequencies(tables, totals, measures))
         return output.write_all(
-            headline=lambda: summaries.headline(tables, counts),
+            headline=lambda: summaries.headline(tables, totals, counts),
             activity_distributions=lambda: summaries.activity_distributions(counts),
             summary_histograms=lambda: summaries.activity_histograms(counts),
         )
 
     def details() -> dict[str, DataFrame]:
         return output.write_all(
-            sales_series=lambda: summaries.sales_series(lines, tables["coupon_redemptions"]),
-            demographic_profile=lambda: segments.demographic_profile(tables["demographics"], lines),
+            sales_series=lambda: summaries.sales_series(totals, tables["coupon_redemptions"]),
+            demographic_profile=lambda: segments.demographic_profile(tables["demographics"], by_household),
             catalog_mix=lambda: products.catalog_mix(tables["products"]),
             campaign_reach=lambda: campaigns.campaign_reach(
                 tables["campaigns"], tables["campaign_descriptions"], tables["coupons"]
             ),
             promotion_activity=lambda: promotions.promotion_activity(placements),
-            household_overlap=lambda: quality.household_overlap(quality.household_presence(tables)),
-            top_sellers_promoted=lambda: promotions.top_sellers_promoted(lines, placements),
+            household_overlap=lambda: quality.household_overlap(presence),
+            top_sellers_promoted=lambda: promotions.top_sellers_promoted(by_product, placements),
         )
 
     written, _ = in_parallel(spark, distributions, details)

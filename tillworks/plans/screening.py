@@ -20,7 +20,8 @@ def _all_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
 def trend_screening_study(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score how much recent changes in spend and visits tell about churn. Writes the labelled trends and the scores."""
     lines, output = read_table(spark, input_dir, "transaction_lines"), Output(spark, output_dir)
-    labelled = features.household_trends(lines).join(with_churn(features.shoppers(lines)), "household_id")
+    shoppers, week_ends = features.last_purchases(lines)
+    labelled = features.household_trends(lines, week_ends=week_ends).join(with_churn(shoppers), "household_id")
     trends = output.write("labelled_trends", labelled.select("household_id", "spend_trend", "visit_trend", "churn"))
     return output.write("trend_scores", screening.trend_information(trends))
 

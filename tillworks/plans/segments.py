@@ -33,9 +33,11 @@ def demographic_product_report(spark: SparkSession, input_dir: str, output_dir:
     def by_segment() -> DataFrame:
         attributes = ("product_category", "department", "brand")
         bought = materialize(segments.purchases(lines, products, demographics, *attributes))
+        popular = segments.popular_items(lines, products, demographics, bought)
         return in_parallel(
             spark,
             lambda: categories(bought),
+            lambda: output.write("popular_products_and_categories", popular),
             lambda: output.write("segment_spending", segments.segment_spending(bought)),
             lambda: output.write("department_by_segment", segments.department_by_segment(bought)),
             lambda: output.write("brand_share_by_segment", segments.brand_share(bought)),
@@ -46,7 +48,6 @@ def demographic_product_report(spark: SparkSession, input_dir: str, output_dir:
             demographic_coverage=lambda: quality.demographic_coverage(lines, demographics),
             household_segments=lambda: households,
             segment_sizes=lambda: segments.segment_sizes(households),
-            popular_products_and_categories=lambda: segments.popular_items(lines, products, demographics),
         )
 
     return in_parallel(spark, by_segment, overall)[0]
@@ -64,7 +65,8 @@ def segment_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def popular_products_and_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ten products that profiled households spend most on, and the ten categories that most of them buy."""
-    return segments.popular_items(*_inputs(spark, input_dir))
+    inputs = _inputs(spark, input_dir)
+    return segments.popular_items(*inputs, segments.purchases(*inputs, "product_category"))
 
 
 def kids_penetration_gap(spark: SparkSession, input_dir: str) -> DataFrame:
