@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.analytics.churn import CHURN_DAYS
-from tillworks.analytics.lines import latest, sales_cents
+from tillworks.analytics.lines import sales_cents
 from tillworks.functions.dates import month_number
 from tillworks.functions.numbers import percent, rounded_percent
 from tillworks.operators.distributions import long_values
 from tillworks.operators.ordering import extremes, rank_within
-from tillworks.operators.tabulation import over_known, row_count, stack
+from tillworks.operators.tabulation import fill_on_spine, over_known, row_count, stack
 from tillworks.runtime import materialize
 from tillworks.sources.schemas import DEMOGRAPHIC_ANSWERS
 
@@ -145,20 +145,21 @@ def win_back(
     """Per campaign, the households that had lapsed when it began and those of them that shopped again before it ended.
 
     Lapsed means a last shopping day at least ``lapse_days`` before the start. Recipients are set against the other
-    lapsed households, since many come back unprompted. A campaign that begins after the data ends has no row.
+    lapsed households, since many come back unprompted. Every campaign with valid dates has a row. ``complete`` says
+    whether the data covers it and the ``lapse_days`` before it; if not, its figures cannot be compared with the others.
     """
+    visits = materialize(lines.select("household_id", F.to_date("transaction_timestamp").alias("last_day")).distinct())
+    first, last = (F.lit(day).cast("date") for day in visits.agg(F.min("last_day"), F.max("last_day")).first())
     next_day = F.lead("last_day").over(Window.partitionBy("household_id").orderBy("last_day"))
     # A silence meets the campaigns that start in it through the months it spans, which keeps the join an equi-join.
     silences = (
-        lines.select("household_id", F.to_date("transaction_timestamp").alias("last_day"))
-        .distinct()
-        .withColumns({"lapsed_from": F.date_add("last_day", lapse_days), "next_day": next_day})
-        .withColumn("lapsed_to", F.coalesce("next_day", F.to_date(latest(lines))))
+        visits.withColumns({"lapsed_from": F.date_add("last_day", lapse_days), "next_day": next_day})
+        .withColumn("lapsed_to", F.coalesce("next_day", last))
         .where("lapsed_from <= lapsed_to")
         .withColumn("month", F.explode(F.sequence(month_number("lapsed_from"), month_number("lapsed_to"))))
     )
     periods = descriptions.where("start_date <= end_date").withColumn("month", month_number("start_date"))
-    return (
+    counts = (
         silences.join(periods, "month")
         .where("start_date BETWEEN lapsed_from AND lapsed_to")
         .join(campaigns.distinct().withColumn("sent", F.lit(True)), ["campaign_id", "household_id"], "left")
@@ -169,7 +170,12 @@ def win_back(
             F.expr("count_if(sent IS NULL) AS others_lapsed"),
             F.expr("count_if(sent IS NULL AND next_day <= end_date) AS others_returned"),
         )
-        .withColumns({f"{g}_return_pct": percent(f"{g}_returned", f"{g}_lapsed") for g in ("targeted", "others")})
+    )
+    covered = (F.date_sub("start_date", lapse_days) >= first) & (F.col("end_date") <= last)
+    return fill_on_spine(periods, counts, ["campaign_id"], counts.columns[1:]).select(
+        *counts.columns,
+        *(percent(f"{who}_returned", f"{who}_lapsed").alias(f"{who}_return_pct") for who in ("targeted", "others")),
+        covered.eqNullSafe(True).alias("complete"),
     )
 
 

@@ -194,9 +194,19 @@ def brand_share(bought: DataFrame, dimensions: Sequence[str] = ("income", "kids"
 def coupon_response(
     demographics: DataFrame, campaigns: DataFrame, coupons: DataFrame, redemptions: DataFrame
 ) -> DataFrame:
-    """Per segment, of the households that were sent coupons: how many redeemed any, and how often per offer."""
-    contacts = key_counts({"offers": coupon_offers(campaigns, coupons), "redemptions": redemptions}, ["household_id"])
-    recipients = contacts.where("offers > 0").join(household_segments(demographics), "household_id")
+    """Per segment, of the households that were sent coupons: how many redeemed any, and how often per offer.
+
+    An offer is a campaign with coupons that a household was sent, however often that is recorded. Only redemptions
+    under such a campaign are responses to it.
+    """
+    contacts = {"sent": coupon_offers(campaigns, coupons), "redeemed": redemptions}
+    recipients = (
+        key_counts(contacts, ["household_id", "campaign_id"])
+        .where("sent > 0")
+        .groupBy("household_id")
+        .agg(F.count("*").alias("offers"), F.sum("redeemed").alias("redemptions"))
+        .join(household_segments(demographics), "household_id")
+    )
     return (
         _by_segment(recipients, DIMENSIONS, "offers", "redemptions")
         .groupBy(*_SEGMENT)

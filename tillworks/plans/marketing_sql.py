@@ -148,11 +148,15 @@ lapsed AS (
     GROUP BY campaign_id, household_id HAVING min(start_date - day) FILTER (day < start_date) >= 21
 )
 SELECT campaign_id, count(sent) AS targeted_lapsed, count(sent) FILTER (returned) AS targeted_returned,
-       count(*) - targeted_lapsed AS others_lapsed, count(*) FILTER (returned) - targeted_returned AS others_returned,
+       count(household_id) - targeted_lapsed AS others_lapsed,
+       count(*) FILTER (returned) - targeted_returned AS others_returned,
        100 * targeted_returned / nullif(targeted_lapsed, 0) AS targeted_return_pct,
-       100 * others_returned / nullif(others_lapsed, 0) AS others_return_pct
-FROM lapsed LEFT JOIN (SELECT DISTINCT *, true AS sent FROM campaigns) USING (campaign_id, household_id)
-GROUP BY campaign_id"""
+       100 * others_returned / nullif(others_lapsed, 0) AS others_return_pct,
+       bool_and(start_date - 21 >= first_day AND end_date <= last_day) IS TRUE AS complete
+FROM campaign_descriptions LEFT JOIN lapsed USING (campaign_id)
+     LEFT JOIN (SELECT DISTINCT *, true AS sent FROM campaigns) USING (campaign_id, household_id),
+     (SELECT min(day) AS first_day, max(day) AS last_day FROM lines)
+WHERE start_date <= end_date GROUP BY campaign_id"""
 
 PROMOTION_ACTIVITY = """
 WITH levels (dimension, level, number) AS (

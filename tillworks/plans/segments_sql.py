@@ -118,9 +118,10 @@ FROM bought WHERE brand IS NOT NULL AND dimension <> 'age' GROUP BY dimension, s
 COUPON_RESPONSE_BY_SEGMENT = f"""
 WITH {_SEGMENTS},
 sent AS (
-    SELECT household_id, count(*) AS offers,
-           (SELECT count(*) FROM coupon_redemptions r WHERE r.household_id = c.household_id) AS redemptions
-    FROM campaigns c SEMI JOIN coupons USING (campaign_id) GROUP BY household_id
+    SELECT household_id, count(DISTINCT campaign_id) AS offers, count(coupon_upc) AS redemptions
+    FROM (SELECT DISTINCT * FROM campaigns SEMI JOIN coupons USING (campaign_id))
+         LEFT JOIN coupon_redemptions USING (household_id, campaign_id)
+    GROUP BY household_id
 )
 SELECT dimension, segment, count(*) AS recipients, count(*) FILTER (redemptions > 0) AS redeemers,
        100 * redeemers / recipients AS response_pct, sum(redemptions) / sum(offers) AS redemptions_per_offer
