@@ -1,9 +1,11 @@
-"""The command line: ``python -m tillworks <job> <input_dir> [<output_dir>]``."""
+"""The command line: ``python -m tillworks <job> <input_dir> [<output_dir>] [--option value ...]``."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +13,13 @@ from tillworks.plans import all_jobs
 from tillworks.session import build_session
 from tillworks.sources.sinks import Output
 
-_OPTION_TYPES = {"files_per_batch": int, "model_dir": str, "delivery": str}
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer a job's keyword parameter under its own name, type and default."""
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    parse = datetime.fromisoformat if kind is datetime else kind
+    flag = f"--{parameter.name.replace('_', '-')}"
+    command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
@@ -22,8 +30,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("input_dir", help="the folder with the <table>.parquet inputs")
         command.add_argument("output_dir", nargs="?", help="the folder to write to")
-        for option in _OPTION_TYPES.keys() & inspect.signature(job).parameters.keys():
-            command.add_argument(f"--{option.replace('_', '-')}", type=_OPTION_TYPES[option])
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name not in ("spark", "input_dir", "output_dir"):
+                _add_option(command, parameter)
     return parser
 
 

@@ -22,6 +22,9 @@ ITEM_LEVELS = {"category": "product_category", "department": "department"}
 # The share of multi-item baskets that an item needs to take part in rules.
 RULE_SUPPORT = {"category": 0.05, "department": 0.10}
 
+# The baskets that a single product needs to take part in pairs, and those that a pair needs to be listed.
+MIN_BASKETS, MIN_PAIR_COUNT = 100, 10
+
 ANCHOR_DEPARTMENT = "GROCERY"
 
 _PAIR_MEASURES = (
@@ -137,13 +140,13 @@ def department_pairs(
     )
 
 
-def product_baskets(lines: DataFrame, products: DataFrame, min_baskets: int = 100) -> DataFrame:
+def product_baskets(lines: DataFrame, products: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """The merchandise products in at least ``min_baskets`` distinct ``baskets``, with their attributes."""
     counts = lines.groupBy("product_id").agg(F.count_distinct("basket_id").alias("baskets"))
     return merchandise(counts.where(F.col("baskets") >= min_baskets), products, "department", "brand")
 
 
-def frequent_products(lines: DataFrame, products: DataFrame, min_baskets: int = 100) -> DataFrame:
+def frequent_products(lines: DataFrame, products: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """``product_baskets``, numbered from the most frequent."""
     ranked = global_rank(product_baskets(lines, products, min_baskets), [], [F.desc("baskets"), "product_id"])
     return ranked.selectExpr(
@@ -151,7 +154,9 @@ def frequent_products(lines: DataFrame, products: DataFrame, min_baskets: int =
     )
 
 
-def top_product_pairs(lines: DataFrame, frequent: DataFrame, top: int = 50, min_count: int = 10) -> DataFrame:
+def top_product_pairs(
+    lines: DataFrame, frequent: DataFrame, top: int = 50, min_count: int = MIN_PAIR_COUNT
+) -> DataFrame:
     """Pairs among the ``top`` of the ``product_baskets``. Support is out of the baskets with any of those products."""
     leading = materialize(frequent.orderBy(F.desc("baskets"), "product_id").limit(top))
     baskets = materialize(
@@ -168,7 +173,9 @@ def top_product_pairs(lines: DataFrame, frequent: DataFrame, top: int = 50, min_
     )
 
 
-def product_rules(lines: DataFrame, products: DataFrame, min_baskets: int = 100, min_count: int = 10) -> DataFrame:
+def product_rules(
+    lines: DataFrame, products: DataFrame, min_baskets: int = MIN_BASKETS, min_count: int = MIN_PAIR_COUNT
+) -> DataFrame:
     """Pairs among all frequent products, with lift and the chi-square statistic of their 2 × 2 table."""
     held = merchandise(lines.select("basket_id", "product_id").distinct(), products)
     contents = materialize(held.selectExpr("basket_id", "product_id AS item"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import ColumnOrName, as_column
+from tillworks.functions.numbers import ColumnOrName, as_column, round_half_even
 
 UNKNOWN = "Unknown"
 NATIONAL_BRAND, PRIVATE_LABEL = "National", "Private"
@@ -28,6 +28,8 @@ WITH_KIDS, NO_KIDS = "With Kids", "No Kids"
 
 TOP_INCOME = "100K+"
 INCOME_BANDS = tuple(band for bands in INCOME_SEGMENTS.values() for band in bands)
+AGE_BANDS = tuple(band for bands in AGE_SEGMENTS.values() for band in bands)
+HOUSEHOLD_SIZES = ("1", "2", "3", "4", "5+")
 COLLAPSED_INCOME_BANDS = (*INCOME_SEGMENTS["Low Income"], *INCOME_SEGMENTS["Middle Income"], TOP_INCOME)
 
 # Bands of the mean days between trips, and the largest mean in each band but the last.
@@ -75,6 +77,12 @@ def kids_segment(kids_count: ColumnOrName) -> Column:
     return F.when(as_column(kids_count) == NONE_CODE, NO_KIDS).otherwise(WITH_KIDS)
 
 
+def band_number(answer: ColumnOrName, bands: Sequence[str]) -> Column:
+    """The place of an answer among rising bands, from 1; a missing or undocumented one counts as the middle."""
+    position = F.nullifzero(F.array_position(F.lit(list(bands)), as_column(answer)))
+    return F.coalesce(position, F.lit((len(bands) + 1) / 2))
+
+
 def frequency_band(mean_gap: ColumnOrName, cuts: Sequence[float] = FREQUENCY_CUTS) -> Column:
     """The band of a household's mean days between trips; a mean on a cut belongs to the more frequent band."""
     exceeded = sum((as_column(mean_gap) > cut).cast("int") for cut in cuts)
@@ -87,9 +95,16 @@ def shortened(text: ColumnOrName, width: int = 20) -> Column:
     return F.when(F.length(text) > width, cut).otherwise(as_column(text))
 
 
-def money_label(amount: ColumnOrName) -> Column:
-    """Dollars for display, such as '$1,234.50'."""
-    return F.concat(F.lit("$"), F.format_number(amount, 2))
+def money_label(amount: ColumnOrName, decimals: int = 2) -> Column:
+    """Dollars for display, such as '$1,234.50', rounded half to even. Zero never has a sign."""
+    rounded = round_half_even(amount, decimals).cast(f"decimal(38, {decimals:d})")
+    return F.concat(F.lit("$"), F.format_number(rounded, decimals))
+
+
+def product_label() -> Column:
+    """A product for display, such as 'MILK: WHOLE MILK (Private)', with ``UNKNOWN`` for what is missing."""
+    parts = (F.coalesce(part, F.lit(UNKNOWN)) for part in ("product_category", "product_type", "brand"))
+    return F.format_string("%s: %s (%s)", *parts)
 
 
 def _segment(band: Column, segments: Mapping[str, Sequence[str]]) -> Column:

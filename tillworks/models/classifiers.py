@@ -1,7 +1,7 @@
 """Churn classifiers. Every fit returns a ``PipelineModel`` that can be saved, loaded and passed to ``score``."""
 
-import math
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -24,6 +24,15 @@ INTERCEPT = "intercept"
 # Makes a forest report the probability of both classes even if its training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# The default forest is shallow, as churn depends smoothly on a few features and deep trees only add noise.
+TREES, DEPTH, MIN_LEAF = 40, 4, 10
+
+log = logging.getLogger(__name__)
+
+
+class NoTrainingData(ValueError):
+    """A model was to be fitted on an empty table."""
+
 
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str = "churn", ridge: float = 0.0) -> PipelineModel:
     """The maximum-likelihood logistic model with an intercept, unpenalised unless ``ridge`` is given."""
@@ -32,20 +41,29 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str = "churn"
 
 
 def fit_forest(
-    train: DataFrame, features: Sequence[str], label: str = "churn", trees: int = 40, seed: int = 42
+    train: DataFrame,
+    features: Sequence[str],
+    label: str = "churn",
+    trees: int = TREES,
+    depth: int = DEPTH,
+    min_leaf: int = MIN_LEAF,
+    seed: int = 42,
 ) -> PipelineModel:
-    """A random forest whose depth and leaf size grow with the data. The same rows always give the same forest."""
-    rows = train.count()
-    forest = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=min(8, max(3, round(math.log10(rows + 1)) + 1)),
-        minInstancesPerNode=max(1, math.isqrt(rows) // 2),
-        seed=seed,
-    )
-    ordered = in_fixed_order(train.select("household_id", label, *features), "household_id", rows)
+    """A random forest with at least ``min_leaf`` households in a leaf. The same rows always give the same forest."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed)
+    ordered = in_fixed_order(train.select("household_id", label, *features), "household_id", train.count())
     return _fit(forest, _examples(ordered, features, label).withMetadata("label", _TWO_CLASSES), features)
 
 
+def try_fit(fit: Callable[..., PipelineModel], *arguments, **options) -> PipelineModel | None:
+    """The fitted model, or None and a warning if there is nothing to learn from."""
+    try:
+        return fit(*arguments, **options)
+    except NoTrainingData as reason:
+        log.warning("%s; probabilities will be null and no model is saved", reason)
+        return None
+
+
 def in_fixed_order(df: DataFrame, key: str, rows: int, rows_per_task: int = 200_000) -> DataFrame:
     """Lay rows out by their unique key alone. MLlib seeds its draws per partition, so a seed needs this to repeat."""
     return df.repartition(rows // rows_per_task + 1, key).sortWithinPartitions(key)
@@ -53,8 +71,7 @@ def in_fixed_order(df: DataFrame, key: str, rows: int, rows_per_task: int = 200_
 
 def _examples(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     if train.isEmpty():
-        # With nothing to learn from, one featureless example of each class favours neither.
-        train = train.sparkSession.range(2).selectExpr(f"id AS `{label}`", *(f"0D AS `{name}`" for name in features))
+        raise NoTrainingData("There are no training households to fit a model on")
     return train.select(F.col(label).cast("double").alias("label"), *features)
 
 
@@ -62,8 +79,13 @@ def _fit(classifier: Estimator, examples: DataFrame, features: Sequence[str]) ->
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), classifier]).fit(examples)
 
 
-def score(model: PipelineModel, households: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """Add the ``probability`` of class 1, and ``predicted``, which is 1 strictly above the threshold."""
+def score(model: PipelineModel | None, households: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Add the ``probability`` of class 1, and ``predicted``, which is 1 strictly above the threshold.
+
+    Without a model, both are null.
+    """
+    if model is None:
+        return households.selectExpr("*", "double(NULL) AS probability", "int(NULL) AS predicted")
     return (
         model.transform(households)
         .select(*households.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
@@ -71,19 +93,22 @@ def score(model: PipelineModel, households: DataFrame, threshold: float = DECISI
     )
 
 
-def score_all(models: Mapping[str, PipelineModel], households: DataFrame) -> DataFrame:
+def score_all(models: Mapping[str, PipelineModel | None], households: DataFrame) -> DataFrame:
     """The households once per named ``model``, with its scores."""
     return stack_labelled("model", {name: score(model, households) for name, model in models.items()})
 
 
-def coefficients(spark: SparkSession, model: PipelineModel, k: int = 20) -> DataFrame:
+def coefficients(spark: SparkSession, model: PipelineModel | None, k: int = 20) -> DataFrame:
     """A logistic model's intercept and its ``k`` coefficients of largest magnitude, numbered by rising value."""
+    schema = "term string, coefficient double, signed_rank int"
+    if model is None:
+        return local_table(spark, [], schema)
     assembler, logistic = model.stages
     terms = zip(assembler.getInputCols(), logistic.coefficients.toArray().tolist())
     largest = sorted(terms, key=lambda term: (-abs(term[1]), term[0]))[:k]
     rising = sorted(largest, key=lambda term: (term[1], term[0]))
     rows = [(*term, rank) for rank, term in enumerate(rising, 1)] + [(INTERCEPT, logistic.intercept, None)]
-    return local_table(spark, rows, "term string, coefficient double, signed_rank int")
+    return local_table(spark, rows, schema)
 
 
 def logistic_curves(labelled: DataFrame, features: Sequence[str], label: str = "churn", points: int = 100) -> DataFrame:
@@ -95,7 +120,7 @@ def logistic_curves(labelled: DataFrame, features: Sequence[str], label: str = "
         logistic = fit_logistic(labelled, [feature], label).stages[-1]
         return feature, logistic.intercept, float(logistic.coefficients[0])
 
-    fits = in_parallel(spark, *(partial(fit_alone, feature) for feature in features))
+    fits = [] if labelled.isEmpty() else in_parallel(spark, *(partial(fit_alone, feature) for feature in features))
     return (
         long_values(labelled, [], features)
         .groupBy("feature")

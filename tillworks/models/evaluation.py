@@ -1,7 +1,7 @@
 """Exact evaluation of scored households: a table with a 0/1 label and a ``probability``.
 
 Equal scores are merged before anything is sorted, so a model that gives most households the same score is the cheapest
-to evaluate.
+to evaluate. Households without a score are left out.
 """
 
 import sys
@@ -24,7 +24,7 @@ def score_steps(
 ) -> DataFrame:
     """The weight of ``positives`` and ``negatives`` at each distinct score, with running totals from the highest."""
     weight = f"`{weight}`" if weight else "1"
-    steps = scored.groupBy(*by, "probability").agg(
+    steps = scored.dropna(subset="probability").groupBy(*by, "probability").agg(
         F.expr(f"sum(IF(`{label}` = 1, {weight}, 0)) AS positives"),
         F.expr(f"sum(IF(`{label}` = 0, {weight}, 0)) AS negatives"),
         F.lit(1).alias("steps"),

@@ -5,23 +5,20 @@ A forecast must not. Here the model learns from features as of a cutoff and from
 applied to the same features as of the end of the data.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.analytics.churn import CHURN_DAYS
 from tillworks.analytics.lines import latest
 from tillworks.functions.dates import elapsed_days
-from tillworks.functions.labels import INCOME_BANDS
-from tillworks.models.classifiers import DECISION_THRESHOLD, fit_logistic, score
+from tillworks.functions.labels import HOUSEHOLD_SIZES, INCOME_BANDS, band_number
+from tillworks.models.classifiers import DECISION_THRESHOLD, fit_logistic, score, try_fit
 from tillworks.operators.sampling import fit_split
 from tillworks.runtime import materialize
 
-HOUSEHOLD_SIZES = ("1", "2", "3", "4", "5+")
-
 FEATURES = ("recency", "frequency", "recent_frequency", "visit_decline", "income", "household_size")
 
 # Enough shrinkage to keep weak features from adding noise when there are only a few hundred households.
@@ -32,7 +29,7 @@ _RIDGE = 0.02
 class Forecast:
     """The fitted model, and one row per shopper with its backtest and its current risk."""
 
-    model: PipelineModel
+    model: PipelineModel | None
     households: DataFrame
 
 
@@ -44,11 +41,6 @@ def behaviour(
     A visit is a 24-hour span, counted back from the end of the data, in which the household had a line. Looking back
     drops the later visits before any feature is formed. A missing or undocumented answer counts as the middle band.
     """
-
-    def band(answer: str, bands: Sequence[str]) -> Column:
-        position = F.nullifzero(F.array_position(F.lit(list(bands)), F.col(answer)))
-        return F.coalesce(position, F.lit((len(bands) + 1) / 2)).alias(answer)
-
     return (
         lines.withColumn("days_ago", elapsed_days("transaction_timestamp", latest(lines)))
         .select("household_id", "days_ago")
@@ -72,8 +64,8 @@ def behaviour(
             F.log("visit_rate").alias("frequency"),
             F.log1p("recent_visits").alias("recent_frequency"),
             F.expr("(past_visits - recent_visits) / (past_visits + recent_visits + 1) AS visit_decline"),
-            band("income", INCOME_BANDS),
-            band("household_size", HOUSEHOLD_SIZES),
+            band_number("income", INCOME_BANDS).alias("income"),
+            band_number("household_size", HOUSEHOLD_SIZES).alias("household_size"),
         )
     )
 
@@ -91,7 +83,7 @@ def forecast_lapses(
     outcomes = now.selectExpr("household_id", "split", f"int(absence >= {horizon_days:d}) AS lapsed")
     then = materialize(snapshots.where("lookback > 0").join(outcomes, "household_id"))
 
-    model = fit_logistic(then.where("split = 'train'"), FEATURES, "lapsed", _RIDGE)
+    model = try_fit(fit_logistic, then.where("split = 'train'"), FEATURES, "lapsed", _RIDGE)
     backtest = score(model, then).selectExpr("household_id", "lapsed", "probability AS backtest_probability")
     households = (
         score(model, now, threshold)

@@ -16,25 +16,33 @@ def _grocery_pairs(items: DataFrame, support: DataFrame) -> DataFrame:
     return baskets.department_pairs(items, support).withColumnRenamed("affinity_pct", "grocery_affinity_pct")
 
 
-def basket_analysis_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def basket_analysis_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    category_support: float = baskets.RULE_SUPPORT["category"],
+    department_support: float = baskets.RULE_SUPPORT["department"],
+    min_baskets: int = baskets.MIN_BASKETS,
+) -> DataFrame:
     """Give support, confidence and lift of categories and of departments that are bought together.
 
     Writes the rules, the basket breadth, the item support, the frequent products and the product and department pairs.
     """
     (lines, products), output = _inputs(spark, input_dir), Output(spark, output_dir)
+    min_support = {"category": category_support, "department": department_support}
 
     def hierarchy_levels() -> DataFrame:
         items = materialize(baskets.basket_items(lines, products))
         support = materialize(baskets.item_support(items))
         return output.write_all(
-            association_rules=lambda: baskets.association_rules(items, support),
+            association_rules=lambda: baskets.association_rules(items, support, min_support),
             basket_breadth=lambda: baskets.basket_breadth(items),
             item_support=lambda: support.drop("all_baskets"),
             department_pairs=lambda: _grocery_pairs(items, support),
         )["association_rules"]
 
     def single_products() -> DataFrame:
-        frequent = output.write("frequent_products", baskets.frequent_products(lines, products))
+        frequent = output.write("frequent_products", baskets.frequent_products(lines, products, min_baskets))
         return output.write("top_product_pairs", baskets.top_product_pairs(lines, frequent))
 
     return in_parallel(spark, hierarchy_levels, single_products)[0]
@@ -56,15 +64,17 @@ def item_support(spark: SparkSession, input_dir: str) -> DataFrame:
     return baskets.item_support(baskets.basket_items(*_inputs(spark, input_dir))).drop("all_baskets")
 
 
-def frequent_products(spark: SparkSession, input_dir: str) -> DataFrame:
+def frequent_products(spark: SparkSession, input_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
     """Rank the merchandise products that are in at least 100 baskets."""
-    return baskets.frequent_products(*_inputs(spark, input_dir))
+    return baskets.frequent_products(*_inputs(spark, input_dir), min_baskets)
 
 
-def top_product_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_product_pairs(
+    spark: SparkSession, input_dir: str, min_baskets: int = baskets.MIN_BASKETS, min_count: int = baskets.MIN_PAIR_COUNT
+) -> DataFrame:
     """Find which of the 50 most frequent products are bought together, as candidates for bundles."""
     lines, products = _inputs(spark, input_dir)
-    return baskets.top_product_pairs(lines, baskets.product_baskets(lines, products))
+    return baskets.top_product_pairs(lines, baskets.product_baskets(lines, products, min_baskets), min_count=min_count)
 
 
 def department_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,16 +83,18 @@ def department_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return _grocery_pairs(items, materialize(baskets.item_support(items)))
 
 
-def product_association_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+def product_association_rules(
+    spark: SparkSession, input_dir: str, min_baskets: int = baskets.MIN_BASKETS, min_count: int = baskets.MIN_PAIR_COUNT
+) -> DataFrame:
     """Mine pairs across all frequent products, with lift and a test of independence."""
-    return baskets.product_rules(*_inputs(spark, input_dir))
+    return baskets.product_rules(*_inputs(spark, input_dir), min_baskets, min_count)
 
 
-def frequent_category_itemsets(spark: SparkSession, input_dir: str) -> DataFrame:
+def frequent_category_itemsets(spark: SparkSession, input_dir: str, min_support: float = 0.01) -> DataFrame:
     """Find every set of categories, of any size, that at least 1% of multi-category baskets hold."""
-    return baskets.category_itemsets(*_inputs(spark, input_dir))
+    return baskets.category_itemsets(*_inputs(spark, input_dir), min_support)
 
 
-def category_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+def category_sequences(spark: SparkSession, input_dir: str, min_support: float = 0.5) -> DataFrame:
     """Find the sequences of two or three categories that at least half of all households buy in that order."""
-    return baskets.category_sequences(*_inputs(spark, input_dir))
+    return baskets.category_sequences(*_inputs(spark, input_dir), min_support)

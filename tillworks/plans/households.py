@@ -1,8 +1,11 @@
 """Jobs that label, split and describe households."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import churn, features, products, promotions, quality
+from tillworks.analytics.churn import CHURN_DAYS
 from tillworks.operators.distributions import column_histograms, describe_columns
 from tillworks.operators.sampling import fit_split
 from tillworks.runtime import in_parallel, materialize
@@ -10,9 +13,9 @@ from tillworks.sources.catalog import load_tables, read_table, read_tables
 from tillworks.sources.sinks import Output
 
 
-def churn_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+def churn_labels(spark: SparkSession, input_dir: str, threshold_days: int = CHURN_DAYS) -> DataFrame:
     """Label each household as churned if its last purchase lies 21 full days or more before the end of the data."""
-    return churn.with_churn(features.shoppers(read_table(spark, input_dir, "transaction_lines")))
+    return churn.with_churn(features.shoppers(read_table(spark, input_dir, "transaction_lines")), threshold_days)
 
 
 def household_split(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -21,15 +24,17 @@ def household_split(spark: SparkSession, input_dir: str) -> DataFrame:
     return fit_split(households).assign(households)
 
 
-def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
+def class_balance(spark: SparkSession, input_dir: str, threshold_days: int = CHURN_DAYS) -> DataFrame:
     """Count retained and churned households per split and overall, to check that the splits are alike."""
     shoppers = features.shoppers(read_table(spark, input_dir, "transaction_lines"))
-    return churn.class_balance(churn.label_and_split(shoppers))
+    return churn.class_balance(churn.label_and_split(shoppers, threshold_days))
 
 
-def churn_model_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def churn_model_matrix(
+    spark: SparkSession, input_dir: str, threshold_days: int = CHURN_DAYS, as_of: datetime | None = None
+) -> DataFrame:
     """Build the churn model's input: spend, lines and basket value, raw and log-scaled, with label and split."""
-    return churn.model_matrix(read_table(spark, input_dir, "transaction_lines"))
+    return churn.model_matrix(read_table(spark, input_dir, "transaction_lines"), threshold_days, as_of)
 
 
 def demographic_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,7 +42,9 @@ def demographic_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
     return churn.encode_demographics(read_table(spark, input_dir, "demographics"), household_split(spark, input_dir))
 
 
-def churn_data_preparation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_data_preparation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, threshold_days: int = CHURN_DAYS
+) -> DataFrame:
     """Write the cleaned tables of the churn study, partitioned by split, and sum up what each split holds.
 
     Also writes each input's nulls and repeated rows. Rows of households that never shopped go to no split.
@@ -52,7 +59,7 @@ def churn_data_preparation(spark: SparkSession, input_dir: str, output_dir: str
         splits = rule.assign(shoppers.select("household_id"))
         written = in_parallel(
             spark,
-            lambda: output.write("labels", rule.assign(churn.with_churn(shoppers)), "split"),
+            lambda: output.write("labels", rule.assign(churn.with_churn(shoppers, threshold_days)), "split"),
             lambda: output.write("transaction_lines", rule.assign(lines), "split"),
             lambda: output.write("demographics", churn.prepare_demographics(demographics, splits), "split"),
             lambda: output.write("campaigns", campaigns.join(splits, "household_id"), "split"),
@@ -68,9 +75,9 @@ def churn_data_preparation(spark: SparkSession, input_dir: str, output_dir: str
     return summary
 
 
-def household_trends(spark: SparkSession, input_dir: str) -> DataFrame:
+def household_trends(spark: SparkSession, input_dir: str, weeks: int = 4) -> DataFrame:
     """Measure how each household's spend and lines changed between 12 to 8 and 8 to 4 weeks before the end."""
-    return features.household_trends(read_table(spark, input_dir, "transaction_lines"))
+    return features.household_trends(read_table(spark, input_dir, "transaction_lines"), weeks)
 
 
 def household_product_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,9 +110,9 @@ def moving_average_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     return features.moving_average_spend(read_table(spark, input_dir, "transaction_lines"))
 
 
-def churn_signals(spark: SparkSession, input_dir: str) -> DataFrame:
+def churn_signals(spark: SparkSession, input_dir: str, weeks: int = 4) -> DataFrame:
     """Flag households whose visits fell in the last four weeks, with a strong or a weak warning."""
-    return features.churn_signals(read_table(spark, input_dir, "transaction_lines"))
+    return features.churn_signals(read_table(spark, input_dir, "transaction_lines"), weeks)
 
 
 def promotion_reliance(spark: SparkSession, input_dir: str) -> DataFrame:

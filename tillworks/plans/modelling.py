@@ -1,11 +1,17 @@
-"""Jobs that fit, apply and compare models."""
+"""Jobs that fit, apply and compare models.
+
+``threshold_days`` is the silence after which a household has churned, and ``threshold`` the probability above which it
+is flagged. ``miss_cost`` and ``alarm_cost`` price a missed churner and a needless offer. Without training households no
+model is fitted or saved: the job logs a warning, and its probabilities are null.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import churn
-from tillworks.analytics.churn import MODEL_FEATURES
+from tillworks.analytics.churn import CHURN_DAYS, MODEL_FEATURES
 from tillworks.models import classifiers, clustering, evaluation, retention
+from tillworks.models.classifiers import DECISION_THRESHOLD, fit_forest, fit_logistic, try_fit
 from tillworks.operators.tabulation import row_count
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.catalog import read_table, read_tables
@@ -13,32 +19,40 @@ from tillworks.sources.sinks import Output
 
 _SCORES = ("household_id", "split", "churn", "probability", "predicted")
 
-# What a missed churner costs in the model comparison, in units of one needless offer.
-_MISS_COSTS = (1, 5)
+# What a missed churner costs, in units of one needless offer.
+MISS_COST = 5
 
 
-def _examples(spark: SparkSession, input_dir: str) -> DataFrame:
-    labelled = churn.label_and_split(churn.log_features(read_table(spark, input_dir, "transaction_lines")))
+def _examples(spark: SparkSession, input_dir: str, threshold_days: int) -> DataFrame:
+    households = churn.log_features(read_table(spark, input_dir, "transaction_lines"))
+    labelled = churn.label_and_split(households, threshold_days)
     return labelled.select("household_id", "split", "churn", *MODEL_FEATURES)
 
 
-def churn_study(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_study(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    threshold_days: int = CHURN_DAYS,
+    threshold: float = DECISION_THRESHOLD,
+) -> DataFrame:
     """Run the churn study from raw lines to validation metrics. Test households are neither fitted nor scored.
 
     Writes the log-scaled features, the class balance, the coefficients, the validation scores and the metrics.
     """
     output = Output(spark, output_dir)
-    examples = output.write("features", _examples(spark, input_dir))
+    examples = output.write("features", _examples(spark, input_dir, threshold_days))
     train, valid = examples.where("split = 'train'"), examples.where("split = 'valid'")
     model, _ = in_parallel(
         spark,
-        lambda: classifiers.fit_logistic(train, MODEL_FEATURES),
+        lambda: try_fit(fit_logistic, train, MODEL_FEATURES),
         lambda: output.write("class_balance", churn.class_balance(examples)),
     )
-    scores = classifiers.score(model, valid).select(*_SCORES)
+    scores = classifiers.score(model, valid, threshold).select(*_SCORES)
 
     def metrics() -> DataFrame:
-        return evaluation.evaluate(scores).withColumn("train_households", row_count(train)).selectExpr(
+        measured = evaluation.evaluate(scores, threshold=threshold)
+        return measured.withColumn("train_households", row_count(train)).selectExpr(
             "train_households",
             "tn + fp + fn + tp AS valid_households",
             "fn + tp AS valid_churned",
@@ -54,80 +68,113 @@ def churn_study(spark: SparkSession, input_dir: str, output_dir: str | None = No
     )["metrics"]
 
 
-def churn_model_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
+def churn_model_coefficients(spark: SparkSession, input_dir: str, threshold_days: int = CHURN_DAYS) -> DataFrame:
     """Fit the logistic churn model, and show which features raise and which lower the log odds of churn."""
-    train = _examples(spark, input_dir).where("split = 'train'")
-    model = classifiers.fit_logistic(train, MODEL_FEATURES)
+    train = _examples(spark, input_dir, threshold_days).where("split = 'train'")
+    model = try_fit(fit_logistic, train, MODEL_FEATURES)
     return classifiers.coefficients(spark, model).withColumn("train_households", row_count(train))
 
 
 def churn_risk_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold_days: int = CHURN_DAYS,
+    threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Write every household's churn probability under the logistic model, and flag those above the threshold.
 
     The model is fitted and saved as ``model``, unless ``model_dir`` names a saved one to use instead.
     """
-    output, examples = Output(spark, output_dir), _examples(spark, input_dir)
+    output, examples = Output(spark, output_dir), _examples(spark, input_dir, threshold_days)
     if model_dir:
         model = PipelineModel.load(str(model_dir))
     else:
-        model = classifiers.fit_logistic(examples.where("split = 'train'"), MODEL_FEATURES)
+        model = try_fit(fit_logistic, examples.where("split = 'train'"), MODEL_FEATURES)
         output.save_model("model", model)
-    return output.write("scores", classifiers.score(model, examples).select(*_SCORES))
-
-
-def churn_forest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    return output.write("scores", classifiers.score(model, examples, threshold).select(*_SCORES))
+
+
+def churn_forest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    threshold_days: int = CHURN_DAYS,
+    threshold: float = DECISION_THRESHOLD,
+    trees: int = classifiers.TREES,
+    depth: int = classifiers.DEPTH,
+    min_leaf: int = classifiers.MIN_LEAF,
+) -> DataFrame:
     """Write every household's churn probability under a random forest, the model and its validation metrics."""
-    output, examples = Output(spark, output_dir), _examples(spark, input_dir)
-    model = classifiers.fit_forest(examples.where("split = 'train'"), MODEL_FEATURES)
+    output, examples = Output(spark, output_dir), _examples(spark, input_dir, threshold_days)
+    model = try_fit(fit_forest, examples.where("split = 'train'"), MODEL_FEATURES, "churn", trees, depth, min_leaf)
 
     def score_and_validate() -> DataFrame:
-        scores = output.write("scores", classifiers.score(model, examples).select(*_SCORES))
-        metrics = evaluation.evaluate(scores.where("split = 'valid'"))
+        scores = output.write("scores", classifiers.score(model, examples, threshold).select(*_SCORES))
+        metrics = evaluation.evaluate(scores.where("split = 'valid'"), threshold=threshold)
         output.write("validation_metrics", evaluation.with_decision_loss(metrics))
         return scores
 
     return in_parallel(spark, score_and_validate, lambda: output.save_model("model", model))[0]
 
 
-def churn_model_comparison(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_model_comparison(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    threshold_days: int = CHURN_DAYS,
+    threshold: float = DECISION_THRESHOLD,
+    miss_cost: float = MISS_COST,
+    alarm_cost: float = 1,
+) -> DataFrame:
     """Compare the logistic model and the forest on validation households. Writes the metrics and both ROC curves."""
-    examples = materialize(_examples(spark, input_dir))
+    examples = materialize(_examples(spark, input_dir, threshold_days))
     train = examples.where("split = 'train'")
     logistic, forest = in_parallel(
         spark,
-        lambda: classifiers.fit_logistic(train, MODEL_FEATURES),
-        lambda: classifiers.fit_forest(train, MODEL_FEATURES),
+        lambda: try_fit(fit_logistic, train, MODEL_FEATURES),
+        lambda: try_fit(fit_forest, train, MODEL_FEATURES),
     )
     scores = classifiers.score_all({"logistic": logistic, "forest": forest}, examples.where("split = 'valid'"))
+    measured = evaluation.evaluate(scores, ["model"], threshold=threshold)
     return Output(spark, output_dir).write_all(
-        metrics=lambda: evaluation.with_decision_loss(evaluation.evaluate(scores, ["model"]), _MISS_COSTS),
+        metrics=lambda: evaluation.with_decision_loss(measured, sorted({1, miss_cost}), alarm_cost),
         roc_curves=lambda: evaluation.roc_curves(scores, ["model"]),
     )["metrics"]
 
 
-def decision_threshold_choice(spark: SparkSession, input_dir: str) -> DataFrame:
+def decision_threshold_choice(
+    spark: SparkSession, input_dir: str, threshold_days: int = CHURN_DAYS, alarm_cost: float = 1
+) -> DataFrame:
     """Find the logistic model's best threshold on validation households, for a miss that costs 1 to 10 offers."""
-    examples = _examples(spark, input_dir)
-    model = classifiers.fit_logistic(examples.where("split = 'train'"), MODEL_FEATURES)
-    return evaluation.best_thresholds(classifiers.score(model, examples.where("split = 'valid'")), range(1, 11))
-
-
-def retention_offer_targets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    examples = _examples(spark, input_dir, threshold_days)
+    model = try_fit(fit_logistic, examples.where("split = 'train'"), MODEL_FEATURES)
+    scores = classifiers.score(model, examples.where("split = 'valid'"))
+    return evaluation.best_thresholds(scores, range(1, 11), alarm_cost)
+
+
+def retention_offer_targets(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    threshold_days: int = CHURN_DAYS,
+    threshold: float = DECISION_THRESHOLD,
+) -> DataFrame:
     """Predict from past behaviour who will not shop in the next three weeks.
 
     Writes the forecast, the model, its backtest on held-out households and the list of households to send an offer.
     """
     output = Output(spark, output_dir)
-    forecast = retention.forecast_lapses(*read_tables(spark, input_dir, "transaction_lines", "demographics"))
+    lines, demographics = read_tables(spark, input_dir, "transaction_lines", "demographics")
+    forecast = retention.forecast_lapses(lines, demographics, threshold_days, threshold)
     households = output.write("forecast", forecast.households)
     held_out = households.where("split != 'train' AND lapsed IS NOT NULL")
     backtest = held_out.selectExpr("lapsed", "backtest_probability AS probability")
     in_parallel(
         spark,
         lambda: output.save_model("model", forecast.model),
-        lambda: output.write("backtest_metrics", evaluation.evaluate(backtest, label="lapsed")),
+        lambda: output.write("backtest_metrics", evaluation.evaluate(backtest, label="lapsed", threshold=threshold)),
         lambda: output.write("offers", households.where("offer").select("household_id", "probability")),
     )
     return households

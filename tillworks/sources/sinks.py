@@ -33,9 +33,9 @@ class Output:
 
         return dict(zip(builders, in_parallel(self.spark, *map(step, builders))))
 
-    def save_model(self, name: str, model: PipelineModel) -> str:
-        """Save a fitted model and return the path that ``PipelineModel.load`` takes."""
-        path = f"{self.folder}/{name}"
-        model.write().overwrite().save(path)
-        log.info("Saved %s", path)
-        return path
+    def save_model(self, name: str, model: PipelineModel | None) -> None:
+        """Save a model where ``PipelineModel.load`` finds it under that name, if one could be fitted."""
+        if model is not None:
+            path = f"{self.folder}/{name}"
+            model.write().overwrite().save(path)
+            log.info("Saved %s", path)
