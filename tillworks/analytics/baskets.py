@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.analytics.lines import merchandise
+from tillworks.functions.dates import day_name, day_of_week, month_abbreviation, time_of_day
 from tillworks.functions.numbers import cents, exact_product, percent
 from tillworks.operators.grouping import sums_and_distinct
 from tillworks.operators.itemsets import co_occurrences, frequent_itemsets, pair_counts
@@ -220,3 +221,35 @@ def category_sequences(
         .where("size(items) >= 2")
         .selectExpr("items AS categories", "size(items) AS sequence_length", "owners AS households", "support")
     )
+
+
+def category_time_patterns(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's share of the baskets in every month, weekday and part of the day, against its usual share.
+
+    A basket is timed by its first line of categorised merchandise. ``peak`` marks a category's best slots.
+    """
+    slots = {
+        "month": month_abbreviation("time"),
+        "weekday": day_name(day_of_week("time")),
+        "time_of_day": time_of_day(F.hour("time")),
+    }
+    in_slot, of_category = Window.partitionBy("dimension", "slot"), Window.partitionBy("dimension", "product_category")
+    all_baskets = F.expr("sum(IF(product_category IS NULL, baskets, 0)) OVER (PARTITION BY dimension)")
+    return (
+        merchandise(lines, products)
+        .where("product_category IS NOT NULL")
+        .groupBy("basket_id")
+        .agg(F.min("transaction_timestamp").alias("time"), F.collect_set("product_category").alias("items"))
+        # The null that is added to every basket counts the baskets themselves in the same pass.
+        .withColumns({**slots, "product_category": F.expr("explode(concat(items, array(NULL)))")})
+        .groupBy(*slots, "product_category")
+        .count()
+        .unpivot(["product_category", "count"], list(slots), "dimension", "slot")
+        .groupBy("dimension", "slot", "product_category")
+        .agg(F.sum("count").alias("baskets"))
+        .withColumn("slot_baskets", F.max("baskets").over(in_slot))
+        .withColumn("support", F.expr("baskets / slot_baskets"))
+        .withColumn("time_index", F.col("support") * all_baskets / F.sum("baskets").over(of_category))
+        .withColumn("peak", F.col("support") == F.max("support").over(of_category))
+        .where("product_category IS NOT NULL")
+    )

@@ -8,13 +8,14 @@ whose purpose is that join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.analytics.lines import with_attributes
-from tillworks.functions.numbers import percent, rounded_percent
+from tillworks.analytics.lines import sales_cents, with_attributes
+from tillworks.functions.labels import money_label, product_label
+from tillworks.functions.numbers import dollars, percent, rounded_percent
 from tillworks.operators.distributions import describe, frequencies
 from tillworks.operators.joins import many_to_many_join
 from tillworks.operators.ordering import global_rank, rank_within, top_k
 from tillworks.operators.sampling import number_copies
-from tillworks.operators.tabulation import fill_on_spine, level_table
+from tillworks.operators.tabulation import fill_on_spine, level_table, stack_labelled
 from tillworks.runtime import lookup_side, materialize
 from tillworks.sources.schemas import DEMOGRAPHIC_ANSWERS, PRODUCT_ATTRIBUTES
 
@@ -24,6 +25,9 @@ SUCCESS_TIERS = {"High": 100, "Good": 75, "Average": 25, "Under": 0}
 # How many products of a tier the list of opportunities names.
 OPPORTUNITIES = {"Under": 10, "Average": 10, "High": 5}
 
+# The lists of coupons to rework: the range of success that each takes, and the one to fall back on if that is empty.
+REWORK_LISTS = {"improvement": ((0, 25), (0, 50)), "strategic": ((25, 75), (50, 100))}
+
 
 def _redemptions_per_coupon(redemptions: DataFrame) -> DataFrame:
     return redemptions.groupBy("coupon_upc").agg(F.count("*").alias("redemptions"))
@@ -106,6 +110,31 @@ def opportunities_between(success: DataFrame, from_pct: float, below_pct: float,
     return top_k(in_range, k, [F.desc("coupons_offered"), "product_id"])
 
 
+def rework_lists(success: DataFrame, products: DataFrame, lines: DataFrame, k: int = 8) -> DataFrame:
+    """The first ``k`` products of each of the ``REWORK_LISTS``, from a stored ``product_success``, with their sales."""
+
+    def leading(usual: tuple[float, float], wider: tuple[float, float]) -> DataFrame:
+        fallback = opportunities_between(success, *usual, k).isEmpty()
+        listed = opportunities_between(success, *(wider if fallback else usual), k)
+        return listed.withColumn("fallback", F.lit(fallback))
+
+    lists = materialize(stack_labelled("list_name", {name: leading(*ranges) for name, ranges in REWORK_LISTS.items()}))
+    sold = lines.join(F.broadcast(lists), "product_id", "left_semi").groupBy("product_id").agg(sales_cents())
+    described = with_attributes(lists, products, "product_category", "product_type", "brand")
+    return fill_on_spine(described, sold, ["product_id"], ["cents"]).select(
+        "list_name",
+        F.col("rank").alias("list_rank"),
+        "product_id",
+        "fallback",
+        "coupons_offered",
+        "coupons_redeemed",
+        "success_pct",
+        product_label().alias("product_label"),
+        dollars("cents").alias("sales"),
+        money_label(dollars("cents"), 0).alias("sales_label"),
+    )
+
+
 def department_success(success: DataFrame, products: DataFrame) -> DataFrame:
     """``product_success`` per department: the mean and median rate, and the pooled rate by which departments rank."""
     counts = frequencies(

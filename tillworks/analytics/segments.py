@@ -9,9 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.analytics.baskets import association_rules, item_support
 from tillworks.analytics.coupons import coupon_offers
 from tillworks.analytics.lines import merchandise, sales_cents
-from tillworks.functions.labels import NO_KIDS, UNKNOWN, WITH_KIDS, age_segment, income_segment, kids_segment
+from tillworks.functions.labels import (
+    AGE_SEGMENTS,
+    INCOME_SEGMENTS,
+    NO_KIDS,
+    UNKNOWN,
+    WITH_KIDS,
+    age_segment,
+    income_segment,
+    kids_segment,
+)
 from tillworks.functions.numbers import dollars, exact_product, percent
 from tillworks.operators.distributions import describe_columns
 from tillworks.operators.joins import key_counts
@@ -242,6 +252,29 @@ def popular_items(
     )
 
 
+def basket_rules(lines: DataFrame, products: DataFrame, demographics: DataFrame, min_support: float) -> DataFrame:
+    """The ``association_rules`` of categories within each segment, from the lines of its own households alone."""
+    held = (
+        merchandise(lines, products)
+        .groupBy("household_id", "basket_id")
+        .agg(F.collect_set("product_category").alias("items"))
+        .join(household_segments(demographics), "household_id")
+        .withColumn("item", F.explode("items"))
+    )
+    # No two dimensions have a segment of the same name, so each segment can be mined as a level of its own.
+    baskets = materialize(
+        _by_segment(held, DIMENSIONS, "basket_id", "item")
+        .groupBy("dimension", F.col("segment").alias("item_level"), "basket_id")
+        .agg(F.collect_set("item").alias("items"))
+        .where("size(items) >= 2")
+    )
+    sizes = materialize(baskets.groupBy("dimension", "item_level").agg(F.count("*").alias("segment_baskets")))
+    least = dict.fromkeys([*INCOME_SEGMENTS, *AGE_SEGMENTS, WITH_KIDS, NO_KIDS], min_support)
+    rules = association_rules(baskets, materialize(item_support(baskets)), least).join(F.broadcast(sizes), "item_level")
+    measures = ("baskets", "segment_baskets", "support", "confidence", "lift", "lift_rank")
+    return rules.selectExpr("dimension", "item_level AS segment", "antecedent", "consequent", *measures)
+
+
 def _sums() -> list[Column]:
     return [F.sum("cents").alias("cents"), F.sum("quantity").alias("quantity")]
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import baskets
+from tillworks.analytics import baskets, personalisation
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.catalog import read_table, read_tables
 from tillworks.sources.sinks import Output
@@ -98,3 +98,18 @@ def frequent_category_itemsets(spark: SparkSession, input_dir: str, min_support:
 def category_sequences(spark: SparkSession, input_dir: str, min_support: float = 0.5) -> DataFrame:
     """Find the sequences of two or three categories that at least half of all households buy in that order."""
     return baskets.category_sequences(*_inputs(spark, input_dir), min_support)
+
+
+def category_time_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show in which months, on which weekdays and at what times each category is bought more or less than usual."""
+    return baskets.category_time_patterns(*_inputs(spark, input_dir))
+
+
+def product_recommendations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_confidence: float = 0.05, length: int = 10
+) -> DataFrame:
+    """Write for each household the products that it has not bought yet and that others buy with its purchases."""
+    lines, products = _inputs(spark, input_dir)
+    pairs = baskets.product_rules(lines, products)
+    recommended = personalisation.recommend_products(lines, pairs, min_confidence, length)
+    return Output(spark, output_dir).write("recommendations", recommended)

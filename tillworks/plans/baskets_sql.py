@@ -143,3 +143,41 @@ followed AS (
 SELECT categories, len(categories)::INT AS sequence_length, count(*) AS households,
        count(*) / (SELECT n FROM total) AS support
 FROM followed GROUP BY categories HAVING 2 * count(*) >= (SELECT n FROM total)"""
+
+CATEGORY_TIME_PATTERNS = f"""
+WITH {MERCHANDISE},
+held AS (
+    SELECT DISTINCT basket_id, product_category, min(ts) OVER (PARTITION BY basket_id) AS t
+    FROM merchandise WHERE product_category IS NOT NULL
+),
+slotted AS (
+    SELECT *, unnest(['month', 'weekday', 'time_of_day']) AS dimension,
+           unnest([strftime(t, '%b'), dayname(t),
+                   CASE WHEN hour(t) NOT BETWEEN 6 AND 20 THEN 'Night/Early (21-6)'
+                        WHEN hour(t) < 12 THEN 'Morning (6-12)'
+                        WHEN hour(t) < 17 THEN 'Afternoon (12-17)' ELSE 'Evening (17-21)' END]) AS slot
+    FROM held
+),
+slots AS (SELECT dimension, slot, count(DISTINCT basket_id) AS slot_baskets FROM slotted GROUP BY ALL),
+usual AS (SELECT product_category, count(*) / (SELECT count(DISTINCT basket_id) FROM held) AS base FROM held GROUP BY 1)
+SELECT dimension, slot, product_category, baskets, slot_baskets, baskets / slot_baskets AS support,
+       support / base AS time_index, support = max(support) OVER (PARTITION BY dimension, product_category) AS peak
+FROM (SELECT dimension, slot, product_category, count(*) AS baskets FROM slotted GROUP BY ALL)
+     JOIN slots USING (dimension, slot) JOIN usual USING (product_category)"""
+
+PRODUCT_RECOMMENDATIONS = f"""
+WITH rules AS (
+    SELECT unnest([product_1, product_2]) AS because_of, unnest([product_2, product_1]) AS product_id,
+           unnest([confidence_1_to_2, confidence_2_to_1]) AS confidence, lift
+    FROM ({PRODUCT_ASSOCIATION_RULES})
+),
+best AS (
+    SELECT * FROM (SELECT DISTINCT household_id, product_id AS because_of FROM transaction_lines)
+         JOIN rules USING (because_of) ANTI JOIN transaction_lines USING (household_id, product_id)
+    WHERE confidence >= 0.05 AND lift > 1
+    QUALIFY row_number() OVER (PARTITION BY household_id, product_id ORDER BY confidence DESC, because_of) = 1
+)
+SELECT household_id, product_id,
+       row_number() OVER (PARTITION BY household_id ORDER BY confidence DESC, product_id)::INT AS recommendation_rank,
+       because_of, confidence, lift
+FROM best QUALIFY recommendation_rank <= 10"""

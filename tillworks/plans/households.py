@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import churn, features, products, promotions, quality
+from tillworks.analytics import churn, features, products, promotions, quality, snapshots
 from tillworks.analytics.churn import CHURN_DAYS
 from tillworks.operators.distributions import column_histograms, describe_columns
 from tillworks.operators.sampling import fit_split
@@ -37,6 +37,11 @@ def churn_model_matrix(
     return churn.model_matrix(read_table(spark, input_dir, "transaction_lines"), threshold_days, as_of)
 
 
+def point_in_time_features(spark: SparkSession, input_dir: str, threshold_days: int = CHURN_DAYS) -> DataFrame:
+    """Build the leak-free training table: what was known of each household at a cutoff, and whether it then left."""
+    return snapshots.point_in_time_features(load_tables(spark, input_dir, snapshots.SNAPSHOT_TABLES), threshold_days)
+
+
 def demographic_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number the levels of each demographic answer for models, merging those that are rare in training."""
     return churn.encode_demographics(read_table(spark, input_dir, "demographics"), household_split(spark, input_dir))

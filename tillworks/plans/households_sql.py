@@ -165,3 +165,38 @@ SELECT household_id, category AS top_category, IF(total > 0, amount / total, NUL
        past_spend, IF(past_spend > 0, (past_spend - recent_spend) / past_spend, NULL) AS spend_drop
 FROM spend WHERE category IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY amount DESC, category) = 1"""
+
+POINT_IN_TIME_FEATURES = f"""
+WITH {LINES},
+cut AS (SELECT max(ts) - INTERVAL 21 DAY AS c FROM lines),
+known AS (
+    SELECT *, (epoch_us(c) - epoch_us(ts)) // 86400000000 AS ago
+    FROM lines LEFT JOIN products USING (product_id)
+         LEFT JOIN (SELECT DISTINCT product_id, store_id, week, 1 AS placed FROM promotions)
+         USING (product_id, store_id, week), cut
+    WHERE ts <= c
+),
+purchases AS (
+    SELECT household_id, min(ago)::INT AS recency_days, count(DISTINCT basket_id) AS baskets,
+           sum(sales)::DOUBLE AS spend, count(DISTINCT basket_id) FILTER (ago < 28) AS recent_baskets,
+           sum(IF(ago < 28, sales, 0))::DOUBLE AS recent_spend,
+           count(DISTINCT basket_id) FILTER (ago // 28 = 1) AS past_baskets,
+           sum(IF(ago // 28 = 1, sales, 0))::DOUBLE AS past_spend, count(DISTINCT product_category) AS categories,
+           coalesce(max(on_category) FILTER (product_category IS NOT NULL), 0)::DOUBLE AS top_category_spend,
+           count(placed) / count(*) AS promoted_share
+    FROM (SELECT *, sum(sales) OVER (PARTITION BY household_id, product_category) AS on_category FROM known)
+    GROUP BY household_id
+),
+sent AS (
+    SELECT household_id, count(DISTINCT campaign_id) AS sent
+    FROM campaigns JOIN campaign_descriptions USING (campaign_id), cut WHERE start_date < c::DATE GROUP BY ALL
+),
+redeemed AS (
+    SELECT household_id, count(*) AS used, min(c::DATE - redemption_date)::INT AS days_since_redemption
+    FROM coupon_redemptions, cut WHERE redemption_date < c::DATE GROUP BY ALL
+)
+SELECT purchases.*, coalesce(sent, 0) AS campaigns, coalesce(used, 0) AS redemptions, days_since_redemption,
+       age, income, household_size,
+       (household_id NOT IN (SELECT household_id FROM lines, cut WHERE ts > c))::INT AS churn
+FROM purchases LEFT JOIN sent USING (household_id) LEFT JOIN redeemed USING (household_id)
+     LEFT JOIN demographics USING (household_id)"""

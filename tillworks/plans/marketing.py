@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import campaigns, coupons, promotions
+from tillworks.analytics import attribution, campaigns, coupons, personalisation, promotions
 from tillworks.operators.distributions import column_histograms, describe_columns
 from tillworks.operators.ordering import leading_rows
 from tillworks.runtime import in_parallel, materialize
@@ -62,6 +62,35 @@ def product_coupon_success(spark: SparkSession, input_dir: str, output_dir: str
     return tiered
 
 
+def coupon_opportunities(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the products whose coupons most need rework, from a wider range of success where the usual one is empty."""
+    offered, redeemed, products, lines = read_tables(spark, input_dir, *_COUPON_TABLES, "products", "transaction_lines")
+    return coupons.rework_lists(materialize(coupons.product_success(offered, redeemed)), products, lines)
+
+
+def coupon_sales_attribution(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace redemptions to the purchases that they could have been used on, counting no sale twice.
+
+    Writes the traced redemptions, their totals per coupon and per campaign, and a quarantine of those left unmatched.
+    """
+    offered, redeemed, lines = read_tables(spark, input_dir, *_COUPON_TABLES, "transaction_lines")
+    output = Output(spark, output_dir)
+    traced = output.write("traced_redemptions", attribution.trace_redemptions(redeemed, offered, lines))
+    output.write_all(
+        sales_by_coupon=lambda: attribution.attributed_totals(traced, "coupon_upc"),
+        sales_by_campaign=lambda: attribution.attributed_totals(traced, "campaign_id"),
+        quarantine=lambda: attribution.untraced(redeemed, traced),
+    )
+    return traced
+
+
+def personal_coupon_selection(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each Type A campaign's mailing: the 16 coupons per recipient that best match its earlier purchases."""
+    tables = read_tables(spark, input_dir, "transaction_lines", "campaigns", "campaign_descriptions", "coupons")
+    mailings = personalisation.select_coupons(*tables)
+    return Output(spark, output_dir).write("mailings", mailings, "campaign_id").select(*mailings.columns)
+
+
 def product_coupon_drilldown(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for every couponed product its coupons, their redemptions and the households behind them."""
     return coupons.product_drilldown(*read_tables(spark, input_dir, *_COUPON_TABLES))

@@ -197,3 +197,62 @@ totals AS (
 )
 SELECT *, IF(other_sales > 0, (promoted_sales / promoted_cells) / (other_sales / other_cells), NULL) AS lift
 FROM totals"""
+
+COUPON_OPPORTUNITIES = f"""
+WITH {_SUCCESS}, {LINES},
+ranges (list_name, fallback, low, high) AS (
+    VALUES ('improvement', false, 0, 25), ('improvement', true, 0, 50),
+           ('strategic', false, 25, 75), ('strategic', true, 50, 100)
+),
+listed AS (
+    SELECT *, row_number() OVER (PARTITION BY list_name, fallback ORDER BY coupons_offered DESC, product_id) AS place
+    FROM ranges JOIN success ON success_pct >= low AND success_pct < high
+    QUALIFY place <= 8 AND fallback = min(fallback) OVER (PARTITION BY list_name)
+)
+SELECT list_name, place::INT AS list_rank, product_id, fallback, coupons_offered, coupons_redeemed, success_pct,
+       printf('%s: %s (%s)', coalesce(product_category, 'Unknown'), coalesce(product_type, 'Unknown'),
+              coalesce(brand, 'Unknown')) AS product_label,
+       coalesce(sold, 0)::DOUBLE AS sales, printf('$%,d', round_even(sales, 0)::BIGINT) AS sales_label
+FROM listed LEFT JOIN products USING (product_id)
+     LEFT JOIN (SELECT product_id, sum(sales) AS sold FROM lines GROUP BY ALL) USING (product_id)"""
+
+COUPON_SALES_ATTRIBUTION = f"""
+WITH {LINES},
+dated AS (SELECT *, count(*) AS redemptions FROM coupon_redemptions WHERE redemption_date IS NOT NULL GROUP BY ALL),
+numbered AS (SELECT row_number() OVER () AS line, household_id, day AS redemption_date, product_id, sales FROM lines),
+shares AS (
+    SELECT *, sales / count(*) OVER (PARTITION BY line) AS part
+    FROM dated JOIN numbered USING (household_id, redemption_date)
+         SEMI JOIN coupons USING (coupon_upc, campaign_id, product_id)
+    WHERE sales > 0
+),
+matches AS (
+    SELECT household_id, coupon_upc, campaign_id, redemption_date, count(*) AS n, sum(part) AS total
+    FROM shares GROUP BY ALL
+)
+SELECT dated.*,
+       CASE WHEN (coupon_upc, campaign_id) NOT IN (SELECT (coupon_upc, campaign_id) FROM coupons) THEN 'unknown_coupon'
+            WHEN (household_id, redemption_date) NOT IN (SELECT (household_id, day) FROM lines) THEN 'no_visit'
+            WHEN n IS NULL THEN 'no_product' ELSE 'matched' END AS status,
+       coalesce(n, 0) AS matched_lines, coalesce(total, 0) AS attributed_sales
+FROM dated NATURAL LEFT JOIN matches"""
+
+PERSONAL_COUPON_SELECTION = f"""
+WITH {LINES},
+covered AS (
+    SELECT DISTINCT * FROM coupons JOIN campaign_descriptions USING (campaign_id)
+    WHERE campaign_type = 'Type A' AND start_date IS NOT NULL
+),
+spent AS (
+    SELECT campaign_id, coupon_upc, household_id, sum(sales) AS amount
+    FROM covered c LEFT JOIN lines l ON c.product_id = l.product_id AND sales > 0 AND day < start_date GROUP BY ALL
+),
+offers AS (SELECT campaign_id, coupon_upc, count(household_id) AS prior_buyers FROM spent GROUP BY ALL)
+SELECT campaign_id, household_id, coupon_upc,
+       row_number() OVER (
+           PARTITION BY campaign_id, household_id ORDER BY amount DESC NULLS LAST, prior_buyers DESC, coupon_upc
+       )::INT AS coupon_rank,
+       coalesce(amount, 0)::DOUBLE AS prior_spend, prior_buyers
+FROM (SELECT DISTINCT * FROM campaigns) JOIN offers USING (campaign_id)
+     LEFT JOIN spent USING (campaign_id, coupon_upc, household_id)
+QUALIFY coupon_rank <= 16"""

@@ -5,14 +5,18 @@ is flagged. ``miss_cost`` and ``alarm_cost`` price a missed churner and a needle
 model is fitted or saved: the job logs a warning, and its probabilities are null.
 """
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.analytics import churn
 from tillworks.analytics.churn import CHURN_DAYS, MODEL_FEATURES
-from tillworks.models import classifiers, clustering, evaluation, retention
+from tillworks.models import classifiers, clustering, evaluation, retention, selection
 from tillworks.models.classifiers import DECISION_THRESHOLD, fit_forest, fit_logistic, try_fit
-from tillworks.operators.tabulation import row_count
+from tillworks.operators.tabulation import local_table, row_count, stack
+from tillworks.plans.households import household_split, point_in_time_features
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.catalog import read_table, read_tables
 from tillworks.sources.sinks import Output
@@ -154,6 +158,46 @@ def decision_threshold_choice(
     return evaluation.best_thresholds(scores, range(1, 11), alarm_cost)
 
 
+def churn_forecast_study(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    threshold_days: int = CHURN_DAYS,
+    miss_cost: float = MISS_COST,
+    alarm_cost: float = 1,
+) -> DataFrame:
+    """Learn churn from all features as of a cutoff, choose model and threshold on validation, and report once on test.
+
+    Writes the features, both models' validation metrics, the scores, and the chosen model with its ``decision`` and its
+    test metrics. The saved model takes features as ``selection.encode`` gives them.
+    """
+    output = Output(spark, output_dir)
+    snapshot = point_in_time_features(spark, input_dir, threshold_days)
+    labelled = output.write("features", snapshot.join(household_split(spark, input_dir), "household_id"))
+    models = selection.fit_rivals(selection.encode(labelled.where("split = 'train'")))
+    probabilities = [f"{name}_probability" for name in models]
+    scored = selection.with_probabilities(selection.encode(labelled), models)
+    scored = materialize(scored.select("household_id", "split", "churn", *probabilities))
+    decisions = selection.best_decisions(selection.by_model(scored.where("split = 'valid'")), miss_cost, alarm_cost)
+    chosen = decisions[0]
+
+    def metrics(split: str, decision: selection.Decision) -> DataFrame:
+        rows = selection.by_model(scored).where((F.col("split") == split) & (F.col("model") == decision.model))
+        measured = evaluation.evaluate(rows, ["model"], threshold=decision.threshold)
+        at_threshold = measured.withColumn("threshold", F.lit(decision.threshold))
+        return evaluation.with_decision_loss(at_threshold, [miss_cost], alarm_cost)
+
+    predicted = (F.col(f"{chosen.model}_probability") > chosen.threshold).cast("int")
+    verdicts = {"model": F.lit(chosen.model), "threshold": F.lit(chosen.threshold), "predicted": predicted}
+    output.save_model("model", models[chosen.model])
+    return output.write_all(
+        decision=lambda: local_table(spark, [chosen], "model string, threshold double, decision_loss double"),
+        validation_metrics=lambda: stack(*map(partial(metrics, "valid"), decisions)),
+        test_metrics=lambda: metrics("test", chosen),
+        scores=lambda: scored.withColumns(verdicts),
+    )["scores"]
+
+
 def retention_offer_targets(
     spark: SparkSession,
     input_dir: str,

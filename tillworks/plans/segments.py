@@ -107,3 +107,8 @@ def coupon_response_by_segment(spark: SparkSession, input_dir: str) -> DataFrame
     """Show which segments redeem the coupons that they are sent, to choose whom the next campaign goes to."""
     tables = read_tables(spark, input_dir, "demographics", "campaigns", "coupons", "coupon_redemptions")
     return segments.coupon_response(*tables)
+
+
+def basket_rules_by_segment(spark: SparkSession, input_dir: str, min_support: float = 0.05) -> DataFrame:
+    """Find the categories that are bought together within each income, age and family segment, to tailor bundles."""
+    return segments.basket_rules(*_inputs(spark, input_dir), min_support)

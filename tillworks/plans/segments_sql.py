@@ -126,3 +126,23 @@ sent AS (
 SELECT dimension, segment, count(*) AS recipients, count(*) FILTER (redemptions > 0) AS redeemers,
        100 * redeemers / recipients AS response_pct, sum(redemptions) / sum(offers) AS redemptions_per_offer
 FROM sent JOIN memberships USING (household_id) WHERE segment IS NOT NULL GROUP BY dimension, segment"""
+
+BASKET_RULES_BY_SEGMENT = f"""
+WITH {_BOUGHT},
+held AS (
+    SELECT dimension, segment, basket_id, product_category AS item FROM bought WHERE item IS NOT NULL
+    GROUP BY 1, 2, 3, 4 QUALIFY count(*) OVER (PARTITION BY segment, basket_id) >= 2
+),
+frequent AS (
+    SELECT *, count(*) OVER (PARTITION BY segment, item) AS own,
+           count(DISTINCT basket_id) OVER (PARTITION BY segment) AS n
+    FROM held QUALIFY 20 * own >= n
+),
+rules AS (
+    SELECT dimension, segment, a.item AS antecedent, b.item AS consequent, count(*) AS baskets, n AS segment_baskets,
+           baskets / n AS support, baskets / a.own AS confidence, baskets * n / (a.own * b.own) AS lift
+    FROM frequent a JOIN frequent b USING (dimension, segment, basket_id, n) WHERE a.item <> b.item
+    GROUP BY dimension, segment, a.item, b.item, n, a.own, b.own
+)
+SELECT *, row_number() OVER (PARTITION BY segment ORDER BY lift DESC, antecedent, consequent)::INT AS lift_rank
+FROM rules"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import traffic, trips
+from tillworks.analytics import stores, traffic, trips
 from tillworks.runtime import in_parallel, materialize
 from tillworks.sources.catalog import read_table, read_tables
 from tillworks.sources.sinks import Output
@@ -117,3 +117,11 @@ def basket_profile_by_time(spark: SparkSession, input_dir: str) -> DataFrame:
 def store_traffic_peaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each store's five busiest hours of the week, since shifts are planned store by store."""
     return traffic.store_peaks(read_table(spark, input_dir, "transaction_lines"))
+
+
+def store_performance_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the stores' sales, baskets and households per ISO week. Writes that table and each store's totals."""
+    visits = materialize(stores.store_visits(read_table(spark, input_dir, "transaction_lines")))
+    return Output(spark, output_dir).write_all(
+        store_weeks=lambda: stores.weekly_performance(visits), store_totals=lambda: stores.overall_performance(visits)
+    )["store_weeks"]

@@ -127,3 +127,18 @@ slots AS (
 SELECT *, 100 * trips / sum(trips) OVER (PARTITION BY store_id) AS pct,
        row_number() OVER (PARTITION BY store_id ORDER BY trips DESC, day_of_week, hour_of_day)::INT AS busy_rank
 FROM slots QUALIFY busy_rank <= 5"""
+
+STORE_PERFORMANCE_REPORT = f"""
+WITH {LINES},
+weeks AS (
+    SELECT store_id, date_trunc('week', day)::DATE AS monday, sum(sales) AS amount,
+           count(DISTINCT basket_id) AS baskets, count(DISTINCT household_id) AS households
+    FROM lines GROUP BY ALL
+)
+SELECT store_id, isoyear(monday)::INT AS iso_year, weekofyear(monday)::INT AS iso_week, amount::DOUBLE AS sales,
+       baskets, households, sales / baskets AS avg_basket_value,
+       sales / nullif(greatest(sum(amount) OVER (PARTITION BY monday), 0), 0) AS chain_share,
+       row_number() OVER (PARTITION BY monday ORDER BY amount DESC, store_id)::INT AS sales_rank,
+       (amount - previous) / previous AS sales_change
+FROM weeks LEFT JOIN (SELECT store_id, monday + 7 AS monday, amount AS previous FROM weeks WHERE amount > 0)
+     USING (store_id, monday)"""

@@ -1,5 +1,6 @@
 """Grouped totals of lines with one exact distinct count, updated from each batch alone."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ DELIVERED_FILES = "delivered_files"
 
 _MERGES = {"sum": F.sum, "min": F.min, "max": F.max, "money": lambda amount: dollars(F.sum(cents(amount)))}
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunningSummary:
@@ -115,11 +118,11 @@ def update_trips(store: TableStore, lines: DataFrame) -> None:
     TRIPS.update(store, rows)
 
 
-def merge_delivery(lines: DataFrame, delivery: str | None, folder: str, listing: DataFrame | None = None) -> bool:
-    """Merge a delivery of lines into the household table in ``folder``; False if it is in already.
+def merge_delivery(lines: DataFrame, delivery: str | None, folder: str, listing: DataFrame | None = None) -> None:
+    """Merge a delivery of lines into the household table in ``folder``, or skip it with a warning if it is in.
 
     A delivery is known by its name, by the ``listing`` of its files, or by both. Raises ``ConflictError`` if a known
-    name brings other files, or if a new delivery holds a file that was merged before.
+    name brings other files, or if new files come together with merged ones.
     """
     if delivery is None and listing is None:
         raise ValueError("A delivery needs a name or a listing of its files")
@@ -132,19 +135,23 @@ def merge_delivery(lines: DataFrame, delivery: str | None, folder: str, listing:
     )
 
     def merge(store: TableStore) -> None:
-        if listing is not None:
-            _record_files(store, listing)
-        HOUSEHOLDS.update(store, rows)
+        if listing is None or _record_new_files(store, listing):
+            HOUSEHOLDS.update(store, rows)
 
     digest = "format_string('%d-files-%016x', count(*), zeroifnull(bit_xor(xxhash64(*))))"
     content = None if listing is None else listing.selectExpr(digest).first()[0]
-    return TableStore(lines.sparkSession, folder).apply_once(delivery or content, merge, content)
+    TableStore(lines.sparkSession, folder).apply_once(delivery or content, merge, content)
 
 
-def _record_files(store: TableStore, listing: DataFrame) -> None:
+def _record_new_files(store: TableStore, listing: DataFrame) -> bool:
+    """Note the files as merged, unless all of them were merged before under another name."""
     if DELIVERED_FILES in store and (merged := listing.intersect(store.read(DELIVERED_FILES)).first()):
-        raise ConflictError(f"{merged.path} was merged with an earlier delivery; offer only the new files")
+        if not listing.subtract(store.read(DELIVERED_FILES)).isEmpty():
+            raise ConflictError(f"{merged.path} was merged with an earlier delivery; offer only the new files")
+        log.warning("Skipped a delivery: its files are in %s already", store.folder)
+        return False
     store.append(DELIVERED_FILES, listing, "path")
+    return True
 
 
 def stored_households(spark: SparkSession, folder: str) -> DataFrame:
