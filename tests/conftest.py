@@ -62,6 +62,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
         # Thousands of tiny stages finish before the JVM's optimising compiler would pay for itself.

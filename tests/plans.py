@@ -17,6 +17,10 @@ class Plans(list[str]):
         self.append(df._jdf.queryExecution().sparkPlan().toString())
         return df
 
+    def scans_of(self, table: str) -> int:
+        """How often the plans read an input table."""
+        return sum(plan.count(f"/{table}.parquet") for plan in self)
+
     def assert_none_has(self, *nodes: str) -> None:
         """Fail with the first plan that names one of the nodes."""
         for plan in self:

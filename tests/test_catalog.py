@@ -3,12 +3,16 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tillworks import load_tables
+from tillworks.plans.streams import stream_daily_sales
 from tillworks.sources.catalog import SchemaError, read_table
 from tillworks.sources.schemas import CHURN_TABLES, SCHEMAS
 
+LINE = made_up.line()
+
 
 def store(folder, name: str, rows: list[dict], **replaced: pa.Array) -> str:
     table = made_up.arrow_table(name, rows)
@@ -102,3 +106,26 @@ def test_a_partitioned_table_with_narrow_and_extra_columns_is_read(spark, tmp_pa
     lines = read_table(spark, str(tmp_path), "transaction_lines")
 
     assert [row.asDict() for row in lines.orderBy("week").collect()] == rows
+
+
+@pytest.mark.background
+@pytest.mark.parametrize(
+    "column, values",
+    [
+        ("sales_value", None),
+        ("quantity", pa.array(["1"])),
+        ("transaction_timestamp", pa.array([1], pa.timestamp("ns"))),
+    ],
+    ids=["missing", "mistyped", "mixed"],
+)
+def test_a_fault_in_any_one_file_is_named_in_batch_and_in_a_stream(spark, tmp_path, column, values):
+    folder, whole = tmp_path / "a b" / "transaction_lines.parquet", made_up.arrow_table("transaction_lines", [LINE])
+    faulty = whole.drop_columns(column) if values is None else whole.drop_columns(column).append_column(column, values)
+    folder.mkdir(parents=True)
+    for number, part in enumerate([whole, faulty, whole]):
+        pq.write_table(part, folder / f"part-{number}.parquet")
+
+    with pytest.raises(SchemaError, match=f"{column}.*part-1"):
+        read_table(spark.newSession(), str(folder.parent), "transaction_lines")
+    with pytest.raises(StreamingQueryException, match=f"{column}.*part-1|part-1.*{column}"):
+        stream_daily_sales(spark.newSession(), str(folder.parent))

@@ -77,6 +77,14 @@ def test_display_labels(apply):
     milk = "\U0001f95b"
     assert apply(labels.shortened, "string", [milk * 20, milk * 21, None]) == [milk * 20, milk * 20 + "...", None]
     assert apply(labels.money_label, "double", [1234.5]) == ["$1,234.50"]
+    whole_dollars = apply(lambda x: labels.money_label(x, 0), "double", [1234.5, 3.5, -0.5, -5.49])
+    assert whole_dollars == ["$1,234", "$4", "$0", "$-5"]
+
+
+def test_an_iso_week_may_belong_to_another_year(apply):
+    days = [date(2023, 1, 1), date(2024, 12, 30)]
+    parts = [apply(part, "date", days) for part in (dates.iso_year, dates.iso_week, dates.month_abbreviation)]
+    assert parts == [[2022, 2025], [52, 1], ["Jan", "Dec"]]
 
 
 def test_digamma_matches_the_harmonic_numbers(apply):

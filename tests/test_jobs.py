@@ -1,9 +1,10 @@
-"""Every job on ordinary, awkward and degenerate tables: it matches its SQL, and its plan has no all-pairs join."""
+"""Every job on ordinary, awkward and degenerate tables: it matches its SQL, and no plan has an all-pairs join."""
 
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_of
 from tests.conftest import CASES
+from tests.plans import recorded_plans
 from tillworks.plans import all_jobs
 
 JOBS = all_jobs()
@@ -14,9 +15,9 @@ JOBS = all_jobs()
 @pytest.mark.parametrize("case", CASES)
 def test_job(cases, case, job):
     session, folder = cases[case]
-    result, sql = JOBS[job](session, folder), sql_of(JOBS[job])
+    with recorded_plans() as plans:
+        result, sql = plans.add(JOBS[job](session, folder)), sql_of(JOBS[job])
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    plans.assert_none_has("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
     rows = assert_matches_sql(result, folder, sql) if sql else result.toArrow().num_rows
     assert rows > 0 or case in ("single_purchase", "empty_tables")

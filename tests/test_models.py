@@ -1,4 +1,5 @@
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -7,11 +8,12 @@ from pyspark.ml import PipelineModel
 
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, query
+from tillworks.analytics import snapshots
 from tillworks.analytics.churn import MODEL_FEATURES
 from tillworks.models import classifiers, clustering, evaluation, retention
 from tillworks.operators.tabulation import local_table
 from tillworks.plans import modelling, screening
-from tillworks.plans.common_sql import LINES
+from tillworks.plans.common_sql import LINES, SHOPPERS
 
 FEATURES = list(MODEL_FEATURES)
 SCORED = [(0, 0.10, 1), (0, 0.23, 1), (0, 0.60, 2), (1, 0.20, 1), (1, 0.60, 1), (1, 0.90, 3)]
@@ -61,6 +63,71 @@ def test_training_on_one_class_predicts_that_class(spark, fit, label):
     assert_rows(classifiers.score(fit(train, ["x"]), train).select("probability"), [(float(label),)] * 5)
 
 
+@pytest.mark.parametrize("fit", [classifiers.fit_logistic, classifiers.fit_forest])
+def test_nothing_is_fitted_without_training_rows(spark, fit):
+    with pytest.raises(classifiers.NoTrainingData):
+        fit(local_table(spark, [], "household_id long, x double, churn int"), ["x"])
+
+
+@pytest.mark.background
+def test_without_training_households_scores_are_null_and_no_model_is_saved(spark, single_purchase, tmp_path):
+    assert_rows(modelling.churn_risk_scores(spark, single_purchase, tmp_path), [(1, "test", 0, None, None)])
+    assert not (tmp_path / "model").exists()
+
+
+@pytest.mark.background
+def test_the_label_the_threshold_the_costs_and_the_forest_can_be_set(spark, awkward_tables, tmp_path):
+    options = {"threshold_days": 60, "threshold": 0.4}
+    scores = by_household(modelling.churn_forest(spark, awkward_tables, tmp_path, **options, trees=3, depth=2))
+    silence = query(awkward_tables, f"WITH {SHOPPERS} FROM shoppers ORDER BY household_id").days_since_last_purchase
+    assert list(scores.churn) == list(silence >= 60) and (scores.predicted == (scores.probability > 0.4)).all()
+    forest = PipelineModel.load(str(tmp_path / "model")).stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (3, 2)
+
+    study = modelling.churn_study(spark, awkward_tables, **options).first()
+    compared = modelling.churn_model_comparison(spark, awkward_tables, **options, miss_cost=7.5, alarm_cost=2)
+    assert study.valid_churned == scores.query("split == 'valid'").churn.sum()
+    loss = compared.where("model = 'logistic' AND loss_fn = 7.5").first().decision_loss
+    assert loss == pytest.approx((7.5 * study.fn + 2 * study.fp) / study.valid_households)
+
+
+@pytest.mark.background
+def test_the_forecast_study_chooses_on_validation_and_reports_on_test(spark, at_scale, year_of_sales, tmp_path):
+    scores = by_household(modelling.churn_forecast_study(spark, year_of_sales, tmp_path, miss_cost=4))
+    baskets = pd.read_parquet(tmp_path / "features").set_index("household_id").baskets
+    train, valid, test = (scores[scores.split == split] for split in ("train", "valid", "test"))
+    held_out, choices = pd.concat([valid, test]), []
+    for model in ("logistic", "forest"):
+        column = f"{model}_probability"
+        assert train[column].mean() == pytest.approx(train.churn.mean(), abs=0.03)
+        baseline = brute_force.auc(held_out.churn, -baskets[held_out.index])
+        assert brute_force.auc(held_out.churn, held_out[column]) > baseline
+        for threshold in sorted([0, *valid[column]], reverse=True):
+            flagged = valid[column] > threshold
+            choices.append((4 * valid.churn[~flagged].sum() + (1 - valid.churn[flagged]).sum(), model, threshold))
+
+    _, model, threshold = min(choices, key=lambda choice: choice[0])
+    assert set(zip(scores.model, scores.threshold)) == {(model, threshold)}
+    assert (scores.predicted == (scores[f"{model}_probability"] > threshold)).all()
+    (reported,) = pd.read_parquet(tmp_path / "test_metrics").itertuples()
+    assert (reported.model, reported.tp) == (model, (test.churn & test.predicted).sum())
+    assert scores.equals(by_household(modelling.churn_forecast_study(at_scale, year_of_sales, miss_cost=4)))
+
+
+@pytest.mark.background
+def test_nothing_after_the_cutoff_reaches_a_point_in_time_feature(spark):
+    def features(rows: dict[str, list[dict]]):
+        tables = {name: made_up.table(spark, name, rows[name]) for name in snapshots.SNAPSHOT_TABLES}
+        return snapshots.point_in_time_features(tables).drop("churn")
+
+    whole, cutoff = made_up.awkward_tables(), made_up.before_end(days=21)
+    lines = [row for row in whole["transaction_lines"] if row["transaction_timestamp"] <= cutoff]
+    past = {"transaction_lines": [*lines, made_up.line(household=12345)]}
+    for name, column in (("coupon_redemptions", "redemption_date"), ("campaign_descriptions", "start_date")):
+        past[name] = [row for row in whole[name] if (row[column] or date.max) < cutoff.date()]
+    assert_rows(features(whole), features(whole | past).collect())
+
+
 def test_the_coefficients_are_the_optimum(spark, folder, optimum):
     weights, shoppers = optimum
     ranks = [None, *(np.argsort(np.argsort(weights[1:])) + 1).tolist()]

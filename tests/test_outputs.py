@@ -139,6 +139,25 @@ OUTPUTS = {
             first(level::BIGINT ORDER BY placements, level::BIGINT), max(placements), arg_min(level::BIGINT, level_rank)
             FROM {result_of("promotion_activity")} WHERE dimension IN ('week', 'store') GROUP BY dimension"""
     },
+    "store_performance_report": {
+        "store_weeks": result_of("store_performance_report"),
+        "store_totals": """SELECT store_id, sum(sales_value) AS s, count(DISTINCT basket_id) AS n,
+            count(DISTINCT household_id), s / n, s / sum(s) OVER (), row_number() OVER (ORDER BY s DESC)
+            FROM transaction_lines GROUP BY store_id""",
+    },
+    "coupon_sales_attribution": {
+        "traced_redemptions": result_of("coupon_sales_attribution"),
+        **{
+            f"sales_by_{name}": f"""SELECT {key}, sum(redemptions)::BIGINT, sum(attributed_sales)
+                FROM {result_of("coupon_sales_attribution")} GROUP BY ALL"""
+            for name, key in (("coupon", "coupon_upc"), ("campaign", "campaign_id"))
+        },
+        "quarantine": f"""SELECT *, count(*), 'undated' FROM coupon_redemptions WHERE redemption_date IS NULL
+            GROUP BY ALL UNION ALL SELECT * EXCLUDE (matched_lines, attributed_sales)
+            FROM {result_of("coupon_sales_attribution")} WHERE status <> 'matched'""",
+    },
+    "personal_coupon_selection": {"mailings": None},
+    "product_recommendations": {"recommendations": result_of("product_recommendations")},
     **{job: same_as(job) for job in ("enriched_transactions", "campaign_exposures", "redemption_details")},
 }
 
@@ -183,6 +202,37 @@ def test_the_command_line_runs_and_saves_a_job(spark, awkward_tables, job, table
     assert saved.columns[-1] in capsys.readouterr().out
 
 
+@pytest.mark.background
+@pytest.mark.parametrize(
+    "command, standard, changed",
+    [
+        ("churn_labels --threshold-days 28", ">= 21", ">= 28"),
+        ("class_balance --threshold-days 60", ">= 21", ">= 60"),
+        ("churn_model_matrix --threshold-days 28 --as-of 2030-01-01", ">= 21", ">= 28"),
+        ("point_in_time_features --threshold-days 56", "INTERVAL 21", "INTERVAL 56"),
+        ("frequent_products --min-baskets 30", ">= 100", ">= 30"),
+        ("basket_rules_by_segment --min-support 0.25", "20 * own", "4 * own"),
+    ],
+)
+def test_an_option_changes_the_definition(spark, awkward_tables, command, standard, changed, tmp_path):
+    job, *options = command.split()
+    main([job, awkward_tables, str(tmp_path), *options])
+    sql = sql_of(JOBS[job])
+    assert standard in sql
+    assert_matches_sql(spark.read.parquet(str(tmp_path / job)), awkward_tables, sql.replace(standard, changed))
+
+
+@pytest.mark.background
+def test_higher_thresholds_leave_fewer_rules_and_recommendations(spark, awkward_tables):
+    rules = JOBS["basket_analysis_report"](spark, awkward_tables, category_support=0.3, department_support=1.0)
+    common = query(awkward_tables, f"FROM {result_of('item_support')} WHERE item_level = 'category'")
+    assert {row.antecedent for row in rules.collect()} == set(common.item[common.support_pct >= 30])
+
+    recommended = JOBS["product_recommendations"](spark, awkward_tables, min_confidence=0.2, length=2)
+    shortened = f"FROM {result_of('product_recommendations')} WHERE confidence >= 0.2 AND recommendation_rank <= 2"
+    assert assert_matches_sql(recommended, awkward_tables, shortened) > 0
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -1,15 +1,19 @@
 """Properties of the plans that decide whether a job survives a large cluster."""
 
+import os
 import re
 from types import SimpleNamespace
 
 import pytest
 
+from tests.plans import recorded_plans
 from tillworks import runtime
-from tillworks.analytics import coupons, lines
+from tillworks.analytics import coupons, lines, segments
 from tillworks.operators.sampling import fit_split
-from tillworks.plans import households
+from tillworks.plans import all_jobs, households
+from tillworks.sources import files
 from tillworks.sources.catalog import read_table
+from tillworks.sources.schemas import SCHEMAS
 
 
 def executed_plan(df) -> str:
@@ -26,6 +30,7 @@ def touchy(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     return session
 
 
@@ -53,6 +58,41 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregated_table(touchy):
     assert "skew=true" in executed_plan(coupons.product_success(offered, rows.selectExpr("id % 100 AS coupon_upc")))
 
 
+def test_the_courtesy_card_is_split_where_it_meets_the_demographics(touchy):
+    def numbered(name: str, rows: int):
+        columns = (f"try_cast(string(id) AS {field.dataType.simpleString()}) {field.name}" for field in SCHEMAS[name])
+        return runtime.materialize(touchy.range(rows, numPartitions=6).selectExpr(*columns))
+
+    rung_up = numbered("transaction_lines", 30_000)
+    rung_up = rung_up.withColumn("household_id", rung_up.household_id % 3000 * (rung_up.household_id % 3))
+    tables = rung_up, numbered("products", 100), numbered("demographics", 3000)
+    assert re.search(r"skew=true\) \[household_id", executed_plan(lines.enrich(*tables)))
+    popular = segments.popular_items(*tables, segments.purchases(*tables, "product_category"))
+    assert re.search(r"skew=true\) \[household_id", executed_plan(popular))
+
+
+@pytest.mark.parametrize("job", [households.household_trends, households.churn_signals])
+def test_time_windows_reach_the_scan(spark, year_of_sales, job):
+    (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", executed_plan(job(spark, year_of_sales)))
+    assert "GreaterThanOrEqual(transaction_timestamp" in pushed and "In(week" in pushed
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("job, scans", [("trend_screening_study", 2), ("dataset_summary_report", 4)])
+def test_a_study_shares_its_scans_of_the_lines(at_scale, year_of_sales, job, scans):
+    with recorded_plans() as plans:
+        all_jobs()[job](at_scale, year_of_sales)
+    assert plans.scans_of("transaction_lines") == scans
+
+
+def test_only_scratch_folders_are_ever_removed(spark, tmp_path):
+    files.create_scratch_folder(spark, str(tmp_path / "scratch"))
+    files.remove_scratch_folder(spark, str(tmp_path))
+    assert os.listdir(tmp_path) == ["scratch"]
+    files.remove_scratch_folder(spark, str(tmp_path / "scratch"))
+    assert os.listdir(tmp_path) == []
+
+
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     stored = runtime.materialize(spark.range(3))
     assert all(spark.conf.get(runtime.CHECKPOINT_SETTING) in path for path in stored.inputFiles())

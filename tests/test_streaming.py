@@ -13,8 +13,8 @@ from tests.made_up import END, before_end, line
 from tillworks.operators.tabulation import local_table
 from tillworks.plans import streams
 from tillworks.sources import files
-from tillworks.streaming import intake, summaries
-from tillworks.streaming.store import TableStore
+from tillworks.streaming import episodes, intake, summaries
+from tillworks.streaming.store import ConflictError, TableStore
 
 STREAMED_TABLES = {
     streams.stream_line_intake: "transaction_lines",
@@ -140,3 +140,50 @@ def test_merging_folders_keeps_the_newest_rows_and_every_appended_one(spark, tmp
     assert_rows(store.read("latest"), [("always", 4), *((f"only-{batch}", batch) for batch in range(5))])
     assert store.read("log").count() == 10
     assert len(store.live_folders()) == 4
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_a_partitioned_folder_is_streamed(spark, awkward_tables, job, tmp_path):
+    for name, rows in made_up.awkward_tables().items():
+        columns = {"transaction_lines": ["store_id"], "coupon_redemptions": ["campaign_id"]}.get(name)
+        pq.write_to_dataset(made_up.arrow_table(name, rows), tmp_path / f"{name}.parquet", partition_cols=columns)
+    assert_matches_sql(job(spark, str(tmp_path)), awkward_tables, sql_of(job))
+
+
+@pytest.mark.background
+def test_a_delivery_is_known_by_its_files(spark, tmp_path):
+    def merged_lines(inbox: str, name: str | None = None) -> int:
+        return streams.merge_household_delivery(spark, inbox, tmp_path / "out", name).first().transaction_frequency
+
+    inbox = tmp_path / "inbox"
+    first = deliver(inbox, "transaction_lines", [line()] * 4)
+    assert [merged_lines(str(inbox), "monday"), merged_lines(f"file://{inbox}/../inbox/")] == [4, 4]
+
+    pq.write_table(made_up.arrow_table("transaction_lines", [line(basket=2), line(basket=3)]), first)
+    with pytest.raises(ConflictError, match="other content"):
+        merged_lines(str(inbox), "monday")
+    assert [merged_lines(str(inbox)), merged_lines(f"file://{inbox}")] == [6, 6]
+
+    deliver(inbox, "transaction_lines", [line(basket=4)])
+    with pytest.raises(ConflictError, match="only the new files"):
+        merged_lines(str(inbox))
+
+
+def test_small_batches_leave_no_scratch_and_rewrite_only_their_own_closed_episodes(spark, tmp_path, monkeypatch):
+    session, create, scratch = spark.newSession(), files.create_scratch_folder, []
+
+    def note(owner, folder: str) -> None:
+        scratch.extend([folder] * (owner is session))
+        create(owner, folder)
+
+    monkeypatch.setattr(files, "create_scratch_folder", note)
+    store, products = TableStore(session, tmp_path), made_up.table(session, "products", [{"product_id": 1}])
+    for household in range(4):
+        rows = [line(household, at=before_end(days=30)), line(household)]
+        lines = made_up.table(session, "transaction_lines", rows)
+        store.apply_once(f"episodes-{household}", lambda _: episodes.update_episodes(store, lines))
+        store.apply_once(f"intake-{household}", lambda _: intake.take_in(store, lines, products))
+
+    assert scratch and not any(map(os.path.exists, scratch))
+    assert store.versions(episodes.CLOSED_EPISODES).count() == episodes.stored_episodes(store).count() == 4
