@@ -36,5 +36,6 @@ def catch_up(stream: TableStream, folder: str, update: Update) -> TableStore:
     store = TableStore(stream.rows.sparkSession, folder)
     if not store.version:
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
-        store.apply_once("empty", lambda _: update(store, stream.checked(local_table(store.spark, [], stream.rows.schema))))
+        nothing = stream.checked(local_table(store.spark, [], stream.rows.schema))
+        store.apply_once("empty", lambda _: update(store, nothing))
     return store
