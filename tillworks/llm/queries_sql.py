@@ -10,10 +10,15 @@ _ID_CRC32 = """xor(4294967295, list_reduce(
     lambda crc, next_bit: xor(crc >> 1, xor(crc & 1, next_bit) * 3988292384), 4294967295
 ))"""
 
-# The smallest id that each linked id reaches, from symmetric links (a, b).
-_COMPONENTS = """
-reach(a, b) AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
-components AS (SELECT a, min(b) AS smallest FROM reach GROUP BY a)"""
+_WORDS = """words AS (
+    SELECT line, doc_id, len(w) AS total, unnest(w) AS word, unnest(range(1, len(w) + 1)) AS place FROM texts
+)"""
+
+
+def _following(count: int) -> str:
+    """A row of ``words`` and those after it in its text."""
+    return ", ".join(f"lead(word, {step}) OVER (PARTITION BY line ORDER BY place)" for step in range(count))
+
 
 UNIGRAM_SCORES = f"""
 WITH texts AS MATERIALIZED (
@@ -29,20 +34,22 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_t
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY line, doc_id, held_out, n"""
 
 NEAR_DUPLICATE_DOCUMENTS = f"""
-WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT doc_id, {_LOWER_WORDS} AS w, greatest(len(w) - 4, sign(len(w))) AS starts,
-           list_distinct([array_to_string(w[i + 1:i + 5], ' ') FOR i IN range(starts)]) AS shingles
-    FROM documents
+WITH RECURSIVE texts AS MATERIALIZED (SELECT row_number() OVER () AS line, doc_id, {_LOWER_WORDS} AS w FROM documents),
+{_WORDS},
+shingles AS (
+    SELECT DISTINCT line, doc_id, concat_ws(' ', {_following(5)}) AS shingle
+    FROM words QUALIFY place <= greatest(total - 4, 1)
 ),
-numbered AS MATERIALIZED (SELECT row_number() OVER () AS line, * FROM sets WHERE doc_id IS NOT NULL),
-members AS MATERIALIZED (SELECT line, doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM numbered),
+members AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY line) AS size FROM shingles),
 links AS MATERIALIZED (
     SELECT x.doc_id AS a, y.doc_id AS b FROM members x JOIN members y USING (shingle)
     GROUP BY x.line, y.line, a, b, x.size, y.size HAVING 100 * count(*) >= 85 * (x.size + y.size - count(*))
-),{_COMPONENTS}
-SELECT doc_id, len(shingles) AS n_shingles, coalesce(smallest, doc_id) AS component_id,
+),
+reach(a, b) AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(smallest, doc_id) AS component_id,
        doc_id IS NOT DISTINCT FROM component_id AS kept
-FROM sets LEFT JOIN components ON doc_id = a"""
+FROM texts LEFT JOIN (SELECT DISTINCT line, size FROM members) USING (line)
+     LEFT JOIN (SELECT a, min(b) AS smallest FROM reach GROUP BY a) ON doc_id = a"""
 
 FITTING_URL_RULES = f"""
 WITH rules(domain, prefix) AS (
@@ -78,10 +85,8 @@ WITH texts AS MATERIALIZED (
            [part FOR part IN string_split(body, chr(10)) IF regexp_matches(part, {_WORD})] AS parts
     FROM documents
 ),
-windows AS (
-    SELECT line, unnest(range(1, len(w) - 1)) AS start, unnest([w[i:i + 2] FOR i IN range(1, len(w) - 1)]) AS trio
-    FROM texts
-),
+{_WORDS},
+windows AS (SELECT line, place AS start, [{_following(3)}] AS trio FROM words QUALIFY place <= total - 2),
 repeats AS (
     SELECT line, count(DISTINCT start + step) AS repeated
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY line, trio) > 1), range(3) steps(step) GROUP BY line
