@@ -9,10 +9,12 @@ window fits the token on either side of it, nothing outside the window can chang
 import base64
 import heapq
 import os
+import weakref
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cached_property, partial
 from pathlib import Path
+from types import MethodType
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +36,17 @@ Tokens = tuple[bytes, ...]
 
 
 class _Memo(dict):
-    """The results of a function for short arguments; emptied when full."""
+    """The results of a method for short arguments; emptied when full.
 
-    def __init__(self, compute: Callable, entries: int = _MEMO_ENTRIES):
+    The method's owner is held weakly, so that a worker frees the memo as soon as it drops the tokenizer.
+    """
+
+    def __init__(self, method: MethodType, entries: int = _MEMO_ENTRIES):
         super().__init__()
-        self._compute, self._entries = compute, entries
+        self._compute, self._owner, self._entries = method.__func__, weakref.ref(method.__self__), entries
 
     def __missing__(self, key: str | bytes) -> object:
-        value = self._compute(key)
+        value = self._compute(self._owner(), key)
         if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= self._entries:
                 self.clear()
