@@ -50,7 +50,7 @@ def test_any_text_is_encoded_as_tiktoken_does_and_decoded_again(tokenizer):
     expected = library_encoder(tokenizer).encode_ordinary
 
     @REPEATABLE
-    @given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n'stl0")), max_size=4))
+    @given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n'stl0")), max_size=4))
     def check(texts: list[str]) -> None:
         ids = tokenizer.encode(pa.array(texts, pa.string()))
         assert ids.to_pylist() == [expected(text) for text in texts]
@@ -59,6 +59,17 @@ def test_any_text_is_encoded_as_tiktoken_does_and_decoded_again(tokenizer):
     check()
 
 
+def test_every_code_point_of_the_planes_with_letters_is_split_as_tiktoken_does():
+    # Each marker merges with any byte after it, so the ids show whether a character joined the marker's piece.
+    tokens = [marker + bytes([byte]) for marker in (b"", b"a", b"0", b"!") for byte in range(256)]
+    coder = bpe.Tokenizer({token: rank for rank, token in enumerate(tokens)})
+    characters = [chr(code) for code in range(4 << 16) if not 0xD800 <= code < 0xE000]
+    for marker in "a0!":
+        texts = [marker + marker.join(characters[start : start + 512]) for start in range(0, len(characters), 512)]
+        found, expected = coder.encode(pa.array(texts)).to_pylist(), library_encoder(coder).encode_ordinary_batch(texts)
+        assert [hex(ord(text[1])) for text, ours, theirs in zip(texts, found, expected) if ours != theirs] == []
+
+
 def test_long_pieces_are_encoded_as_tiktoken_does(tokenizer):
     texts = [" " + "a" * 20_001, " " * 5000, "=" * 4097, "0123456789" * 500, corpus.prose(1, 3000).replace(" ", "")]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_encoder(tokenizer).encode_ordinary_batch(texts)

@@ -12,7 +12,7 @@ import os
 import weakref
 from array import array
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 from types import MethodType
 
@@ -28,6 +28,18 @@ from tillworks.llm.batches import as_objects, computed_columns, decodable_text,
 # The usual split pattern of byte-level vocabularies: contractions, then runs of letters, digits, symbols or spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits assigned after Unicode 16.0. The ``regex`` module knows them, but tiktoken
+# does not and splits them as symbols.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS) + "]"
+_UNASSIGNED = "\uffff"
+
 _LEAF_BYTES = 4
 _ALIGNMENT = 64
 _MEMO_ENTRIES, _MEMO_KEY_LENGTH = 1 << 17, 64
@@ -61,7 +73,7 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks, self.pattern = dict(ranks), pattern
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._splitter = regex.compile(pattern)
         self._pieces = _Memo(self._packed_ids, 2 * _MEMO_ENTRIES)
         self._subtrees, self._windows = _Memo(self.reduce), _Memo(self.merge)
 
@@ -122,9 +134,17 @@ class Tokenizer:
         tokens = (data,) if data in self.ranks else self.reduce(data)
         return array("i", [self.ranks[token] for token in tokens]).tobytes()
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        """The matches of the pattern, to which recent characters look unassigned."""
+        if not has_recent:
+            return self._splitter.findall(text, concurrent=False)
+        masked = regex.sub(_RECENT_CHARACTER, _UNASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._splitter.finditer(masked)]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Matches of the pattern are encoded apart, so their encodings join without a seam."""
-        packed = [b"".join(map(self._pieces.__getitem__, self._split(text))) for text in as_objects(texts)]
+        split = map(self._split, as_objects(texts), as_objects(pc.match_substring_regex(texts, _RECENT_CHARACTER)))
+        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
 
