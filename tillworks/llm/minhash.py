@@ -24,7 +24,7 @@ from tillworks.llm.batches import as_objects, computed_columns
 from tillworks.llm.columns import WORD, text_or_empty, unused_name
 from tillworks.llm.components import connected_components
 from tillworks.llm.tiles import spanning_links
-from tillworks.runtime import materialize
+from tillworks.runtime import materialize, shuffle_partitions
 
 _SIGNATURES_PER_BLOCK = 512
 _SETS_PER_BLOCK, _SHINGLES_PER_BLOCK = 128, 500_000
@@ -149,10 +149,13 @@ def near_duplicates(
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     classes = materialize(
         linkable.groupBy("digest").agg(
-            F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
+            F.min("id").alias("id"),
+            F.count("*").alias("members"),
+            F.first("bands").alias("bands"),
+            F.first("signature").alias("signature"),
         )
     )
-    copies = linkable.join(classes.selectExpr("digest", "id AS root"), "digest").select("id", "root")
+    copies = _links_of_copies(linkable, classes)
 
     buckets = classes.select(F.explode("bands").alias("group"), "id", F.lit(1 / _SIGNATURES_PER_BLOCK).alias("load"))
     suspected = spanning_links(buckets, classes.selectExpr("id", "signature AS data"), minhash.look_alike)
@@ -185,6 +188,17 @@ def drop_near_duplicates(
     )
 
 
+def _links_of_copies(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """Link each ``id`` that has an equal set to the ``root`` that represents them.
+
+    The join is salted, so a class of any size is spread over all tasks. A root is repeated only for the salts in use.
+    """
+    salted = sketches.select("id", "digest", F.pmod(F.xxhash64("id"), shuffle_partitions(sketches)).alias("salt"))
+    roots = classes.where("members > 1").selectExpr("digest", "id AS root")
+    salted_roots = salted.select("digest", "salt").distinct().join(roots, "digest")
+    return salted.join(salted_roots, ["digest", "salt"]).select("id", "root")
+
+
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(values: pa.Array) -> tuple[list, ...]:
         sets = [minhash.shingles(text) for text in as_objects(values)]
