@@ -146,10 +146,11 @@ def test_only_training_rows_decide_which_levels_stay(spark):
     assert_rows(encoded.select("level", "code"), [("b", 1)] * 2 + [("Other", 0)] * 6)
 
 
-def test_a_profile_tells_null_blank_and_zero_apart(spark):
+@pytest.mark.parametrize("few_valued", [[], ["name", "absent"], ["amount", "name"]])
+def test_a_profile_tells_null_blank_and_zero_apart(spark, few_valued):
     table = local_table(spark, [(0.0, ""), (-0.0, " "), (None, None), (None, None)], "amount double, name string")
     expected = [("amount", "double", 4, 2, 50.0, 2, 2, 1), ("name", "string", 4, 2, 50.0, 3, None, 1)]
-    assert_rows(profiling.column_profile(table, ["amount"]), expected)
+    assert_rows(profiling.column_profile(table, ["amount"], few_valued), expected)
 
 
 def test_a_pivot_fills_absent_cells_and_levels(spark):

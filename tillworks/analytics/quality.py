@@ -18,6 +18,9 @@ KEY_COLUMNS = {"households": "household_id", "products": "product_id", "campaign
 # The columns whose few values are worth reading one by one.
 CODED_COLUMNS = {"transaction_lines": ("week",), "promotions": ("week",), "demographics": DEMOGRAPHIC_ANSWERS}
 
+# Columns of the two largest tables that have few combinations of values between them.
+FEW_VALUED_COLUMNS = ("week", "quantity", "coupon_disc", "coupon_match_disc", "display_location", "mailer_location")
+
 USUAL_JOINS = {
     "redemptions_coupons": ("coupon_redemptions", "coupons", ["coupon_upc"]),
     "lines_products": ("transaction_lines", "products", ["product_id"]),
@@ -47,7 +50,8 @@ def table_overview(tables: Tables) -> DataFrame:
 
 def profile_tables(tables: Tables) -> DataFrame:
     """The profile of every column of every table, with zeros counted in the money columns."""
-    return stack_labelled("table_name", {name: column_profile(table, MONEY_COLUMNS) for name, table in tables.items()})
+    profiles = {name: column_profile(table, MONEY_COLUMNS, FEW_VALUED_COLUMNS) for name, table in tables.items()}
+    return stack_labelled("table_name", profiles)
 
 
 def gaps_and_repeats(tables: Tables) -> DataFrame:

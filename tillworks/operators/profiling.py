@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.tabulation import stack
+
 
 def nulls_and_repeats(df: DataFrame, zeros_in: Sequence[str] = ()) -> DataFrame:
     """One row per column: its type, the table's rows, its nulls and zeros, and the rows that repeat another.
@@ -29,9 +31,18 @@ def nulls_and_repeats(df: DataFrame, zeros_in: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """Each column's exact number of ``distinct_values``, null being one, in a single pass and shuffle."""
-    # Each cell becomes a row with one slot per data type, which keeps values exact and the grouping key narrow.
+def distinct_counts(df: DataFrame, few_valued: Sequence[str] = ()) -> DataFrame:
+    """Each column's exact number of ``distinct_values``, null being one. Every column is read once.
+
+    The columns in ``few_valued`` are first reduced to their distinct combinations. That changes only the cost.
+    """
+    few = [name for name in df.columns if name in few_valued]
+    parts = (df.drop(*few), df.select(*few).distinct())
+    return stack(*(_count_distinct_cells(part) for part in parts if part.columns))
+
+
+def _count_distinct_cells(df: DataFrame) -> DataFrame:
+    """Each cell becomes a row with one slot per data type, which keeps values exact and the grouping key narrow."""
     types = sorted({data_type for _, data_type in df.dtypes})
     slots = ", ".join(f"slot_{number}" for number in range(len(types)))
     cells = ", ".join(
@@ -47,11 +58,11 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(df: DataFrame, zeros_in: Sequence[str] = ()) -> DataFrame:
+def column_profile(df: DataFrame, zeros_in: Sequence[str] = (), few_valued: Sequence[str] = ()) -> DataFrame:
     """``nulls_and_repeats`` with each column's percent complete and its ``distinct_counts``."""
     return (
         nulls_and_repeats(df, zeros_in)
-        .join(F.broadcast(distinct_counts(df)), "column_name", "left")
+        .join(F.broadcast(distinct_counts(df, few_valued)), "column_name", "left")
         .selectExpr(
             "column_name",
             "column_type",
