@@ -3,6 +3,7 @@
 import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -31,7 +32,10 @@ def watched_writes():
 
 @pytest.fixture(scope="session", autouse=True)
 def background_tests(request, tmp_path_factory, watched_writes):
-    """Start the tests marked ``background`` at once, in threads: one small Spark job alone leaves most cores idle."""
+    """Start the tests marked ``background`` at once, in threads: one small Spark job alone leaves most cores idle.
+
+    Only the fixtures that the first test can see are at hand here. A test that needs another one waits for its turn.
+    """
 
     def fixture(name: str):
         return tmp_path_factory.mktemp("background") if name == "tmp_path" else request.getfixturevalue(name)
@@ -41,8 +45,9 @@ def background_tests(request, tmp_path_factory, watched_writes):
         if item.get_closest_marker("background"):
             given = item.callspec.params if hasattr(item, "callspec") else {}
             fixtures = inspect.signature(item.function).parameters.keys() - given.keys()
-            arguments = given | {name: fixture(name) for name in fixtures}
-            item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+            with suppress(pytest.FixtureLookupError):
+                arguments = given | {name: fixture(name) for name in fixtures}
+                item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
     yield
     pool.shutdown(cancel_futures=True)
 
