@@ -1,12 +1,14 @@
 """Recording the physical plan of every table that a job writes or stores on its way."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 
 class Plans(list[str]):
@@ -31,14 +33,18 @@ _recording: ContextVar[Plans | None] = ContextVar("recording", default=None)
 
 
 def watch_writes(patch: pytest.MonkeyPatch) -> None:
-    """Let every write report its plan to the recording of its own thread, if there is one."""
-    writer_of = ClassicDataFrame.write.fget
+    """Let every write report its plan to the recording of its thread, or of the thread that set up its stream."""
+    writer_of, for_each_batch = ClassicDataFrame.write.fget, DataStreamWriter.foreachBatch
 
     def write(df: DataFrame):
         plans = _recording.get()
         return writer_of(df if plans is None else plans.add(df))
 
+    def for_each_recorded_batch(writer: DataStreamWriter, apply: Callable) -> DataStreamWriter:
+        return for_each_batch(writer, partial(copy_context().run, apply))
+
     patch.setattr(ClassicDataFrame, "write", property(write))
+    patch.setattr(DataStreamWriter, "foreachBatch", for_each_recorded_batch)
 
 
 @contextmanager

@@ -18,6 +18,7 @@ def test_job(cases, case, job):
     with recorded_plans() as plans:
         result, sql = plans.add(JOBS[job](session, folder)), sql_of(JOBS[job])
 
+    assert len(plans) > 1 or not job.startswith("stream_")
     plans.assert_none_has("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
     rows = assert_matches_sql(result, folder, sql) if sql else result.toArrow().num_rows
     assert rows > 0 or case in ("single_purchase", "empty_tables")

@@ -78,11 +78,12 @@ def test_without_training_households_scores_are_null_and_no_model_is_saved(spark
 @pytest.mark.background
 def test_the_label_the_threshold_the_costs_and_the_forest_can_be_set(spark, awkward_tables, tmp_path):
     options = {"threshold_days": 60, "threshold": 0.4}
-    scores = by_household(modelling.churn_forest(spark, awkward_tables, tmp_path, **options, trees=3, depth=2))
+    shape = {"trees": 3, "depth": 2, "min_leaf": 4}
+    scores = by_household(modelling.churn_forest(spark, awkward_tables, tmp_path, **options, **shape))
     silence = query(awkward_tables, f"WITH {SHOPPERS} FROM shoppers ORDER BY household_id").days_since_last_purchase
     assert list(scores.churn) == list(silence >= 60) and (scores.predicted == (scores.probability > 0.4)).all()
     forest = PipelineModel.load(str(tmp_path / "model")).stages[-1]
-    assert (forest.getNumTrees, forest.getMaxDepth()) == (3, 2)
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (3, 2, 4)
 
     study = modelling.churn_study(spark, awkward_tables, **options).first()
     compared = modelling.churn_model_comparison(spark, awkward_tables, **options, miss_cost=7.5, alarm_cost=2)
@@ -246,6 +247,17 @@ def test_the_forecast_is_as_good_as_ranking_by_absence(spark, year_of_sales, tmp
     assert offered == list(forecast.index[forecast.probability > 0.23]) == list(forecast.index[forecast.offer])
 
 
+@pytest.mark.background
+def test_the_horizon_and_the_threshold_of_offers_can_be_set(spark, year_of_sales):
+    lapses = f"""WITH {LINES}
+        SELECT household_id, (max(ts) <= max(data_end) - INTERVAL 42 DAY)::INT AS lapsed FROM lines GROUP BY ALL
+        HAVING min(ts) <= max(data_end) - INTERVAL 42 DAY"""
+    truth = query(year_of_sales, lapses).set_index("household_id")
+    forecast = by_household(modelling.retention_offer_targets(spark, year_of_sales, threshold_days=42, threshold=0.6))
+    assert forecast.lapsed.dropna().to_dict() == truth.lapsed.to_dict()
+    assert forecast.probability.between(0.23, 0.6).any() and (forecast.offer == (forecast.probability > 0.6)).all()
+
+
 def test_no_line_after_the_cutoff_reaches_a_training_feature(spark):
     tables = made_up.awkward_tables()
     cutoff = made_up.before_end(days=21)

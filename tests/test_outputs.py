@@ -211,6 +211,11 @@ def test_the_command_line_runs_and_saves_a_job(spark, awkward_tables, job, table
         ("churn_model_matrix --threshold-days 28 --as-of 2030-01-01", ">= 21", ">= 28"),
         ("point_in_time_features --threshold-days 56", "INTERVAL 21", "INTERVAL 56"),
         ("frequent_products --min-baskets 30", ">= 100", ">= 30"),
+        ("top_product_pairs --min-count 25", "4 HAVING count(*) >= 10", "4 HAVING count(*) >= 25"),
+        ("product_association_rules --min-count 25", "2 HAVING count(*) >= 10", "2 HAVING count(*) >= 25"),
+        ("product_association_rules --min-baskets 30", ">= 100", ">= 30"),
+        ("frequent_category_itemsets --min-support 0.1", " 100 * ", " 10 * "),
+        ("category_sequences --min-support 0.25", " 2 * count(", " 4 * count("),
         ("basket_rules_by_segment --min-support 0.25", "20 * own", "4 * own"),
     ],
 )
@@ -219,6 +224,8 @@ def test_an_option_changes_the_definition(spark, awkward_tables, command, standa
     main([job, awkward_tables, str(tmp_path), *options])
     sql = sql_of(JOBS[job])
     assert standard in sql
+    if options[0].startswith("--min-"):
+        assert len(query(awkward_tables, sql)) != len(query(awkward_tables, sql.replace(standard, changed)))
     assert_matches_sql(spark.read.parquet(str(tmp_path / job)), awkward_tables, sql.replace(standard, changed))
 
 
