@@ -75,6 +75,18 @@ def test_long_pieces_are_encoded_as_tiktoken_does(tokenizer):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_encoder(tokenizer).encode_ordinary_batch(texts)
 
 
+def test_trees_of_unequal_heights_decode_to_their_tokens_in_order(tokenizer):
+    token_of = {rank: token for token, rank in tokenizer.ranks.items()}
+
+    @REPEATABLE
+    @given(st.lists(st.none() | st.lists(st.integers(0, len(token_of) - 1), max_size=40), max_size=6))
+    def check(sequences: list[list[int] | None]) -> None:
+        sliced = pa.array([[1, 2, 3], *sequences], pa.list_(pa.int32()))[1:]
+        assert tokenizer.decode(sliced).to_pylist() == [b"".join(map(token_of.get, ids or [])) for ids in sequences]
+
+    check()
+
+
 @pytest.mark.parametrize("ids", [[1, None], [-1], [10**6]])
 def test_an_unknown_id_is_an_error(tokenizer, ids):
     with pytest.raises(ValueError, match="not in the vocabulary"):

@@ -151,29 +151,35 @@ class Tokenizer:
     def decode(self, sequences: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each sequence of ids. Raises ``ValueError`` for a null id or one outside the vocabulary.
 
-        The leaves lie side by side in one buffer, so a level of the tree concatenates neighbours by dropping the
-        boundary between them, and no byte is copied on the way up.
+        Tokens are the leaves of a tree per sequence, and all trees rise together, a level at a time, to their roots.
         """
         known_ids, tokens = self._by_id
-        leaves = tokens.take(pc.index_in(sequences.flatten(), known_ids))
-        if leaves.null_count:
+        nodes = tokens.take(pc.index_in(sequences.flatten(), known_ids))
+        if nodes.null_count:
             raise ValueError("A token id is null or not in the vocabulary")
-        _, bounds, content = leaves.buffers()
-        bounds = np.frombuffer(bounds, np.int32, len(leaves) + 1)
-        spans = offsets_of(sequences.value_lengths().fill_null(0).to_numpy()).tolist()
-        roots = []
-        for first, last in zip(spans, spans[1:]):
-            starts = bounds[first:last]
-            while len(starts) > 1:
-                starts = starts[::2]
-            roots.append(memoryview(content)[starts[0] : bounds[last]] if last > first else b"")
-        return pa.array(roots, pa.binary())
+        widths = sequences.value_lengths().fill_null(0).to_numpy()
+        while (widths > 1).any():
+            nodes, widths = _parents(nodes, widths)
+        return nodes.take(pa.array(offsets_of(widths)[:-1], mask=widths == 0)).fill_null(b"")
 
     @cached_property
     def _by_id(self) -> tuple[pa.Array, pa.Array]:
         return pa.array(self.ranks.values(), pa.int32()), pa.array(self.ranks.keys(), pa.binary())
 
 
+def _parents(nodes: pa.BinaryArray, widths: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The next level of trees that have ``widths`` nodes each: neighbours are concatenated, and an odd one moves up.
+
+    Nodes lie side by side in one buffer, so a parent starts where its left child does and no byte is copied.
+    """
+    halved = (widths + 1) // 2
+    children, parents = offsets_of(widths), offsets_of(halved)
+    left_children = 2 * np.arange(parents[-1]) + np.repeat((children - 2 * parents)[:-1], halved)
+    _, bounds, content = nodes.buffers()
+    kept = np.frombuffer(bounds, np.int32, len(nodes) + 1)[np.append(left_children, len(nodes))]
+    return pa.Array.from_buffers(pa.binary(), len(left_children), [None, pa.py_buffer(kept), content]), halved
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False, text: str = "text") -> DataFrame:
     """Add ``token_ids`` for each whole text, and if asked the bytes that they are ``decoded`` to, in the same pass.
 
