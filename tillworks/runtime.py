@@ -90,6 +90,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_scratch_folder(spark, folder)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and remove the tables that it materialized on the way there."""
+    with scratch_scope(spark):
+        table = materialize(step())
+        _folders_in_scope.get().remove(_folder_of[table])
+    _folders_in_scope.get([]).append(_folder_of[table])
+    return table
+
+
 def read_back(written: DataFrame, path: str) -> DataFrame:
     """Open a table that was just written, without reading its footers for a schema."""
     return written.sparkSession.read.schema(written.schema).parquet(path)
