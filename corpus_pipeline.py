@@ -4,12 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of in
 stage before it kept. Every stage but the last returns the columns of the documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import bpe, minhash, quality, queries, toxicity
 from tillworks.llm.columns import text_or_empty
-from tillworks.runtime import materialize, release
+from tillworks.runtime import materialize_step, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    Once a result is written, the stage's working tables and the result before it are removed.
+    """
     (_, first), *middle, (_, last) = STAGES
-    docs = materialize(first(spark, queries.read_corpus_table(spark, sf_dir, "documents"), sf_dir))
+    documents = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = materialize_step(spark, partial(first, spark, documents, sf_dir))
     for _, stage in middle:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
         release(previous)
     return last(spark, docs, sf_dir)

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose
-from tillworks.runtime import materialize
+from tillworks.runtime import CHECKPOINT_SETTING, materialize
 
 pytestmark = pytest.mark.background
 
@@ -31,9 +31,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert kept[4] == kept[3] and docs.where("NOT round_trip OR n_tokens < 120").isEmpty()
 
 
-def test_odd_documents_come_through(spark, odd_corpus):
-    rows = corpus_pipeline.run(spark, odd_corpus).collect()
+def test_odd_documents_come_through_and_leave_one_stored_table(spark, odd_corpus, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    rows = corpus_pipeline.run(session, odd_corpus).collect()
     assert rows and all(row.round_trip for row in rows)
+    assert len(list(tmp_path.glob("*/table-*"))) == 1
 
 
 def test_no_documents_give_no_tokens(spark, empty_corpus):
