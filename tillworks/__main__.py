@@ -1,54 +1,14 @@
 """The command line: ``python -m tillworks <job> <input_dir> [<output_dir>] [--option value ...]``."""
 
-import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
-from typing import get_args
-
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from tillworks.command_line import run_job
 from tillworks.plans import all_jobs
-from tillworks.session import build_session
-from tillworks.sources.sinks import Output
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a job's keyword parameter under its own name, type and default."""
-    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    parse = datetime.fromisoformat if kind is datetime else kind
-    flag = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
-
-
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Retail and churn analytics on Apache Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("input_dir", help="the folder with the <table>.parquet inputs")
-        command.add_argument("output_dir", nargs="?", help="the folder to write to")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "input_dir", "output_dir"):
-                _add_option(command, parameter)
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show its first rows. Given a folder, a job that writes nothing itself has its result saved."""
-    jobs = all_jobs()
-    options = vars(_parser(jobs).parse_args(arguments))
-    name = options.pop("job")
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("tillworks").setLevel(logging.INFO)
-
-    spark = build_session()
-    writes_itself = "output_dir" in inspect.signature(jobs[name]).parameters
-    save_to = None if writes_itself else options.pop("output_dir")
-    result = jobs[name](spark, **options)
-    (Output(spark, save_to).write(name, result) if save_to else result).show()
+    """Run the retail job that the arguments name."""
+    run_job("tillworks", "Retail and churn analytics on Apache Spark.", all_jobs(), arguments)
 
 
 if __name__ == "__main__":
