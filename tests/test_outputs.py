@@ -211,6 +211,7 @@ def test_the_command_line_runs_and_saves_a_job(spark, awkward_tables, job, table
         ("churn_model_matrix --threshold-days 28 --as-of 2030-01-01", ">= 21", ">= 28"),
         ("point_in_time_features --threshold-days 56", "INTERVAL 21", "INTERVAL 56"),
         ("frequent_products --min-baskets 30", ">= 100", ">= 30"),
+        ("top_product_pairs --min-baskets 30", ">= 100", ">= 30"),
         ("top_product_pairs --min-count 25", "4 HAVING count(*) >= 10", "4 HAVING count(*) >= 25"),
         ("product_association_rules --min-count 25", "2 HAVING count(*) >= 10", "2 HAVING count(*) >= 25"),
         ("product_association_rules --min-baskets 30", ">= 100", ">= 30"),
@@ -240,6 +241,14 @@ def test_higher_thresholds_leave_fewer_rules_and_recommendations(spark, awkward_
     assert assert_matches_sql(recommended, awkward_tables, shortened) > 0
 
 
+@pytest.mark.background
+def test_the_basket_report_takes_its_own_limit_for_frequent_products(spark, awkward_tables, tmp_path):
+    JOBS["basket_analysis_report"](spark, awkward_tables, str(tmp_path), min_baskets=30)
+    for table in ("frequent_products", "top_product_pairs"):
+        sql = sql_of(JOBS[table]).replace(">= 100", ">= 30")
+        assert assert_matches_sql(spark.read.parquet(str(tmp_path / table)), awkward_tables, sql) > 0
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
