@@ -48,9 +48,9 @@ def watch_writes(patch: pytest.MonkeyPatch) -> None:
 
 
 @contextmanager
-def recorded_plans() -> Iterator[Plans]:
+def recorded_plans(kind: type[Plans] = Plans) -> Iterator[Plans]:
     """Collect the plans of all that is written inside the block."""
-    token = _recording.set(Plans())
+    token = _recording.set(kind())
     try:
         yield _recording.get()
     finally:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillworks.analytics.features import COUPONS_PER_SELECTION, SELECTIVE_CAMPAIGN_TYPE
 from tillworks.analytics.lines import sales_cents
+from tillworks.operators.grouping import in_pieces
 from tillworks.operators.joins import many_to_many_join
 from tillworks.operators.ordering import top_k_per_group
-from tillworks.operators.tabulation import fill_on_spine, stack
-from tillworks.runtime import lookup_side, materialize
+from tillworks.operators.overlaps import heaviest_sets, owners_reached
+from tillworks.runtime import materialize
 
 _OFFER = ["campaign_id", "coupon_upc"]
 _RECIPIENT = ["campaign_id", "household_id"]
@@ -19,39 +20,69 @@ def select_coupons(
 ) -> DataFrame:
     """For each recipient of a selective campaign, the ``k`` coupons on whose products it spent most before the start.
 
-    Ties go to the coupon with more earlier buyers. A coupon without any of the household's spend can therefore only
-    be chosen if it is among the campaign's ``k`` most popular, and no other is ever paired with the household.
+    Ties go to the coupon with more earlier buyers. Every coupon is weighed for every recipient, but inside tasks: only
+    the chosen ones become rows. The products of a coupon or a household lie in one row, which the catalog bounds.
     """
     selective = descriptions.where((F.col("campaign_type") == SELECTIVE_CAMPAIGN_TYPE) & F.isnotnull("start_date"))
-    starts = selective.select("campaign_id", "start_date")
-    covered = materialize(coupons.join(starts, "campaign_id").distinct())
-    bought = materialize(
-        lines.where("sales_value > 0")
-        .join(lookup_side(covered.drop("coupon_upc").distinct()), "product_id")
-        .where("to_date(transaction_timestamp) < start_date")
-        .groupBy("campaign_id", "product_id", "household_id")
-        .agg(sales_cents())
+    starts = selective.select("campaign_id", "start_date").distinct()
+    offers = materialize(in_pieces(coupons.join(starts, "campaign_id", "left_semi"), _OFFER, _covered_products))
+    histories = materialize(_prior_purchases(lines, coupons.join(starts, "campaign_id")))
+    buyers = materialize(owners_reached(offers, histories)).selectExpr("(group, set_id) AS offer", "reach AS priority")
+    by_popularity = materialize(offers.withColumn("offer", F.struct("group", "set_id")).join(buyers, "offer"))
+    recipients = materialize(
+        campaigns.join(starts, "campaign_id", "left_semi")
+        .selectExpr("bigint(campaign_id) AS group", "bigint(household_id) AS owner")
+        .distinct()
+        .join(histories, ["group", "owner"], "left")
+        .withColumns({column: F.coalesce(column, F.array()) for column in ("items", "weights")})
     )
-    listing = F.struct("campaign_id", "product_id").alias("listing")
-    spend = materialize(
-        many_to_many_join(bought.select(listing, "household_id", "cents"), covered.select(listing, *_OFFER), "listing")
-        .groupBy(*_OFFER, "household_id")
-        .agg(F.sum("cents").alias("cents"))
+    return heaviest_sets(by_popularity, recipients, k).selectExpr(
+        "group AS campaign_id",
+        "owner AS household_id",
+        "set_id AS coupon_upc",
+        "rank AS coupon_rank",
+        "weight / 100 AS prior_spend",
+        "priority AS prior_buyers",
     )
-    buyers = spend.groupBy(*_OFFER).agg(F.count("*").alias("prior_buyers"))
-    popularity = materialize(fill_on_spine(covered.select(*_OFFER).distinct(), buyers, _OFFER, ["prior_buyers"]))
 
-    by_popularity = [F.desc("prior_buyers"), "coupon_upc"]
-    favourites = top_k_per_group(popularity, k, ["campaign_id"], by_popularity).drop("rank")
-    recipients = lookup_side(campaigns.join(starts, "campaign_id", "left_semi").distinct())
-    own = spend.join(recipients, _RECIPIENT, "left_semi").join(popularity, _OFFER)
-    candidates = (
-        stack(own, recipients.join(lookup_side(favourites), "campaign_id"))
-        .groupBy(*_RECIPIENT, "coupon_upc", "prior_buyers")
-        .agg(F.expr("zeroifnull(max(cents)) / 100 AS prior_spend"))
+
+def _covered_products(coupons: DataFrame) -> DataFrame:
+    offer = F.expr("bigint(campaign_id) AS group"), F.expr("bigint(coupon_upc) AS set_id")
+    return coupons.groupBy(*offer).agg(F.expr("collect_set(nvl2(coupon_upc, bigint(product_id), NULL)) AS items"))
+
+
+def _prior_purchases(lines: DataFrame, covered: DataFrame, most_broadcast: int = 500_000) -> DataFrame:
+    """Per campaign and household, the covered products that it bought before the start and its cents on each."""
+    campaigns_of = materialize(
+        covered.select("product_id", "campaign_id", "start_date")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("campaign_id", "start_date")).alias("campaigns"))
+    )
+    if campaigns_of.count() <= most_broadcast:
+        # A shuffle by product would part a household's lines again and gather those of a staple in one task.
+        campaigns_of = F.broadcast(campaigns_of)
+    sales = lines.where("sales_value > 0").selectExpr(
+        "household_id", "product_id", "sales_value", "to_date(transaction_timestamp) AS day"
+    )
+
+    def per_campaign(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(campaigns_of, "product_id")
+            .select(*rows.columns, F.inline("campaigns"))
+            .where("day < start_date")
+            .groupBy(*_RECIPIENT, "product_id")
+            .agg(sales_cents())
+            .groupBy(*_RECIPIENT)
+            .agg(F.expr("collect_list(struct(bigint(product_id) AS item, cents)) AS bought"))
+        )
+
+    return in_pieces(sales, ["household_id"], per_campaign).selectExpr(
+        "bigint(campaign_id) AS group",
+        "bigint(household_id) AS owner",
+        "bought.item AS items",
+        "bought.cents AS weights",
     )
-    chosen = top_k_per_group(candidates, k, _RECIPIENT, [F.desc("prior_spend"), *by_popularity], "coupon_rank")
-    return chosen.select(*_RECIPIENT, "coupon_upc", "coupon_rank", "prior_spend", "prior_buyers")
 
 
 def recommend_products(lines: DataFrame, pairs: DataFrame, min_confidence: float = 0.05, k: int = 10) -> DataFrame:

@@ -1,6 +1,7 @@
 """Grouping by keys that mostly have a handful of rows, but may have very many."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import ColumnOrName
 from tillworks.runtime import is_small
 
+# About the most rows that ``in_pieces`` gives to one task.
+PIECE_SETTING, PIECE_ROWS = "spark.tillworks.rowsPerPiece", 1_000_000
+
 
 def hot_values(
     df: DataFrame, key: str, min_rows: int = 100_000, fraction: float = 0.001, most: int = 1000
@@ -21,6 +25,28 @@ def hot_values(
     return [row[key] for row in found] if len(found) <= most else None
 
 
+def in_pieces(df: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarise(df)`` in tasks whose memory does not grow with the table. It has to group by at least the ``keys``.
+
+    Spark aggregates before it shuffles. Where most groups are tiny that saves little, and every task builds a hash
+    table as large as its whole input. Here the rows are first dealt by key into as many pieces as their number calls
+    for. Only the few ``hot_values``, which would overfill a piece, are aggregated where they lie; if they are too
+    many to list, all rows are.
+    """
+    pieces = math.ceil(df.count() / int(df.sparkSession.conf.get(PIECE_SETTING, str(PIECE_ROWS))))
+    if pieces <= 1:
+        return summarise(df)
+    pieces = max(pieces, df.sparkSession.sparkContext.defaultParallelism)
+    digest = F.xxhash64(*keys)
+    hot = hot_values(df.select(digest.alias("digest")), "digest")
+    if hot is None:
+        return summarise(df)
+    if not hot:
+        return summarise(df.repartition(pieces, *keys))
+    is_hot = digest.isin(hot)
+    return summarise(df.where(~is_hot).repartition(pieces, *keys)).unionByName(summarise(df.where(is_hot)))
+
+
 def sums_and_distinct(
     df: DataFrame, keys: Sequence[str], sums: Mapping[str, ColumnOrName], distinct: str, name: str, **sampling
 ) -> DataFrame:
