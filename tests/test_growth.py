@@ -71,3 +71,24 @@ def test_coupons_are_chosen_without_a_row_per_household_and_coupon(spark):
         chosen = effort.add(personalisation.select_coupons(*tables, k=2))
     assert_rows(chosen, [(1, household, n, n + 1, 2.0, 200) for household in everyone for n in range(2)])
     assert effort.widest_step <= 1000
+
+
+def neighbouring_products(spark):
+    """Households that each bought one of 60 products, all of which imply each other, the nearer the more."""
+    lines = table(spark, "transaction_lines", [line(n, product_id=n % 60) for n in range(600)] * 2)
+    pairs = [(a, b, 1 - (b - a) / 100, 1 - (b - a) / 100, 2.0) for b in range(60) for a in range(b)]
+    columns = "product_1 long, product_2 long, confidence_1_to_2 double, confidence_2_to_1 double, lift double"
+    nearest = [(n, abs(n % 60 - 1), 1, n % 60, 0.99, 2.0) for n in range(600)]
+    return lines, local_table(spark, pairs, columns), nearest
+
+
+def test_candidates_for_a_recommendation_are_not_shuffled(spark):
+    lines, pairs, nearest = neighbouring_products(with_pieces_of(spark, 500))
+    effort = Effort()
+    assert_rows(effort.add(personalisation.recommend_products(lines, pairs, k=1)), nearest)
+    assert effort.shuffled_rows <= 1200
+
+
+def test_rules_too_many_to_broadcast_give_the_same_recommendations(spark):
+    lines, pairs, nearest = neighbouring_products(spark)
+    assert_rows(personalisation.recommend_products(lines, pairs, k=1, most_broadcast=10), nearest)

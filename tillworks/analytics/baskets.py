@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics.lines import merchandise
 from tillworks.functions.dates import day_name, day_of_week, month_abbreviation, time_of_day
 from tillworks.functions.numbers import cents, exact_product, percent
-from tillworks.operators.grouping import sums_and_distinct
+from tillworks.operators.grouping import in_pieces, sums_and_distinct
 from tillworks.operators.itemsets import co_occurrences, frequent_itemsets, pair_counts
 from tillworks.operators.ordering import global_rank, rank_within
 from tillworks.operators.sequences import frequent_sequences
@@ -178,8 +178,8 @@ def product_rules(
     lines: DataFrame, products: DataFrame, min_baskets: int = MIN_BASKETS, min_count: int = MIN_PAIR_COUNT
 ) -> DataFrame:
     """Pairs among all frequent products, with lift and the chi-square statistic of their 2 × 2 table."""
-    held = merchandise(lines.select("basket_id", "product_id").distinct(), products)
-    contents = materialize(held.selectExpr("basket_id", "product_id AS item"))
+    held = in_pieces(lines.select("basket_id", "product_id"), ["basket_id"], lambda piece: piece.distinct())
+    contents = materialize(merchandise(held, products).selectExpr("basket_id", "product_id AS item"))
     frequent = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
     excess = exact_product("baskets", "all_baskets") - exact_product("baskets_1", "baskets_2")
     margins = "double(baskets_1) * baskets_2 * (all_baskets - baskets_1) * (all_baskets - baskets_2)"

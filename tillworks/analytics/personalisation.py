@@ -7,8 +7,9 @@ from tillworks.analytics.features import COUPONS_PER_SELECTION, SELECTIVE_CAMPAI
 from tillworks.analytics.lines import sales_cents
 from tillworks.operators.grouping import in_pieces
 from tillworks.operators.joins import many_to_many_join
-from tillworks.operators.ordering import top_k_per_group
+from tillworks.operators.ordering import global_rank, top_k_per_group
 from tillworks.operators.overlaps import heaviest_sets, owners_reached
+from tillworks.operators.tabulation import stack
 from tillworks.runtime import materialize
 
 _OFFER = ["campaign_id", "coupon_upc"]
@@ -85,25 +86,43 @@ def _prior_purchases(lines: DataFrame, covered: DataFrame, most_broadcast: int =
     )
 
 
-def recommend_products(lines: DataFrame, pairs: DataFrame, min_confidence: float = 0.05, k: int = 10) -> DataFrame:
+def recommend_products(
+    lines: DataFrame, pairs: DataFrame, min_confidence: float = 0.05, k: int = 10, most_broadcast: int = 2_000_000
+) -> DataFrame:
     """For each household, the ``k`` products that it has not bought and that its purchases imply most confidently.
 
     ``pairs`` are the ``product_rules``; only those with a lift above 1 count. ``because_of`` is the purchase behind a
-    product's best rule.
+    product's best rule. Up to ``most_broadcast`` rules are sent to the households, whose candidates then never leave
+    their task. More rules than that meet the purchases in a tiled join.
     """
     both_ways = """stack(2,
         product_1, product_2, confidence_1_to_2,
         product_2, product_1, confidence_2_to_1
     ) AS (because_of, product_id, confidence)"""
     directed = pairs.where("lift > 1").selectExpr(both_ways, "lift")
-    rules = materialize(directed.where(F.col("confidence") >= min_confidence))
-    bought = materialize(lines.select("household_id", "product_id").distinct())
-    candidates = (
-        many_to_many_join(bought.toDF("household_id", "because_of"), rules, "because_of")
-        .groupBy(*bought.columns)
-        .agg(F.expr("min(struct(-confidence, because_of, confidence, lift)) AS best"))
-        .join(bought, bought.columns, "left_anti")
-    )
-    order = [F.desc("best.confidence"), "product_id"]
-    chosen = top_k_per_group(candidates, k, ["household_id"], order, "recommendation_rank")
-    return chosen.select(*bought.columns, "recommendation_rank", "best.because_of", "best.confidence", "best.lift")
+    kept = materialize(directed.where(F.col("confidence") >= min_confidence))
+    # One order decides both a candidate's best rule and its rank, so a rule's place in it is all that has to travel.
+    rules = materialize(global_rank(kept, [], [F.desc("confidence"), "product_id", "because_of"], "place"))
+    # A product also implies itself, ahead of every rule, which marks the candidates that are bought already.
+    itself = rules.selectExpr("product_id AS because_of", "product_id", "0L AS place").distinct()
+    implied = materialize(stack(rules.select(*itself.columns), itself))
+    purchases = lines.selectExpr("household_id", "product_id AS because_of")
+
+    def choose(fired: DataFrame) -> DataFrame:
+        candidates = (
+            fired.where("place > 0 OR household_id IS NOT NULL")
+            .groupBy("household_id", "product_id")
+            .agg(F.min("place").alias("place"))
+            .where("place > 0")
+        )
+        return top_k_per_group(candidates.drop("product_id"), k, ["household_id"], ["place"], "recommendation_rank")
+
+    def choose_in_place(piece: DataFrame) -> DataFrame:
+        return choose(piece.distinct().join(F.broadcast(implied), "because_of"))
+
+    if rules.count() <= most_broadcast:
+        chosen = in_pieces(purchases, ["household_id"], choose_in_place).join(F.broadcast(rules), "place")
+    else:
+        chosen = choose(many_to_many_join(materialize(purchases.distinct()), implied, "because_of"))
+        chosen = chosen.join(rules, "place")
+    return chosen.select("household_id", "product_id", "recommendation_rank", "because_of", "confidence", "lift")

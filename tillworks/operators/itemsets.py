@@ -17,9 +17,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.grouping import PIECE_ROWS, in_pieces
 from tillworks.operators.ordering import global_rank
 from tillworks.operators.tabulation import local_table, stack
-from tillworks.runtime import lookup_side, materialize, shuffle_partitions, spread
+from tillworks.runtime import lookup_side, materialize, shuffle_partitions
 
 # Up to this many items, all their pairs are counted in every task and the baskets stay where they are.
 SHORT_LIST = 256
@@ -139,9 +140,9 @@ def pair_counts(
     """``co_occurrences`` for any number of items, from the distinct ``basket_id`` and ``item`` rows in ``contents``.
 
     The item × item matrix is cut into stripes of rows that fit in a task. A basket is sent once to each stripe that
-    owns one of its items, so the work of a huge basket is shared by all stripes. Items are dealt to stripes in turn,
-    by popularity, and a stripe that would still get too many baskets is salted into shards. An unsalted stripe sees
-    all baskets of its rows and drops rare pairs before they leave the task.
+    owns one of its items, as far as that stripe needs it, so the work of a huge basket is shared by all stripes. Items
+    are dealt to stripes in turn, by popularity, and a stripe that would still get too many baskets is salted into
+    shards. An unsalted stripe sees all baskets of its rows and drops rare pairs before they leave the task.
     """
     ranked = global_rank(items.select("item", "baskets"), [], [F.desc("baskets"), "item"], "code", "size")
     codes = materialize(ranked.withColumn("code", F.expr("CAST(code - 1 AS int)")))
@@ -152,14 +153,16 @@ def pair_counts(
         F.expr(f"ceil(sum(baskets) / {baskets_per_task}) AS shards")
     )
     # A pair is counted in the row of its less popular item, so a basket's most popular item needs no row.
-    owners = f"explode(array_distinct(transform(slice(codes, 2, size(codes)), code -> code % {stripes})))"
+    owners = f"reverse(transform(slice(codes, 2, size(codes)), code -> code % {stripes}))"
+    up_to_last_owned = "slice(codes, 1, size(codes) + 1 - int(array_position(owners, stripe))) AS codes"
+    coded = contents.join(codes.select("item", "code"), "item").select("basket_id", "code")
+    in_order = F.sort_array(F.collect_list("code")).alias("codes")
     routed = (
-        contents.join(codes.select("item", "code"), "item")
-        .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .withColumn("stripe", F.expr(owners))
+        in_pieces(coded, ["basket_id"], lambda piece: piece.groupBy("basket_id").agg(in_order))
+        .withColumn("owners", F.expr(owners))
+        .withColumn("stripe", F.explode(F.array_distinct("owners")))
         .join(lookup_side(shards), "stripe")
-        .selectExpr("stripe", "shards", "pmod(xxhash64(basket_id), shards) AS shard", "codes")
+        .selectExpr("stripe", "shards", "pmod(xxhash64(basket_id), shards) AS shard", up_to_last_owned)
     )
 
     def count_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +187,7 @@ def pair_counts(
         return codes.selectExpr(f"code AS code_{number}", f"struct(item, baskets) AS side_{number}")
 
     return (
-        spread(routed, "stripe", "shards", "shard")
+        routed.repartition(max(shuffle_partitions(routed), load // PIECE_ROWS), "stripe", "shards", "shard")
         .groupBy("stripe", "shards", "shard")
         .applyInArrow(count_stripe, "code_1 bigint, code_2 bigint, n bigint")
         .groupBy("code_1", "code_2")
