@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 
 from tests.comparing import assert_rows
-from tests.made_up import line, table
+from tests.made_up import END, line, table
 from tests.plans import recorded_plans
 from tests.stages import Effort
-from tillworks.analytics import personalisation
-from tillworks.operators import grouping, overlaps
+from tillworks.analytics import attribution, personalisation
+from tillworks.operators import grouping, joins, overlaps
 from tillworks.operators.tabulation import local_table
 
 pytestmark = pytest.mark.background
@@ -92,3 +92,28 @@ def test_candidates_for_a_recommendation_are_not_shuffled(spark):
 def test_rules_too_many_to_broadcast_give_the_same_recommendations(spark):
     lines, pairs, nearest = neighbouring_products(spark)
     assert_rows(personalisation.recommend_products(lines, pairs, k=1, most_broadcast=10), nearest)
+
+
+def test_neither_a_busy_card_nor_a_wide_coupon_multiplies_redemptions(at_scale):
+    many, wide = range(1, 301), 1000
+    purchases = [line(household, product_id=n) for n in many for household in (0, n)]
+    offered = [{"coupon_upc": coupon, "product_id": n, "campaign_id": 1} for n in many for coupon in (n, wide)]
+    uses = [(household, coupon, 1, END.date()) for n in many for household, coupon in ((0, n), (n, wide))]
+    columns = "household_id long, coupon_upc long, campaign_id long, redemption_date date"
+    tables = (
+        local_table(at_scale, [*uses, (0, wide, 1, END.date())], columns),
+        table(at_scale, "coupons", offered),
+        table(at_scale, "transaction_lines", purchases),
+    )
+    with recorded_plans(Effort) as effort:
+        traced = effort.add(attribution.trace_redemptions(*tables))
+    expected = [(*use, 1, "matched", 1, 1.0 if use[0] else 0.5) for use in uses]
+    assert_rows(traced, [*expected, (0, wide, 1, END.date(), 1, "matched", 300, 150.0)])
+    assert effort.widest_step <= 2000
+
+
+@pytest.mark.parametrize("words, most", [(1, 20_000), (1000, 400)], ids=["full bitmap", "sparse bitmap"])
+def test_possible_matches_lose_no_row_whatever_the_width_of_the_key(spark, words, most):
+    wanted = spark.range(-10_000, 10_000, 100).selectExpr("int(id) AS id")
+    passed = [key for (key,) in joins.possible_matches(spark.range(-10_000, 10_000), wanted, ["id"], words).collect()]
+    assert set(passed) >= set(range(-10_000, 10_000, 100)) and len(set(passed)) == len(passed) <= most

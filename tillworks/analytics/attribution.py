@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import cents
-from tillworks.operators.joins import many_to_many_join
+from tillworks.operators.joins import many_to_many_join, possible_matches
 from tillworks.operators.tabulation import stack
 from tillworks.runtime import lookup_side, materialize
 
@@ -23,34 +23,51 @@ def trace_redemptions(redemptions: DataFrame, coupons: DataFrame, lines: DataFra
     is_sale = F.col("sales_value") > 0
     bought = materialize(
         lines.withColumn("redemption_date", F.to_date("transaction_timestamp"))
+        .transform(possible_matches, dated, _DAY)
         .join(lookup_side(dated.select(*_DAY).distinct()), _DAY, "left_semi")
         .groupBy(*_DAY, "product_id")
         .agg(F.count_if(is_sale).alias("lines"), F.sum(F.when(is_sale, cents("sales_value"))).alias("cents"))
     )
-    day = F.struct(*_DAY).alias("day")
-    sold = bought.where("lines > 0").select(day, "product_id", "lines", "cents")
+    covered = materialize(coupons.select(*_OFFER, "product_id").distinct())
+    offers = covered.groupBy(*_OFFER).agg(F.count("*").alias("covered_products"))
+    visits = bought.groupBy(*_DAY).agg(F.count("*").alias("bought_products"))
+    sized = materialize(dated.join(lookup_side(offers), _OFFER, "left").join(lookup_side(visits), _DAY, "left"))
     matches = (
-        many_to_many_join(dated.select(*_REDEMPTION, day), sold, "day")
-        .join(coupons, [*_OFFER, "product_id"], "left_semi")
+        _matching_sales(sized, bought.where("lines > 0"), covered)
         .withColumn("claims", F.count("*").over(Window.partitionBy(*_DAY, "product_id")))
         .groupBy(*_REDEMPTION)
         .agg(F.sum("lines").alias("matched_lines"), F.expr("sum(cents / claims) / 100 AS attributed_sales"))
     )
     status = """CASE
-        WHEN is_known IS NULL THEN 'unknown_coupon'
-        WHEN has_visit IS NULL THEN 'no_visit'
+        WHEN covered_products IS NULL THEN 'unknown_coupon'
+        WHEN bought_products IS NULL THEN 'no_visit'
         WHEN matched_lines IS NULL THEN 'no_product'
         ELSE 'matched'
     END AS status"""
     return (
-        dated.join(lookup_side(coupons.selectExpr(*_OFFER, "true AS is_known").distinct()), _OFFER, "left")
-        .join(bought.selectExpr(*_DAY, "true AS has_visit").distinct(), _DAY, "left")
-        .join(matches, _REDEMPTION, "left")
+        sized.join(matches, _REDEMPTION, "left")
         .selectExpr(*_REDEMPTION, "redemptions", status, "matched_lines", "attributed_sales")
         .fillna(0, ["matched_lines", "attributed_sales"])
     )
 
 
+def _matching_sales(sized: DataFrame, sold: DataFrame, covered: DataFrame) -> DataFrame:
+    """Each redemption with the products that its coupon covers and that its household was sold that day.
+
+    A redemption goes through the shorter of the two lists and looks its products up in the other. A card that a whole
+    chain shares has very many redemptions and products every day, and is not paired with all of them.
+    """
+    day, offer = F.struct(*_DAY).alias("day"), F.struct(*_OFFER).alias("offer")
+    short_day = sized.where("bought_products <= covered_products").select(*_REDEMPTION, day)
+    short_offer = sized.where("bought_products > covered_products").select(*_REDEMPTION, offer)
+    by_day = many_to_many_join(short_day, sold.select(day, "product_id", "lines", "cents"), "day")
+    by_offer = many_to_many_join(short_offer, covered.select(offer, "product_id"), "offer")
+    return stack(
+        by_day.drop("day").join(covered, [*_OFFER, "product_id"], "left_semi"),
+        by_offer.drop("offer").join(sold, [*_DAY, "product_id"]),
+    )
+
+
 def attributed_totals(traced: DataFrame, key: str) -> DataFrame:
     """Redemptions and attributed sales per coupon or campaign."""
     return traced.groupBy(key).agg(*(F.sum(total).alias(total) for total in ("redemptions", "attributed_sales")))

@@ -33,6 +33,19 @@ def join_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def possible_matches(df: DataFrame, others: DataFrame, keys: Sequence[str], words: int = 1 << 19) -> DataFrame:
+    """Every row of ``df`` whose keys occur in ``others``, and some whose keys do not, without shuffling ``df``.
+
+    The keys of ``others`` are hashed into a bitmap of at most ``words`` × 64 bits, which can be broadcast however many
+    they are. The fuller it gets, the more rows pass in vain, so an exact join has to follow.
+    """
+    digest = F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(digest, 6), words)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return df.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = 500) -> DataFrame:
     """An inner join whose output stays evenly spread when a key has many rows on both sides.
 
