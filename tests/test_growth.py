@@ -10,7 +10,7 @@ from tests.made_up import END, line, table
 from tests.plans import recorded_plans
 from tests.stages import Effort
 from tillworks.analytics import attribution, personalisation
-from tillworks.operators import grouping, joins, overlaps
+from tillworks.operators import grouping, joins, overlaps, sampling
 from tillworks.operators.tabulation import local_table
 
 pytestmark = pytest.mark.background
@@ -117,3 +117,13 @@ def test_possible_matches_lose_no_row_whatever_the_width_of_the_key(spark, words
     wanted = spark.range(-10_000, 10_000, 100).selectExpr("int(id) AS id")
     passed = [key for (key,) in joins.possible_matches(spark.range(-10_000, 10_000), wanted, ["id"], words).collect()]
     assert set(passed) >= set(range(-10_000, 10_000, 100)) and len(set(passed)) == len(passed) <= most
+
+
+def test_a_sample_groups_a_bounded_number_of_rows_in_a_task(spark):
+    def placements(session):
+        return session.range(40_000, numPartitions=2).selectExpr("id % 39000 AS product_id")
+
+    with recorded_plans(Effort) as effort:
+        drawn = sampling.sample_rows(placements(with_pieces_of(spark, 2000)), 100)
+    assert_rows(drawn, sampling.sample_rows(placements(spark), 100).collect())
+    assert effort.groups_per_task <= 2000

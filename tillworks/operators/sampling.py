@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.grouping import in_pieces
 from tillworks.operators.ordering import global_rank
 from tillworks.operators.tabulation import row_count
 from tillworks.runtime import materialize, spread
@@ -92,9 +93,9 @@ def _descend(prefix: str, before: int, branches: list[tuple[str, int]]) -> tuple
 def number_copies(df: DataFrame, name: str = "copy", copies_per_task: int = 100_000) -> DataFrame:
     """Every row, with equal rows numbered from 0, which gives each an identity that a retried task reproduces.
 
-    Copies are counted before the shuffle and made again after it. A row with very many copies is dealt out in runs.
+    Copies are counted in tasks of bounded size and then made again. A row with very many copies is dealt out in runs.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    counted = in_pieces(df, df.columns, lambda piece: piece.groupBy(*df.columns).agg(F.count("*").alias("_copies")))
     few = counted.where(f"_copies <= {copies_per_task}").withColumn("_first", F.lit(0))
     many = (
         counted.where(f"_copies > {copies_per_task}")
