@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.made_up import END, line, table
@@ -12,6 +13,8 @@ from tests.stages import Effort
 from tillworks.analytics import attribution, personalisation
 from tillworks.operators import grouping, joins, overlaps, sampling
 from tillworks.operators.tabulation import local_table
+from tillworks.streaming import intake
+from tillworks.streaming.store import TableStore
 
 pytestmark = pytest.mark.background
 
@@ -127,3 +130,20 @@ def test_a_sample_groups_a_bounded_number_of_rows_in_a_task(spark):
         drawn = sampling.sample_rows(placements(with_pieces_of(spark, 2000)), 100)
     assert_rows(drawn, sampling.sample_rows(placements(spark), 100).collect())
     assert effort.groups_per_task <= 2000
+
+
+def test_intake_groups_a_bounded_number_of_lines_in_a_task(spark, tmp_path):
+    session = with_pieces_of(spark, 2000)
+    store, products = TableStore(session, tmp_path), table(session, "products", [{"product_id": 1}])
+
+    def take_in(first: int, last: int) -> None:
+        baskets = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last)))
+        lines = table(session, "transaction_lines", [line()] * 2).withColumn("basket_id", baskets)
+        store.apply_once(f"from-{first}", lambda _: intake.take_in(store, lines, products))
+
+    with recorded_plans(Effort) as effort:
+        take_in(1, 12_000)
+    take_in(10_001, 15_000)
+    assert_rows(store.read(intake.DAILY_COUNTS), [(END.date(), 34_000, 19_000, 0, 15_000, 15_000.0)])
+    assert store.read(intake.ACCEPTED).count() == 15_000
+    assert effort.groups_per_task <= 2000

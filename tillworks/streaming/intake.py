@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import cents, dollars
+from tillworks.operators.grouping import in_pieces
 from tillworks.operators.tabulation import stack
 from tillworks.runtime import in_parallel, materialize
 from tillworks.streaming.pruning import in_periods_of, of_baskets_in
@@ -13,6 +14,8 @@ ACCEPTED, QUARANTINE, DAILY_COUNTS = "accepted_lines", "quarantine", "daily_inta
 REPEAT, UNLISTED = "repeat", "unlisted"
 
 _TIME = "transaction_timestamp"
+# No amounts here: Spark normalises the doubles that it groups by, and would shuffle a second time.
+_SPREAD_BY = ["basket_id", _TIME]
 _COUNTS = ("received", "repeats", "unlisted", "accepted")
 
 
@@ -23,15 +26,15 @@ def take_in(store: TableStore, lines: DataFrame, products: DataFrame) -> None:
     line and ``reason``, with its number of ``copies``.
     """
     columns = lines.columns
-    copies = lines.groupBy(*columns).agg(F.count("*").alias("received"))
+    seen = lines.withColumn("is_new", F.lit(True))
     if ACCEPTED in store:
         # Equal lines have equal weeks and dates, so only the batch's own need to be searched.
         touched = in_periods_of(lines, F.col("week")) & in_periods_of(lines, F.to_date(_TIME))
         originals = stack(store.read(ACCEPTED), store.read(QUARANTINE).where(F.col("reason") == UNLISTED))
-        known = of_baskets_in(originals.where(touched), lines)
-        copies = copies.join(known.selectExpr(*columns, "0 AS originals"), columns, "left").fillna(1, ["originals"])
-    else:
-        copies = copies.withColumn("originals", F.lit(1))
+        known = materialize(of_baskets_in(originals.where(touched), lines).select(*columns))
+        seen = stack(seen, known.withColumn("is_new", F.lit(False)))
+    counts = F.count_if("is_new").alias("received"), F.expr("int(every(is_new)) AS originals")
+    copies = in_pieces(seen, _SPREAD_BY, lambda piece: piece.groupBy(*columns).agg(*counts)).where("received > 0")
     sorted_out = materialize(
         copies.join(products.selectExpr("product_id", "true AS is_listed"), "product_id", "left").selectExpr(
             *columns,
