@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tests.plans import Plans
@@ -25,6 +26,18 @@ class Effort(Plans):
         return super().add(df)
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a count of the rows that any job reads from it, also one that writes nothing."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator) -> Iterator:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
 def _steps(plan) -> Iterator:
     if plan.nodeName() == "AdaptiveSparkPlan":
         yield from _steps(plan.executedPlan())

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.made_up import END, line, table
+from tests.made_up import END, before_end, line, table
 from tests.plans import recorded_plans
-from tests.stages import Effort
+from tests.stages import Effort, counting_reads
 from tillworks.analytics import attribution, personalisation
 from tillworks.operators import grouping, joins, overlaps, sampling
 from tillworks.operators.tabulation import local_table
@@ -33,6 +33,13 @@ def test_a_hot_key_is_aggregated_before_rows_are_dealt_into_pieces(spark):
     assert effort.shuffled_rows < 1000
 
 
+def test_a_hot_key_is_dealt_in_one_part_per_task_that_read_it(spark):
+    rows = with_pieces_of(spark, 50_000).range(300_000, numPartitions=3).selectExpr("IF(id < 900, id, NULL) AS key")
+    counted = grouping.in_pieces(rows, ["key"], lambda piece, part: piece.groupBy("key", part).count(), part="part")
+    parts = [(None, 0, 99_100), (None, 1, 100_000), (None, 2, 100_000)]
+    assert_rows(counted, [*parts, *((key, None, 1) for key in range(900))])
+
+
 @pytest.mark.parametrize("tile_side", [10**6, 60], ids=["one tile", "bands and blocks"])
 def test_overlaps_match_enumeration(spark, tile_side):
     draw = random.Random(2)
@@ -76,6 +83,54 @@ def test_coupons_are_chosen_without_a_row_per_household_and_coupon(spark):
     assert effort.widest_step <= 1000
 
 
+@pytest.mark.parametrize("busy_card", [7, None])
+def test_coupons_are_chosen_from_two_passes_over_the_lines_despite_a_busy_card(spark, busy_card):
+    session = with_pieces_of(spark, 100_000)
+    lines = session.range(300_000, numPartitions=3).select(
+        F.when(F.col("id") < 2, F.col("id")).otherwise(busy_card).alias("household_id"),
+        F.expr("id % 2 AS product_id"),
+        F.expr("0.01D AS sales_value"),
+        F.expr("TIMESTAMP_NTZ '2023-06-01' AS transaction_timestamp"),
+    )
+    campaign = {"campaign_id": 1, "campaign_type": "Type A", "start_date": date(2024, 1, 1)}
+    offered = [{"coupon_upc": upc, "product_id": n, "campaign_id": 1} for upc, n in ((10, 0), (20, 0), (20, 1))]
+    tables, reads = zip(
+        counting_reads(lines),
+        counting_reads(table(session, "campaigns", [{"campaign_id": 1, "household_id": n} for n in (1, 7)])),
+        counting_reads(table(session, "campaign_descriptions", [campaign])),
+        counting_reads(table(session, "coupons", offered * 10_000)),
+    )
+    spent = 1499.99 if busy_card else 0.0
+    expected = [(1, 1, 20, 1, 0.01, 3), (1, 1, 10, 2, 0.0, 2)]
+    expected += [(1, 7, 20, 1, 2 * spent, 3), (1, 7, 10, 2, spent, 2)]
+    assert_rows(personalisation.select_coupons(*tables), expected)
+    assert [read.value for read in reads] == [2 * 300_000, 2, 1, 2 * 30_000]
+
+
+@pytest.mark.parametrize("campaign_type", ["Type A", None])
+def test_coupons_are_chosen_among_null_keys_repeats_and_late_purchases(spark, campaign_type):
+    early = before_end(days=1)
+    purchases = [
+        *[line(1, sales=2, at=early)] * 2,
+        line(1, sales=50),
+        line(1, sales=50, transaction_timestamp=None),
+        line(1, sales=50, at=early, product_id=None),
+        line(2, sales=50, at=early, product_id=2),
+        line(None, sales=50, at=early),
+    ]
+    offered = [(10, 1), (10, 1), (10, None), (None, 2)]
+    campaign = {"campaign_id": 1, "campaign_type": campaign_type, "start_date": END.date()}
+    chosen = personalisation.select_coupons(
+        table(spark, "transaction_lines", purchases),
+        table(spark, "campaigns", [{"campaign_id": 1, "household_id": n} for n in (1, 1, 2, None)]),
+        table(spark, "campaign_descriptions", [campaign, campaign, campaign | {"start_date": None}]),
+        table(spark, "coupons", [{"coupon_upc": upc, "product_id": n, "campaign_id": 1} for upc, n in offered]),
+    )
+    spent = {1: 4.0, 2: 0.0, None: 0.0}
+    expected = [row for n in spent for row in ((1, n, 10, 1, spent[n], 2), (1, n, None, 2, 0.0, 0))]
+    assert_rows(chosen, expected if campaign_type else [])
+
+
 def neighbouring_products(spark):
     """Households that each bought one of 60 products, all of which imply each other, the nearer the more."""
     lines = table(spark, "transaction_lines", [line(n, product_id=n % 60) for n in range(600)] * 2)

@@ -26,8 +26,11 @@ def select_coupons(
     """
     selective = descriptions.where((F.col("campaign_type") == SELECTIVE_CAMPAIGN_TYPE) & F.isnotnull("start_date"))
     starts = selective.select("campaign_id", "start_date").distinct()
+    # Campaigns are few. As a local table they become part of each plan below, instead of being read again for it.
+    starts = starts.sparkSession.createDataFrame(starts.toArrow(), starts.schema)
     offers = materialize(in_pieces(coupons.join(starts, "campaign_id", "left_semi"), _OFFER, _covered_products))
-    histories = materialize(_prior_purchases(lines, coupons.join(starts, "campaign_id")))
+    covered = offers.selectExpr("group AS campaign_id", "explode(items) AS product_id")
+    histories = _prior_purchases(lines, covered.join(starts, "campaign_id"))
     buyers = materialize(owners_reached(offers, histories)).selectExpr("(group, set_id) AS offer", "reach AS priority")
     by_popularity = materialize(offers.withColumn("offer", F.struct("group", "set_id")).join(buyers, "offer"))
     recipients = materialize(
@@ -53,35 +56,50 @@ def _covered_products(coupons: DataFrame) -> DataFrame:
 
 
 def _prior_purchases(lines: DataFrame, covered: DataFrame, most_broadcast: int = 500_000) -> DataFrame:
-    """Per campaign and household, the covered products that it bought before the start and its cents on each."""
+    """Store, per campaign and household, the covered products that it bought before the start and its cents on each."""
     campaigns_of = materialize(
         covered.select("product_id", "campaign_id", "start_date")
         .distinct()
         .groupBy("product_id")
         .agg(F.collect_list(F.struct("campaign_id", "start_date")).alias("campaigns"))
     )
-    if campaigns_of.count() <= most_broadcast:
+    products, last_start = campaigns_of.selectExpr("count(*)", "string(max(array_max(campaigns.start_date)))").first()
+    if products <= most_broadcast:
         # A shuffle by product would part a household's lines again and gather those of a staple in one task.
         campaigns_of = F.broadcast(campaigns_of)
     sales = lines.where("sales_value > 0").selectExpr(
         "household_id", "product_id", "sales_value", "to_date(transaction_timestamp) AS day"
     )
+    bought = F.expr("collect_list(struct(bigint(product_id) AS product_id, cents)) AS bought")
 
-    def per_campaign(rows: DataFrame) -> DataFrame:
+    def per_campaign(rows: DataFrame, *part: str) -> DataFrame:
         return (
             rows.join(campaigns_of, "product_id")
             .select(*rows.columns, F.inline("campaigns"))
             .where("day < start_date")
-            .groupBy(*_RECIPIENT, "product_id")
+            .groupBy(*_RECIPIENT, *part, "product_id")
             .agg(sales_cents())
-            .groupBy(*_RECIPIENT)
-            .agg(F.expr("collect_list(struct(bigint(product_id) AS item, cents)) AS bought"))
+            .groupBy(*_RECIPIENT, *part)
+            .agg(bought)
         )
 
-    return in_pieces(sales, ["household_id"], per_campaign).selectExpr(
+    prior = sales.where(F.col("day") < F.lit(last_start).cast("date"))
+    # A line makes a group for every campaign that covers it, so a piece gets half the usual rows.
+    histories = materialize(in_pieces(prior, ["household_id"], per_campaign, weight=2, part="part"))
+    if "part" in histories.columns:
+        busy_households = (
+            histories.where("part IS NOT NULL")
+            .select(*_RECIPIENT, F.inline("bought"))
+            .groupBy(*_RECIPIENT, "product_id")
+            .agg(F.sum("cents").alias("cents"))
+            .groupBy(*_RECIPIENT)
+            .agg(bought)
+        )
+        histories = stack(histories.where("part IS NULL"), materialize(busy_households))
+    return histories.selectExpr(
         "bigint(campaign_id) AS group",
         "bigint(household_id) AS owner",
-        "bought.item AS items",
+        "bought.product_id AS items",
         "bought.cents AS weights",
     )
 

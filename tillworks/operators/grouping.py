@@ -3,7 +3,8 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import ColumnOrName
@@ -25,28 +26,50 @@ def hot_values(
     return [row[key] for row in found] if len(found) <= most else None
 
 
-def in_pieces(df: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_pieces(
+    df: DataFrame,
+    keys: Sequence[str],
+    summarise: Callable[..., DataFrame],
+    weight: int = 1,
+    part: str | None = None,
+) -> DataFrame:
     """``summarise(df)`` in tasks whose memory does not grow with the table. It has to group by at least the ``keys``.
 
     Spark aggregates before it shuffles. Where most groups are tiny that saves little, and every task builds a hash
     table as large as its whole input. Here the rows are first dealt by key into as many pieces as their number calls
-    for. Only the few ``hot_values``, which would overfill a piece, are aggregated where they lie; if they are too
-    many to list, all rows are.
+    for, times their ``weight``. Only the few ``hot_values``, which would overfill a piece, are aggregated where they
+    lie; if they are too many to list, all rows are.
+
+    Setting hot rows apart takes another pass over ``df``. A caller that can merge summaries saves it by naming a
+    ``part`` column. If there are hot keys, each is then dealt in one numbered part per task that read it, and
+    ``summarise`` gets the column's name as a second argument, to group by as well. It is null for the other keys.
     """
-    pieces = math.ceil(df.count() / int(df.sparkSession.conf.get(PIECE_SETTING, str(PIECE_ROWS))))
-    if pieces <= 1:
-        return summarise(df)
-    pieces = max(pieces, df.sparkSession.sparkContext.defaultParallelism)
     digest = F.xxhash64(*keys)
-    hot = hot_values(df.select(digest.alias("digest")), "digest")
-    if hot is None:
+    rows, hot = _count_and_hot_values(df.select(digest.alias("digest")), "digest")
+    pieces = math.ceil(rows / int(df.sparkSession.conf.get(PIECE_SETTING, str(PIECE_ROWS))))
+    if pieces <= 1 or hot is None:
         return summarise(df)
+    pieces = weight * max(pieces, df.sparkSession.sparkContext.defaultParallelism)
     if not hot:
         return summarise(df.repartition(pieces, *keys))
     is_hot = digest.isin(hot)
+    if part:
+        numbered = df.withColumn(part, F.when(is_hot, F.spark_partition_id()))
+        return summarise(numbered.repartition(pieces, *keys, part), part)
     return summarise(df.where(~is_hot).repartition(pieces, *keys)).unionByName(summarise(df.where(is_hot)))
 
 
+def _count_and_hot_values(df: DataFrame, key: str) -> tuple[int, list | None]:
+    """The number of rows and the ``hot_values``, from one pass."""
+    counted = Observation()
+    hot = hot_values(df.observe(counted, F.count("*").alias("rows")), key)
+    try:
+        return counted.get["rows"], hot
+    except (KeyError, Py4JJavaError):
+        # The table is so small that its sample is empty, and Spark has dropped the observation along with it.
+        return df.count(), hot
+
+
 def sums_and_distinct(
     df: DataFrame, keys: Sequence[str], sums: Mapping[str, ColumnOrName], distinct: str, name: str, **sampling
 ) -> DataFrame:
