@@ -10,9 +10,10 @@ from tests.comparing import assert_rows
 from tests.made_up import END, before_end, line, table
 from tests.plans import recorded_plans
 from tests.stages import Effort, counting_reads
-from tillworks.analytics import attribution, personalisation
-from tillworks.operators import grouping, joins, overlaps, sampling
+from tillworks.analytics import attribution, personalisation, quality
+from tillworks.operators import grouping, joins, overlaps, profiling, sampling
 from tillworks.operators.tabulation import local_table
+from tillworks.runtime import SMALL_TABLE_SETTING
 from tillworks.streaming import intake
 from tillworks.streaming.store import TableStore
 
@@ -187,6 +188,31 @@ def test_a_sample_groups_a_bounded_number_of_rows_in_a_task(spark):
     assert effort.groups_per_task <= 2000
 
 
+@pytest.mark.parametrize("key", ["basket_id", "coupon_upc"])
+def test_an_audit_groups_a_bounded_number_of_whole_rows_in_a_task(spark, key):
+    session = with_pieces_of(spark, 2000)
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    rows = session.range(41_000, numPartitions=2).selectExpr(f"id % 200 AS {key}", "id div 200 % 200 AS product_id")
+    effort = Effort()
+    profile = effort.add(quality.profile_tables({"rows": rows}))
+    assert_rows(profile, [("rows", name, "bigint", 41_000, 0, 100.0, 200, None, 1000) for name in rows.columns])
+    assert effort.groups_per_task <= 2000
+
+
+@pytest.mark.parametrize("copies", [0, 2, 200_000], ids=["empty", "repeated", "hot"])
+@pytest.mark.parametrize("key", ["basket_id", "coupon_upc"])
+def test_an_audit_in_pieces_counts_equal_nulls_zeros_and_nans_as_repeats(spark, key, copies):
+    session = with_pieces_of(spark, max(copies, 1))
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    odd = "(1L, 0D), (1L, -0D), (1L, double('NaN')), (1L, double(NULL)), (bigint(NULL), double(NULL))"
+    rows = session.range(copies).selectExpr(f"inline(array({odd})) AS ({key}, sales_value)")
+    profile = quality.profile_tables({"rows": rows}).drop("table_name", "column_type", "pct_complete")
+    some = min(copies, 1)
+    repeats = 5 * copies - 4 * some
+    expected = [(key, 5 * copies, copies, 2 * some, None, repeats)]
+    assert_rows(profile, [*expected, ("sales_value", 5 * copies, 2 * copies, 3 * some, 2 * copies, repeats)])
+
+
 def test_intake_groups_a_bounded_number_of_lines_in_a_task(spark, tmp_path):
     session = with_pieces_of(spark, 2000)
     store, products = TableStore(session, tmp_path), table(session, "products", [{"product_id": 1}])

Count repeated rows of large tables in pieces of bounded size

Symptom: data_quality_audit held all rows of a task's input in memory, which spills once file splits are large, and needed more disk than its budget.
Evidence: Grouping whole rows before the shuffle only cut 8,481,032 lines to 8,450,520, and took 134 MB in a task; so did the placements.
Fix: Large tables are dealt into pieces of about half a million rows at most before they are grouped. Lines go by basket and placements by store and week, which also compresses better; hot keys are still grouped where they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1231 -> 1170 s, shuffle 5.23 -> 3.61 GB, spill 1.95 -> 0.00 GB, read 2.21 -> 2.44 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 5387 -> 3724 s, shuffle 31.01 -> 22.16 GB, spill 16.36 -> 0.00 GB, read 13.32 -> 14.79 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 1266 -> 1087 s, shuffle 5.02 -> 3.71 GB, spill 2.00 -> 0.00 GB, read 2.30 -> 2.56 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 738 -> 302 MB.

@@ -21,6 +21,9 @@ CODED_COLUMNS = {"transaction_lines": ("week",), "promotions": ("week",), "demog
 # Columns of the two largest tables that have few combinations of values between them.
 FEW_VALUED_COLUMNS = ("week", "quantity", "coupon_disc", "coupon_match_disc", "display_location", "mailer_location")
 
+# A basket's lines share values, as do a store's placements of one week, so they compress well if shuffled together.
+SPREAD_COLUMNS = ("basket_id", "store_id", "week")
+
 USUAL_JOINS = {
     "redemptions_coupons": ("coupon_redemptions", "coupons", ["coupon_upc"]),
     "lines_products": ("transaction_lines", "products", ["product_id"]),
@@ -50,13 +53,16 @@ def table_overview(tables: Tables) -> DataFrame:
 
 def profile_tables(tables: Tables) -> DataFrame:
     """The profile of every column of every table, with zeros counted in the money columns."""
-    profiles = {name: column_profile(table, MONEY_COLUMNS, FEW_VALUED_COLUMNS) for name, table in tables.items()}
+    profiles = {
+        name: column_profile(table, MONEY_COLUMNS, FEW_VALUED_COLUMNS, SPREAD_COLUMNS) for name, table in tables.items()
+    }
     return stack_labelled("table_name", profiles)
 
 
 def gaps_and_repeats(tables: Tables) -> DataFrame:
     """The nulls of every column and the repeated rows of every table: a cheaper part of ``profile_tables``."""
-    return stack_labelled("table_name", {name: nulls_and_repeats(table) for name, table in tables.items()})
+    gaps = {name: nulls_and_repeats(table, spread_by=SPREAD_COLUMNS) for name, table in tables.items()}
+    return stack_labelled("table_name", gaps)
 
 
 def coded_values(tables: Tables) -> DataFrame:

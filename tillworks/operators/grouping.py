@@ -32,13 +32,15 @@ def in_pieces(
     summarise: Callable[..., DataFrame],
     weight: int = 1,
     part: str | None = None,
+    min_pieces: int = 1,
 ) -> DataFrame:
     """``summarise(df)`` in tasks whose memory does not grow with the table. It has to group by at least the ``keys``.
 
     Spark aggregates before it shuffles. Where most groups are tiny that saves little, and every task builds a hash
     table as large as its whole input. Here the rows are first dealt by key into as many pieces as their number calls
-    for, times their ``weight``. Only the few ``hot_values``, which would overfill a piece, are aggregated where they
-    lie; if they are too many to list, all rows are.
+    for, times their ``weight``, and into no fewer than ``min_pieces`` unless they fit in one. Only the few
+    ``hot_values``, which would overfill a piece, are aggregated where they lie; if they are too many to list, all
+    rows are.
 
     Setting hot rows apart takes another pass over ``df``. A caller that can merge summaries saves it by naming a
     ``part`` column. If there are hot keys, each is then dealt in one numbered part per task that read it, and
@@ -49,7 +51,7 @@ def in_pieces(
     pieces = math.ceil(rows / int(df.sparkSession.conf.get(PIECE_SETTING, str(PIECE_ROWS))))
     if pieces <= 1 or hot is None:
         return summarise(df)
-    pieces = weight * max(pieces, df.sparkSession.sparkContext.defaultParallelism)
+    pieces = max(weight * max(pieces, df.sparkSession.sparkContext.defaultParallelism), min_pieces)
     if not hot:
         return summarise(df.repartition(pieces, *keys))
     is_hot = digest.isin(hot)

@@ -5,15 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.grouping import in_pieces
 from tillworks.operators.tabulation import stack
+from tillworks.runtime import is_small
 
+# Up to this many partitions, Spark by default writes a shuffle without holding its rows in memory.
+_UNBUFFERED_PIECES = 200
 
-def nulls_and_repeats(df: DataFrame, zeros_in: Sequence[str] = ()) -> DataFrame:
+
+def nulls_and_repeats(df: DataFrame, zeros_in: Sequence[str] = (), spread_by: Sequence[str] = ()) -> DataFrame:
     """One row per column: its type, the table's rows, its nulls and zeros, and the rows that repeat another.
 
     ``zero_count`` is given for the numeric columns in ``zeros_in`` and is null for the others.
+
+    Nearly every row is a group of its own, so a large table is grouped in pieces. Rows are dealt by those columns of
+    ``spread_by`` that the table has, or else by all. That changes only the cost.
     """
 
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+
     def rows_where(condition: str) -> str:
         return f"coalesce(sum(IF({condition}, _copies, 0)), 0)"
 
@@ -23,12 +34,15 @@ def nulls_and_repeats(df: DataFrame, zeros_in: Sequence[str] = ()) -> DataFrame:
         f" {rows_where(f'`{name}` = 0') if name in zeros_in else 'bigint(NULL)'} AS zero_count)"
         for name, data_type in df.dtypes
     )
-    return (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr(f"{rows_where('true')} AS row_count", "count(*) AS distinct_rows", f"array({columns}) AS profile")
-        .selectExpr("inline(profile)", "row_count", "row_count - distinct_rows AS duplicate_rows")
-    )
+    if is_small(df):
+        copies = count_copies(df)
+    else:
+        keys = [name for name in df.columns if name in spread_by] or df.columns
+        # Whole rows are wide, so a piece gets half the usual number at most.
+        copies = in_pieces(df, keys, count_copies, weight=2, min_pieces=_UNBUFFERED_PIECES)
+    return copies.selectExpr(
+        f"{rows_where('true')} AS row_count", "count(*) AS distinct_rows", f"array({columns}) AS profile"
+    ).selectExpr("inline(profile)", "row_count", "row_count - distinct_rows AS duplicate_rows")
 
 
 def distinct_counts(df: DataFrame, few_valued: Sequence[str] = ()) -> DataFrame:
@@ -58,10 +72,12 @@ def _count_distinct_cells(df: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(df: DataFrame, zeros_in: Sequence[str] = (), few_valued: Sequence[str] = ()) -> DataFrame:
+def column_profile(
+    df: DataFrame, zeros_in: Sequence[str] = (), few_valued: Sequence[str] = (), spread_by: Sequence[str] = ()
+) -> DataFrame:
     """``nulls_and_repeats`` with each column's percent complete and its ``distinct_counts``."""
     return (
-        nulls_and_repeats(df, zeros_in)
+        nulls_and_repeats(df, zeros_in, spread_by)
         .join(F.broadcast(distinct_counts(df, few_valued)), "column_name", "left")
         .selectExpr(
             "column_name",
