@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the order of arrival, the batching and the stops in between."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows, sql_of
 from tests.made_up import END, before_end, line
+from tests.plans import recorded_plans
+from tests.stages import Effort, counting_reads
 from tillworks.operators.tabulation import local_table
 from tillworks.plans import streams
 from tillworks.sources import files
@@ -84,6 +87,56 @@ def test_intake_keeps_one_copy_and_quarantines_the_rest(spark, tmp_path):
     assert_rows(set_aside, [(1, "repeat", 2), (2, "repeat", 2), (2, "unlisted", 1)])
 
 
+def add_to_trips(store: TableStore, lines) -> None:
+    store.apply_once(f"batch-{store.version}", lambda _: summaries.update_trips(store, lines))
+
+
+@pytest.mark.background
+def test_completing_trips_reads_a_batch_once(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for products in (range(60), range(40, 100)):
+        lines, reads = counting_reads(made_up.table(spark, "transaction_lines", [line(product_id=n) for n in products]))
+        add_to_trips(store, lines)
+        assert reads.value == 60
+    assert_rows(store.read("trips"), [(1, 1, END.date(), END, END, 120, 120.0, 120, 100)])
+
+
+@pytest.mark.background
+def test_a_huge_trip_is_totalled_without_shuffling_its_lines_twice(at_scale, tmp_path):
+    store, one = TableStore(at_scale, tmp_path), made_up.table(at_scale, "transaction_lines", [line()])
+    lines = one.selectExpr("* EXCEPT (product_id)", "explode(sequence(1L, 80000) || sequence(1L, 40000)) AS product_id")
+    with recorded_plans(Effort) as effort:
+        add_to_trips(store, lines)
+    assert_rows(store.read("trips"), [(1, 1, END.date(), END, END, 120_000, 120_000.0, 120_000, 80_000)])
+    assert effort.shuffled_rows < 121_000
+
+
+@pytest.mark.background
+def test_trips_with_nulls_repeats_and_empty_batches_survive_merged_folders(spark, tmp_path):
+    store, early = TableStore(spark, tmp_path, merge_width=2), before_end(hours=1)
+    unknown = line(None, None, transaction_timestamp=None, sales_value=None, quantity=None)
+    batches = (
+        [line(), line(), line(product_id=None), line(product_id=None), line(2, product_id=None), unknown, unknown],
+        [],
+        [line(at=early), line(product_id=2)],
+        [line(product_id=2), line(product_id=None), line(2), unknown],
+    )
+    for rows in batches:
+        add_to_trips(store, made_up.table(spark, "transaction_lines", rows))
+    # A null matches nothing that is stored: as a product it counts once per batch, and as a key it starts afresh.
+    known = [(1, 1, END.date(), early, END, 8, 8.0, 8, 4), (2, 1, END.date(), END, END, 2, 2.0, 2, 2)]
+    assert_rows(store.read("trips"), [*known, (None, None, None, None, None, 1, None, None, 1)])
+
+
+def test_trips_that_were_stored_with_a_row_per_product_are_completed(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(summaries, "TRIPS", replace(summaries.TRIPS, few_members=False))
+        add_to_trips(store, made_up.table(spark, "transaction_lines", [line()]))
+    add_to_trips(store, made_up.table(spark, "transaction_lines", [line(), line(product_id=2)]))
+    assert_rows(store.read("trips"), [(1, 1, END.date(), END, END, 3, 3.0, 3, 2)])
+
+
 def test_time_opens_an_episode_and_late_lines_shorten_split_and_withdraw_it(spark, tmp_path):
     def episodes_after(*rows: dict) -> list[tuple]:
         deliver(tmp_path, "transaction_lines", list(rows))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tillworks.analytics.churn import with_churn
 from tillworks.functions.numbers import cents, dollars
 from tillworks.operators.tabulation import stack
+from tillworks.runtime import materialize, shuffle_partitions
 from tillworks.streaming.pruning import near_values_of, of_baskets_in
 from tillworks.streaming.store import ConflictError, TableStore
 
 DELIVERED_FILES = "delivered_files"
 
 _MERGES = {"sum": F.sum, "min": F.min, "max": F.max, "money": lambda amount: dollars(F.sum(cents(amount)))}
+_ROWS_PER_RUN = 50_000
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,10 @@ class RunningSummary:
     A measure is merged by 'sum', 'min', 'max' or, for dollars, 'money'. None of them depends on the order of batches.
     The members seen so far are kept in a second table, of which a batch reads only its own span of ``cluster_by``.
     ``basket_id`` must be the member or one of the keys.
+
+    With ``few_members``, those that a batch adds to a group are kept in a single row, so that the batch is totalled
+    only once. Their number must not grow with the data, and ``basket_id`` and ``cluster_by`` must be among the keys.
+    A task that is run again has to meet the batch's rows in the same order, as it does when it reads files.
     """
 
     table: str
@@ -35,10 +41,15 @@ class RunningSummary:
     member: str
     member_count: str
     cluster_by: str
+    few_members: bool = False
 
     def update(self, store: TableStore, rows: DataFrame) -> None:
         """Merge rows that have the keys, the member and one column per measure."""
         members_table, identity = f"{self.table}_members", [*self.keys, self.member]
+        # A store that was begun with one row per member goes on that way.
+        if self.few_members and members_table not in store:
+            self._update_by_group(store, rows)
+            return
         is_clustered = self.cluster_by in self.keys
         members = rows.groupBy(*identity).agg(*self._merges()).withColumn("is_new", F.lit(True))
         previous = None
@@ -53,8 +64,34 @@ class RunningSummary:
         parts = members.selectExpr(*self.keys, *self.measures, f"bigint(is_new) AS {self.member_count}")
         if previous is not None:
             parts = stack(parts, previous.join(members.select(*self.keys).distinct(), list(self.keys), "left_semi"))
-        changed = parts.groupBy(*self.keys).agg(*self._merges(), F.sum(self.member_count).alias(self.member_count))
-        store.upsert(self.table, changed, self.keys, self.cluster_by if is_clustered else self.keys[0])
+        store.upsert(self.table, self._totals(parts), self.keys, self.cluster_by if is_clustered else self.keys[0])
+
+    def _update_by_group(self, store: TableStore, rows: DataFrame) -> None:
+        sets_table, keys = f"{self.table}_member_sets", list(self.keys)
+        # Collecting sets sorts a task's whole input, so the batch is first dealt into smaller tasks. Dealing by runs of
+        # neighbouring rows as well keeps a huge group spread out, without a pass to find it.
+        run = F.floor(F.monotonically_increasing_id() / _ROWS_PER_RUN)
+        dealt = rows.repartition(2 * shuffle_partitions(rows), *keys, run)
+        members = F.collect_set(self.member).alias("members"), F.bool_or(F.isnull(self.member)).alias("has_null")
+        groups = dealt.groupBy(*keys).agg(*self._merges(), *members)
+        previous = None
+        if self.table in store:
+            groups = materialize(groups)
+            span = near_values_of(groups, self.cluster_by)
+            history = of_baskets_in(store.read(sets_table).where(span), groups)
+            known = history.groupBy(*keys).agg(F.flatten(F.collect_list("members")).alias("known"))
+            unseen = F.array_except("members", F.coalesce("known", F.array()))
+            groups = groups.join(known, keys, "left").withColumn("members", unseen).drop("known")
+            previous = store.read(self.table).where(span)
+
+        groups = store.append(sets_table, groups, self.cluster_by)
+        changed = groups.selectExpr(*keys, *self.measures, f"size(members) + bigint(has_null) AS {self.member_count}")
+        if previous is not None:
+            changed = self._totals(stack(changed, previous.join(groups, keys, "left_semi")))
+        store.upsert(self.table, changed, keys, self.cluster_by)
+
+    def _totals(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self.keys).agg(*self._merges(), F.sum(self.member_count).alias(self.member_count))
 
     def _merges(self) -> list[Column]:
         return [_MERGES[how](name).alias(name) for name, how in self.measures.items()]
@@ -76,6 +113,7 @@ TRIPS = RunningSummary(
     member="product_id",
     member_count="unique_products",
     cluster_by="trip_date",
+    few_members=True,
 )
 
 HOUSEHOLDS = RunningSummary(
