@@ -4,6 +4,8 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
@@ -41,6 +43,14 @@ def test_a_hot_key_is_dealt_in_one_part_per_task_that_read_it(spark):
     assert_rows(counted, [*parts, *((key, None, 1) for key in range(900))])
 
 
+def test_a_session_can_still_apply_a_model_after_grouping_in_pieces(spark):
+    rows = with_pieces_of(spark, 2).range(4).selectExpr("double(id % 2) AS label")
+    labels = grouping.in_pieces(rows, ["label"], lambda piece: piece.distinct())
+    examples = labels.withColumn("features", array_to_vector(F.array("label")))
+    scored = LogisticRegression(maxIter=3).fit(examples).transform(examples)
+    assert_rows(scored.select("label", "prediction"), [(0.0, 0.0), (1.0, 1.0)])
+
+
 @pytest.mark.parametrize("tile_side", [10**6, 60], ids=["one tile", "bands and blocks"])
 def test_overlaps_match_enumeration(spark, tile_side):
     draw = random.Random(2)

@@ -3,19 +3,20 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import ColumnOrName
-from tillworks.runtime import is_small
+from tillworks.runtime import is_small, materialize, release
 
 # About the most rows that ``in_pieces`` gives to one task.
 PIECE_SETTING, PIECE_ROWS = "spark.tillworks.rowsPerPiece", 1_000_000
 
+_HOT_ROWS, _SAMPLE_FRACTION = 100_000, 0.001
+
 
 def hot_values(
-    df: DataFrame, key: str, min_rows: int = 100_000, fraction: float = 0.001, most: int = 1000
+    df: DataFrame, key: str, min_rows: int = _HOT_ROWS, fraction: float = _SAMPLE_FRACTION, most: int = 1000
 ) -> list | None:
     """The values of ``key`` that a sample suggests have ``min_rows`` or more, or None if there are over ``most``.
 
@@ -62,14 +63,15 @@ def in_pieces(
 
 
 def _count_and_hot_values(df: DataFrame, key: str) -> tuple[int, list | None]:
-    """The number of rows and the ``hot_values``, from one pass."""
-    counted = Observation()
-    hot = hot_values(df.observe(counted, F.count("*").alias("rows")), key)
-    try:
-        return counted.get["rows"], hot
-    except (KeyError, Py4JJavaError):
-        # The table is so small that its sample is empty, and Spark has dropped the observation along with it.
-        return df.count(), hot
+    """The number of rows and the ``hot_values`` of a key that is never null, from one pass."""
+    # Rows outside the sample are counted together, under null.
+    drawn = F.when(F.rand(0) < _SAMPLE_FRACTION, F.col(key)).alias(key)
+    tally = materialize(df.select(drawn).groupBy(key).count())
+    rows = tally.selectExpr("zeroifnull(sum(count))").first()[0]
+    sample = tally.dropna().selectExpr(f"explode(array_repeat({key}, int(count))) AS {key}")
+    hot = hot_values(sample, key, round(_HOT_ROWS * _SAMPLE_FRACTION), fraction=1.0) if rows >= _HOT_ROWS else []
+    release(tally)
+    return rows, hot
 
 
 def sums_and_distinct(
